@@ -62,7 +62,9 @@ def low_review_risk(silver: Silver, store: ModelStore, test_from: date) -> DataF
     model = fit(Pipeline(stages=stages), orders.where(earlier & F.isnotnull("label")))
     later = orders.where(~earlier)
     if model:
-        later = model.transform(later).withColumn("low_probability", vector_to_array("probability")[1])
+        # A fresh classifier refers to the session through its training summary, and Spark 4.1
+        # cannot send a session that has observed a write to the executors. The copy has no summary.
+        later = store.stored_copy(model).transform(later).withColumn("low_probability", vector_to_array("probability")[1])
     else:
         later = later.withColumn("low_probability", F.lit(0.5))
     risks = later.select("order_id", "is_low", "low_probability")

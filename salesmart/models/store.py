@@ -1,14 +1,13 @@
 """Where a training job leaves its model and the measures of its quality."""
 
 import logging
-import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.concurrency import together
 from salesmart.sources.scratch import output_folder
-from salesmart.sources.storage import child
+from salesmart.sources.storage import Storage, child
 from salesmart.sources.tables import Table, save
 
 log = logging.getLogger(__name__)
@@ -30,16 +29,17 @@ class ModelStore:
 
     def publish(self, quality: DataFrame, model: PipelineModel | None = None) -> None:
         """Store and log the one row of ``quality``, measured on held-out data, with its model."""
-        folder = f"models/{uuid.uuid4().hex}" if model else None
-        draft, _ = together(
-            self.spark,
-            lambda: self._quality.stage(quality),
-            lambda: model and model.save(child(self.uri, folder)),
+        draft, folder = together(
+            self.spark, lambda: self._quality.stage(quality), lambda: model and self._write(model)
         )
         self._quality.publish(draft, model=folder)
         if log.isEnabledFor(logging.INFO):
             log.info("Quality of %s: %s", self.name, self.quality())
 
+    def stored_copy(self, model: PipelineModel) -> PipelineModel:
+        """Write the model ahead of its publication and read it back."""
+        return PipelineModel.load(child(self.uri, self._write(model)))
+
     def save_table(self, rows: DataFrame, name: str) -> DataFrame:
         return save(rows, self.uri, name)
 
@@ -53,3 +53,9 @@ class ModelStore:
         """The model last published, to score new rows with."""
         folder = self._quality.current().notes.get("model")
         return PipelineModel.load(child(self.uri, folder)) if folder else None
+
+    def _write(self, model: PipelineModel) -> str:
+        folder = f"models/{model.uid}"
+        if not Storage(self.spark, self.uri).exists(child(self.uri, folder)):
+            model.save(child(self.uri, folder))
+        return folder
