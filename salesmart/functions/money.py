@@ -1,7 +1,8 @@
 """Money is stored as doubles but added as decimals.
 
 A sum of doubles depends on the order of the rows, which changes from run to run, and drifts by
-whole cents over billions of rows. Decimal sums are exact and can be added up in stages.
+whole cents over billions of rows. Decimal sums are exact and can be added up in stages. They hold
+28 digits before the point and 10 after it.
 """
 
 from pyspark.sql import Column
@@ -22,8 +23,8 @@ def exact_sum(amount: ColumnOrName) -> Column:
 
 
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """An amount taken ``count`` times. The factors are narrowed so the product keeps its scale."""
-    return as_column(amount).cast("decimal(25,10)") * as_column(count).cast("decimal(12,0)")
+    """An amount taken ``count`` times, exact to six decimals."""
+    return exact(amount) * as_column(count)
 
 
 def to_cents(amount: ColumnOrName) -> Column:

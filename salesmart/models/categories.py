@@ -32,35 +32,43 @@ def suggested_categories(silver: Silver, store: ModelStore, test_from: date) ->
     products = materialize(product_features(silver))
     known = F.isnotnull(CATEGORY) & (F.col(EXPORT_DATE) < test_from)
     training, others = products.where(known), products.where(~known)
-
-    means = training.agg(*(F.avg(name) for name in MEASUREMENTS)).first()
-    filled = {f"{n}_filled": f"coalesce({n}, {mean or 0.0}D)" for n, mean in zip(MEASUREMENTS, means)}
-    fills = ", ".join(f"{value} AS {name}" for name, value in filled.items())
-    stages = [
-        StringIndexer(inputCol=CATEGORY, outputCol="label"),
-        SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"),
-        VectorAssembler(inputCols=list(filled), outputCol="features"),
-        NaiveBayes(modelType="gaussian"),
-    ]
-    model = fit(Pipeline(stages=stages), training)
+    model = fit(_classifier(training), training)
 
     others = others.withColumnRenamed(CATEGORY, "known_category")
     if model:
-        labels = model.stages[0].labels
-        model.stages.append(IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_category")
+        model.stages.append(naming.setLabels(model.stages[0].labels))
         others = model.transform(others)
     else:
         others = others.withColumn("predicted_category", F.lit(None).cast("string"))
     suggestions = others.select("product_id", "known_category", "predicted_category")
     quality = suggestions.selectExpr(
-        "count(known_category) AS test_rows", "avg(int(known_category = predicted_category)) AS accuracy"
+        "count(known_category) AS test_rows",
+        "avg(int(known_category = predicted_category)) AS accuracy",
     )
     store.publish(quality, model)
     return suggestions
 
 
+def _classifier(training: DataFrame) -> Pipeline:
+    """A missing measurement takes its training mean, or 0 if no product has it."""
+    means = training.agg(*(F.avg(name).alias(name) for name in MEASUREMENTS)).first()
+    fills = (f"coalesce({name}, {means[name] or 0.0}D) AS {name}_filled" for name in MEASUREMENTS)
+    filled = [f"{name}_filled" for name in MEASUREMENTS]
+    stages = [
+        StringIndexer(inputCol=CATEGORY, outputCol="label"),
+        SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        NaiveBayes(modelType="gaussian"),
+    ]
+    return Pipeline(stages=stages)
+
+
 def predict_missing_category(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    test_from: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Suggest a category for the uncategorised and the newer products of an export folder."""
     store = ModelStore(spark, out_dir, "missing_category")

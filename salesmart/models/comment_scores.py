@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.datasets import COMMENT, EXPORT_DATE, REVIEWS
-from salesmart.models.store import ModelStore, fit
+from salesmart.models.store import TEST_FROM, ModelStore, fit
 from salesmart.plans import cleaning
 from salesmart.sources.exports import read_export
 from salesmart.sources.scratch import materialize
@@ -55,7 +55,7 @@ def estimated_scores(raw_reviews: DataFrame, store: ModelStore, test_from: date)
 
 
 def predict_missing_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Estimate the score of the unscored and the newer commented reviews of an export folder."""
     store = ModelStore(spark, out_dir, "missing_score")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.datasets import ARRIVED, PROMISED, PURCHASED
 from salesmart.functions.columns import log_size
 from salesmart.functions.dates import day_of, days_between
-from salesmart.models.store import ModelStore, fit
+from salesmart.models.store import TEST_FROM, ModelStore, fit
 from salesmart.plans.dimensions import with_attributes
 from salesmart.plans.silver import Silver, from_exports
 from salesmart.plans.star_schema import DIM_CUSTOMER, DIM_SELLER
@@ -23,7 +23,8 @@ FEATURES = ["log_promised", "no_promise", "same_state", "no_items", "log_items",
 def order_features(silver: Silver) -> DataFrame:
     """Per order with a purchase time: the features, and ``actual_days`` if it has arrived."""
     items = silver.table("order_items", "order_id", "seller_id", "freight_value")
-    parcels = with_attributes(items, silver, DIM_SELLER, "seller_state").groupBy("order_id").agg(
+    items = with_attributes(items, silver, DIM_SELLER, "seller_state")
+    parcels = items.groupBy("order_id").agg(
         F.count("*").alias("items"),
         F.max("freight_value").alias("freight"),
         F.min("seller_state").alias("first_state"),
@@ -61,7 +62,8 @@ def delivery_days(silver: Silver, store: ModelStore, test_from: date) -> DataFra
     ]
     model = fit(Pipeline(stages=stages), training)
     later = orders.where(F.col("placed") >= test_from)
-    later = model.transform(later) if model else later.withColumn("prediction", F.col("log_promised"))
+    as_promised = F.col("log_promised")
+    later = model.transform(later) if model else later.withColumn("prediction", as_promised)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
     predictions = later.select("order_id", "actual_days", predicted)
 
@@ -76,7 +78,7 @@ def delivery_days(silver: Silver, store: ModelStore, test_from: date) -> DataFra
 
 
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Predict the delivery days of each order of an export folder placed from ``test_from``."""
     store = ModelStore(spark, out_dir, "delivery_days")

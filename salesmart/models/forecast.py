@@ -22,7 +22,8 @@ SHARE_DAYS = 52 * 7
 
 def state_days(star: Star) -> DataFrame:
     """The orders and revenue of every state on every day from the first order to the last."""
-    orders = star.orders("payment_value", STATE).where(F.isnotnull("full_date") & F.isnotnull(STATE))
+    orders = star.orders("payment_value", STATE)
+    orders = orders.where(F.isnotnull("full_date") & F.isnotnull(STATE))
     revenue = money.total_or_zero("payment_value").cast("double").alias("revenue")
     totals = orders.groupBy(STATE, "full_date").agg(F.count("*").alias("orders"), revenue)
     return fill_gaps(totals, "full_date", "day", [STATE])
@@ -58,11 +59,14 @@ def backtest(days: DataFrame) -> DataFrame:
             }
         )
         .where("age < 0 AND has_history")
-        .select(STATE, "full_date", F.col("revenue").alias("actual_revenue"), "forecast_revenue", "baseline")
+        .withColumnRenamed("revenue", "actual_revenue")
+        .select(STATE, "full_date", "actual_revenue", "forecast_revenue", "baseline")
     )
 
 
-def forecast_state_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_state_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Forecast the last four weeks of an export folder and store how close the forecast came."""
     store = ModelStore(spark, out_dir, "state_revenue")
     forecasts = store.save_table(backtest(state_days(from_exports(spark, data_dir))), "forecasts")

@@ -13,7 +13,7 @@ from salesmart.datasets import ARRIVED, CATEGORY, PROMISED, PURCHASED
 from salesmart.functions.columns import log_size, ratio
 from salesmart.functions.dates import days_between
 from salesmart.functions.text import as_label
-from salesmart.models.store import ModelStore, fit
+from salesmart.models.store import TEST_FROM, ModelStore, fit
 from salesmart.plans.dimensions import with_attributes
 from salesmart.plans.facts import order_headers
 from salesmart.plans.silver import Silver, from_exports
@@ -25,15 +25,19 @@ FEATURES = ["status", "delivery", "log_days", "log_items", "seller_id", CATEGORY
 
 
 def order_features(silver: Silver) -> DataFrame:
-    """Per dated order: how its delivery went, the seller and category of its dearest item, and
-    the label ``is_low``, which is all that is taken from its reviews."""
+    """Per dated order: how its delivery went, and the seller and category of its dearest item.
+
+    The label ``is_low`` is all that is taken from the order's reviews.
+    """
     items = silver.table("order_items", "order_id", "product_id", "seller_id", "price")
     contents = items.groupBy("order_id").agg(
-        F.count("*").alias("items"), F.max(F.struct("price", "product_id", "seller_id")).alias("dearest")
+        F.count("*").alias("items"),
+        F.max(F.struct("price", "product_id", "seller_id")).alias("dearest"),
     )
     headers = order_headers(silver, "order_status", PURCHASED, ARRIVED, PROMISED, "review_score")
     delivery = F.when(F.isnull(ARRIVED), "never").when(arrived_late(), "late").otherwise("in time")
-    orders = headers.where(F.isnotnull("full_date")).join(contents, "order_id").select(
+    dated = headers.where(F.isnotnull("full_date"))
+    orders = dated.join(contents, "order_id").select(
         "order_id",
         "full_date",
         (F.col("review_score") <= BAD_SCORE).alias("is_low"),
@@ -64,10 +68,9 @@ def low_review_risk(silver: Silver, store: ModelStore, test_from: date) -> DataF
     if model:
         # A fresh classifier refers to the session through its training summary, and Spark 4.1
         # cannot send a session that has observed a write to the executors. The copy has no summary.
-        later = store.stored_copy(model).transform(later).withColumn("low_probability", vector_to_array("probability")[1])
-    else:
-        later = later.withColumn("low_probability", F.lit(0.5))
-    risks = later.select("order_id", "is_low", "low_probability")
+        later = store.stored_copy(model).transform(later)
+    probability = vector_to_array("probability")[1] if model else F.lit(0.5)
+    risks = later.select("order_id", "is_low", probability.alias("low_probability"))
     store.publish(ranking_quality(risks), model)
     return risks
 
@@ -88,7 +91,7 @@ def ranking_quality(risks: DataFrame) -> DataFrame:
 
 
 def predict_low_review(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Predict the chance of a bad review for each order of an export folder from ``test_from``."""
     store = ModelStore(spark, out_dir, "low_review")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import BUYER, CATEGORY
 from salesmart.functions.columns import ratio
-from salesmart.models.store import ModelStore
+from salesmart.models.store import TEST_FROM, ModelStore
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import running_totals
 from salesmart.plans.star import Star, describe, from_exports
@@ -57,9 +57,13 @@ def popularity_rankings(history: DataFrame) -> DataFrame:
 
 def recommend(history: DataFrame, rankings: DataFrame, count: int = 10) -> DataFrame:
     """For each buyer in ``history`` the ``count`` best products that they have not bought."""
-    interests = _in_both_rankings(history).groupBy(BUYER, "ranking").agg(F.count("*").alias("owned"))
     depth = F.col("owned") + count
-    requests = interests.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE_SIZE))))
+    requests = (
+        _in_both_rankings(history)
+        .groupBy(BUYER, "ranking")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE_SIZE))))
+    )
     pages = rankings.withColumn("page", F.ceil(F.col("rank") / PAGE_SIZE))
     own_taste = F.when(F.col("ranking") == OVERALL, 0).otherwise(F.col("owned") * F.col("share"))
     offers = (
@@ -105,7 +109,7 @@ def _in_both_rankings(rows: DataFrame) -> DataFrame:
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Store ten products per buyer, from purchases before ``test_from``; test on those since."""
     purchases = materialize(first_purchases(from_exports(spark, data_dir)))

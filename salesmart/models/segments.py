@@ -51,10 +51,10 @@ def segmented(buyers: DataFrame, store: ModelStore, segments: int = 5) -> DataFr
 
 
 def _all_in_use(points: DataFrame, centres: list[Point], wanted: int) -> list[Point]:
-    """K-means can end with fewer clusters than asked for; the worst-served points start the rest."""
+    """K-means can end with fewer clusters than asked for; the farthest points start the rest."""
     while True:
-        nearest = points.select("point", _nearest(centres).alias("nearest")).select("point", "nearest.*")
-        farthest = dict(nearest.groupBy("segment").agg(F.max(F.struct("distance", "point"))).collect())
+        clusters = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment")
+        farthest = dict(clusters.agg(F.max(F.struct("nearest.distance", "point"))).collect())
         centres = [centres[segment] for segment in sorted(farthest)]
         distance, point = max(farthest.values())
         if len(centres) == wanted or distance == 0:
@@ -63,7 +63,8 @@ def _all_in_use(points: DataFrame, centres: list[Point], wanted: int) -> list[Po
 
 
 def _squared_distance(centre: Point) -> Column:
-    return F.expr(" + ".join(f"pow(point[{at}] - ({value!r}D), 2)" for at, value in enumerate(centre)))
+    squares = (f"pow(point[{at}] - ({value!r}D), 2)" for at, value in enumerate(centre))
+    return F.expr(" + ".join(squares))
 
 
 def _nearest(centres: list[Point]) -> Column:

@@ -24,7 +24,7 @@ TOLERANCE = 1e-7
 
 
 def adjusted_ratings(star: Star, penalty: float = 10.0) -> DataFrame:
-    """Per seller: the scored items, their plain mean, and the overall mean plus the seller effect."""
+    """Per seller: the scored items, their plain mean, and the overall mean plus their effect."""
     sellers = materialize(_seller_profiles(star))
     weight = F.col("scored_items") + penalty
 
@@ -77,13 +77,16 @@ def _seller_profiles(star: Star) -> DataFrame:
         F.sum("scores").alias("score_total"),
         F.collect_list(F.struct(CATEGORY, "items", "scores")).alias("cells"),
     )
-    return profiles.join(star.dimension(DIM_SELLER).select(DIM_SELLER.key, "seller_id"), DIM_SELLER.key)
+    sellers = star.dimension(DIM_SELLER).select(DIM_SELLER.key, "seller_id")
+    return profiles.join(sellers, DIM_SELLER.key)
 
 
 def _category_part(names: list[str], effects: np.ndarray) -> Column:
     """The sum of the category effects over a seller's items."""
     effect_of = F.map_from_arrays(F.lit(np.array(names, dtype=str)), F.lit(effects))
-    return F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["items"] * effect_of[c[CATEGORY]])
+    return F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell["items"] * effect_of[cell[CATEGORY]]
+    )
 
 
 def _conjugate_gradients(

@@ -1,6 +1,7 @@
 """Where a training job leaves its model and the measures of its quality."""
 
 import logging
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from salesmart.sources.tables import Table, save
 
 log = logging.getLogger(__name__)
 
+# By default a model learns from what happened before this day and is tested on the rest.
+TEST_FROM = date(2024, 6, 1)
+
 
 def fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel | None:
     """The fitted pipeline, or None when there is nothing to learn from."""

@@ -44,7 +44,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _best_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("name")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    ends = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(ends, F.least(*ranked).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["name"].alias("component"))
 
 

@@ -4,9 +4,13 @@ Everything here is an aggregation. Copies are merged inside each task before the
 that holds a third of the rows sends one row per task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import lookup
+
 
 def first_version(rows: DataFrame, key: str, day: str) -> DataFrame:
     """One whole row per key: the earliest ``day``, ties going to the smallest values."""
@@ -36,6 +40,16 @@ def distinct_rows(rows: DataFrame, day: str) -> DataFrame:
     return rows.groupBy(*content).agg(F.min(day).alias(day)).select(*rows.columns)
 
 
+def possible_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """All rows that share their ``identity`` with another row, and by chance a few that do not.
+
+    Only hashes are counted, which narrows a table down cheaply before its rows are compared.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*identity))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    return lookup(hashed, repeated, "_hash", "semi").select(*rows.columns)
+
+
 def removed_rows(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """The rows missing from ``survivors``, each once, with the number of ``copies`` that went."""
     balance = rows.withColumn("copies", F.lit(1)).unionByName(

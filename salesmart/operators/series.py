@@ -28,8 +28,9 @@ def fill_gaps(
         months = F.sequence(F.lit(0), F.months_between("_end", "_start").cast("int"))
         periods = F.transform(months, lambda count: F.add_months("_start", count))
     amounts = [name for name in totals.columns if name not in (*groups, period)]
+    given = own == F.col("_period")
     return spans.withColumn("_period", F.explode(periods)).select(
         *groups,
         F.col("_period").alias(period),
-        *(F.when(own == F.col("_period"), F.col(name)).otherwise(0).alias(name) for name in amounts),
+        *(F.when(given, F.col(name)).otherwise(0).alias(name) for name in amounts),
     )

@@ -48,6 +48,11 @@ class Rules:
         """The condition for a usable row. Unlike ``dropna`` it is pushed into Parquet scans."""
         return " AND ".join(f"{name} IS NOT NULL" for name in self.required)
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns in which two rows must agree to count as one."""
+        return (self.key,) if self.key else self.source.columns
+
     def survivors(self, raw: DataFrame) -> DataFrame:
         """The raw rows that cleaning keeps, still as text."""
         rows = self.identified(raw)

@@ -19,8 +19,9 @@ def candidates(silver: Silver, dimension: GoldTable) -> DataFrame:
     """
     if dimension is not DIM_DATE:
         return silver.table(SILVER_SOURCE[dimension], *dimension.content)
-    days = silver.table("orders", PURCHASED).select(day_of(PURCHASED).alias("full_date"))
-    return days.distinct().dropna().select("full_date", *calendar("full_date", *DIM_DATE.attributes))
+    orders = silver.table("orders", PURCHASED)
+    days = orders.select(day_of(PURCHASED).alias("full_date")).distinct().dropna()
+    return days.select("full_date", *calendar("full_date", *DIM_DATE.attributes))
 
 
 def members(silver: Silver, dimension: GoldTable) -> DataFrame:

@@ -31,7 +31,9 @@ def open_warehouse(spark: SparkSession, out_dir: str | None = None) -> Warehouse
     return Warehouse(spark, output_folder(spark, out_dir, "gold"))
 
 
-def inherited_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
+def inherited_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> Warehouse:
     """A warehouse whose customer dimension starts as the one that an older load left behind."""
     warehouse = open_warehouse(spark, out_dir)
     if not warehouse.table(DIM_CUSTOMER).current().folders:

@@ -17,7 +17,8 @@ def place_versions(raw_customers: DataFrame) -> DataFrame:
     and export, so a customer's window never holds more rows than there are export days.
     """
     rules = cleaning.CUSTOMERS
-    exports = rules.typed(one_per_key(rules.identified(raw_customers), ["customer_id", EXPORT_DATE]))
+    per_export = one_per_key(rules.identified(raw_customers), ["customer_id", EXPORT_DATE])
+    exports = rules.typed(per_export)
     over_time = Window.partitionBy("customer_id").orderBy(EXPORT_DATE)
     place = F.struct(*rules.places)
     moves = exports.withColumn("moved", ~place.eqNullSafe(F.lag(place).over(over_time)))

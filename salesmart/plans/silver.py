@@ -80,6 +80,18 @@ class StoredSilver:
         return hashlib.sha256(repr(folders).encode()).hexdigest()[:16]
 
 
+class NarrowedSilver:
+    """Stored silver tables, each cut down to some of its rows in the same way."""
+
+    def __init__(self, silver: StoredSilver, narrow: Callable[[DataFrame], DataFrame]):
+        self._silver = silver
+        self._narrow = narrow
+
+    def table(self, name: str, *columns: str) -> DataFrame:
+        rows = self._narrow(self._silver.stored(name).read())
+        return rows.select(*columns or RULES[name].source.schema.names)
+
+
 def from_exports(spark: SparkSession, data_dir: str) -> DerivedSilver:
     """The silver tables of a folder of Parquet exports."""
     return DerivedSilver(partial(read_export, spark, data_dir))

@@ -10,7 +10,7 @@ FROM (
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY order_id
-        ORDER BY export_date, customer_id, order_status, order_purchase_timestamp, order_approved_at,
-                 order_delivered_carrier_date, order_delivered_customer_date,
+        ORDER BY export_date, customer_id, order_status, order_purchase_timestamp,
+                 order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
                  order_estimated_delivery_date) = 1
 )

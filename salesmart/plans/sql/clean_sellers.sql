@@ -1,4 +1,5 @@
-SELECT seller_id, upper(seller_city) AS seller_city, upper(seller_state) AS seller_state, export_date
+SELECT seller_id, upper(seller_city) AS seller_city, upper(seller_state) AS seller_state,
+       export_date
 FROM (
     SELECT * FROM raw_sellers
     WHERE seller_id IS NOT NULL

@@ -28,10 +28,10 @@ class Star(Protocol):
     """A ``detail`` is ``payment_value``, ``review_score`` or an attribute of the customer."""
 
     def items(self, *details: str) -> DataFrame:
-        """One row per unit sold: order id, ``full_date``, three keys, price, freight and details."""
+        """Per unit sold: order id, ``full_date``, three keys, price, freight and the details."""
 
     def orders(self, *details: str) -> DataFrame:
-        """One row per order with items: id, ``full_date``, customer key, item totals and details."""
+        """Per order with items: id, ``full_date``, customer key, item totals and the details."""
 
     def dimension(self, dimension: GoldTable) -> DataFrame:
         """The members of a dimension, with all its columns."""
@@ -83,7 +83,7 @@ class StoredStar:
 def describe(
     rows: DataFrame, star: Star, dimension: GoldTable, *columns: str, how: str = "inner"
 ) -> DataFrame:
-    """Add columns of the member each row points to. By default rows without a member are left out."""
+    """Add columns of the member each row points to. By default rows without one are left out."""
     described = star.dimension(dimension).select(dimension.key, *columns)
     return lookup(rows, described, dimension.key, how)
 

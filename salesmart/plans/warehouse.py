@@ -41,10 +41,13 @@ DESCRIPTION = (
     " row_count bigint"
 )
 
+Snapshot = dict[GoldTable, DataFrame]
 
-def purchase_month() -> Column:
-    """The fact partition of a row with a ``full_date``: ``2024-01``, or ``undated``."""
-    return F.coalesce(F.substring(F.col("full_date").cast("string"), 1, 7), F.lit(UNDATED))
+
+def with_purchase_month(rows: DataFrame) -> DataFrame:
+    """Add the fact partition of each row's ``full_date``: ``2024-01``, or ``undated``."""
+    month = F.substring(F.col("full_date").cast("string"), 1, 7)
+    return rows.withColumn(PURCHASE_MONTH, F.coalesce(month, F.lit(UNDATED)))
 
 
 class Warehouse:
@@ -65,6 +68,10 @@ class Warehouse:
     def read(self, gold: GoldTable) -> DataFrame:
         return self.table(gold).read()
 
+    def snapshot(self) -> Snapshot:
+        """The five tables as they are now. Later loads do not show in them."""
+        return {gold: self.read(gold) for gold in GOLD_TABLES}
+
     def last_key(self, gold: GoldTable) -> int:
         """The greatest surrogate key given out so far, without scanning the table."""
         return self.table(gold).current().notes.get("last_key", 0)
@@ -181,10 +188,10 @@ class Warehouse:
         self._publish(FACT_SALES, draft, keep, loads_start_after=[*earlier, last_key], **notes)
         return draft.row_count
 
-    def replace_months(self, sales: DataFrame, months: Collection[str] | None, **notes) -> int:
-        """Replace some partitions of the fact, or all, by ``sales`` that already have their keys."""
+    def replace_months(self, sales: DataFrame, months: Collection[str], **notes) -> int:
+        """Replace the named partitions of the fact by ``sales`` that already have their keys."""
         draft = self._stage_fact(sales, key=F.col(FACT_SALES.key))
-        others = [f for f in draft.base.folders if months is not None and partition_of(f) not in months]
+        others = [folder for folder in draft.base.folders if partition_of(folder) not in months]
         self._publish(FACT_SALES, draft, others, loads_start_after=[0], **notes)
         return draft.row_count
 
@@ -194,7 +201,7 @@ class Warehouse:
         Date and customer are resolved once per order instead of once per item, and each id is
         dropped as soon as its key is known, so the rows get narrower with every shuffle.
         """
-        headers = order_headers(silver, *ORDER_MEASURES).withColumn(PURCHASE_MONTH, purchase_month())
+        headers = with_purchase_month(order_headers(silver, *ORDER_MEASURES))
         return lookup(
             self._with_keys(items, DIM_PRODUCT, DIM_SELLER),
             self._with_keys(headers, DIM_DATE, DIM_CUSTOMER),
@@ -206,7 +213,7 @@ class Warehouse:
         return set(map(partition_of, self.table(FACT_SALES).current().folders))
 
     def sales(self, months: Collection[str] | None = None) -> DataFrame:
-        """The fact joined to its four dimensions, optionally only some months such as ``2024-01``."""
+        """The fact, or some of its months such as ``2024-01``, joined to its four dimensions."""
         sales = self.table(FACT_SALES).read(months)
         for dimension in DIMENSIONS:
             sales = lookup(sales, self.read(dimension), dimension.key, "left")
@@ -240,9 +247,11 @@ class Warehouse:
 
     def _reject(self, dimension: GoldTable, incoming: DataFrame) -> None:
         """Quarantine the rows that are too long, unless an earlier load already did."""
-        if any(field.max_length for field in dimension.fields):
-            quarantine, rejected = self.quarantine(dimension), over_limits(incoming, dimension.fields)
-            quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
+        if not any(field.max_length for field in dimension.fields):
+            return
+        quarantine = self.quarantine(dimension)
+        rejected = over_limits(incoming, dimension.fields)
+        quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
 
     def _stage_fact(self, sales: DataFrame, key: Column) -> Draft:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.

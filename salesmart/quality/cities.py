@@ -12,7 +12,8 @@ def spellings(silver: Silver) -> DataFrame:
     """The customers per state and exact city, with the city folded. Each name is folded once."""
     places = silver.table("customers", "customer_state", "customer_city")
     counted = places.groupBy("customer_state", "customer_city").agg(F.count("*").alias("customers"))
-    return counted.where(F.isnotnull("customer_city")).withColumn("folded_city", fold("customer_city"))
+    named = counted.where(F.isnotnull("customer_city"))
+    return named.withColumn("folded_city", fold("customer_city"))
 
 
 def preferred_spellings(silver: Silver) -> DataFrame:

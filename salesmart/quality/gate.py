@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from salesmart.concurrency import for_each, together
 from salesmart.datasets import DATASETS, Dataset
 from salesmart.functions.columns import or_zero
-from salesmart.operators.dedup import removed_rows
+from salesmart.operators.dedup import possible_repeats, removed_rows
 from salesmart.plans.cleaning import RULES, Rules
 from salesmart.plans.silver import DerivedSilver, StoredSilver
 from salesmart.sources.exports import read_as_written
 from salesmart.sources.frames import small_frame
-from salesmart.sources.scratch import output_folder
+from salesmart.sources.scratch import materialize, output_folder
 from salesmart.sources.tables import Table
 
 MISSING_KEY = "missing_key"
@@ -30,12 +30,13 @@ class SchemaMismatch(ValueError):
 
 
 def conformed(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """The declared columns of an input. Extra columns are tolerated, missing or retyped ones not."""
+    """The declared columns of an input. It may have more, but none missing or of another type."""
     found = dict(rows.dtypes)
+    declared = {field.name: field.dataType.simpleString() for field in dataset.schema}
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in dataset.schema
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{name} should be {kind} but is {found.get(name, 'missing')}"
+        for name, kind in declared.items()
+        if found.get(name) != kind
     ]
     if problems:
         raise SchemaMismatch(f"{dataset.name}: {'; '.join(problems)}")
@@ -45,7 +46,9 @@ def conformed(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def removals(raw: DataFrame, rules: Rules) -> DataFrame:
     """The raw rows that cleaning removes, each with its number of ``copies`` and the ``reason``."""
     reason = F.when(F.expr(rules.has_ids), DUPLICATE).otherwise(MISSING_KEY)
-    return removed_rows(raw, rules.survivors(raw)).withColumn("reason", reason)
+    repeats = possible_repeats(rules.identified(raw), rules.identity)
+    doubtful = materialize(repeats.unionByName(raw.where(f"NOT ({rules.has_ids})")))
+    return removed_rows(doubtful, rules.survivors(doubtful)).withColumn("reason", reason)
 
 
 def quarantine(silver: StoredSilver, name: str) -> Table:
@@ -72,7 +75,8 @@ def gated_refresh(
     }
 
     def gate(rules: Rules) -> tuple:
-        raw, table, removed = inputs[rules.source], silver.stored(rules.name), quarantine(silver, rules.name)
+        raw = inputs[rules.source]
+        table, removed = silver.stored(rules.name), quarantine(silver, rules.name)
         rows_in, kept, lost = together(
             silver.spark,
             raw.count,

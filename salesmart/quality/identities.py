@@ -19,11 +19,13 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     """
     records = raw_customers.select("customer_id", BUYER)
     records = records.where(F.isnotnull("customer_id") & F.isnotnull(BUYER))
-    merged = records.groupBy("customer_id").agg(F.min(BUYER).alias("a"), F.max(BUYER).alias("last"))
-    edges = lookup(records, merged.where("a != last"), "customer_id").select("a", F.col(BUYER).alias("b"))
+    smallest = F.min(BUYER).alias("smallest")
+    id_ranges = records.groupBy("customer_id").agg(smallest, F.max(BUYER).alias("largest"))
+    merged = lookup(records, id_ranges.where("smallest != largest"), "customer_id")
+    edges = merged.select("smallest", BUYER).toDF("a", "b")
 
     linked = materialize(connected_components(edges)).withColumnRenamed("node", BUYER)
-    groups = linked.groupBy("component").agg(F.min(BUYER).alias("smallest"), F.count("*").alias("ids"))
+    groups = linked.groupBy("component").agg(smallest, F.count("*").alias("ids"))
     buyers = records.select(BUYER).distinct()
     return buyers.join(lookup(linked, groups, "component"), BUYER, "left").select(
         BUYER,

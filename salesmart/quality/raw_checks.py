@@ -47,10 +47,10 @@ def repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def unreadable_values(raw: DataFrame, rules: Rules) -> DataFrame:
     """Each text that cleaning would turn into a null, how often it occurs and in which exports."""
     readers = dict.fromkeys(rules.numbers, to_number) | dict.fromkeys(rules.times, to_time)
-    failed = [F.when(F.isnull(read(name)), F.col(name)).alias(name) for name, read in readers.items()]
+    failed = {name: F.when(F.isnull(read(name)), F.col(name)) for name, read in readers.items()}
     cells = F.create_map(*(part for name in readers for part in (F.lit(name), name)))
     return (
-        raw.select(EXPORT_DATE, *failed)
+        raw.withColumns(failed)
         .select(EXPORT_DATE, F.explode(cells).alias("column_name", "raw_value"))
         .where(F.isnotnull("raw_value"))
         .groupBy("column_name", "raw_value")
@@ -66,7 +66,8 @@ def unreadable_values(raw: DataFrame, rules: Rules) -> DataFrame:
 def required_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every raw column and flag required ids that are missing."""
     return union_all(
-        missing_values(read_export(spark, data_dir, rules.source), rules) for rules in RULES.values()
+        missing_values(read_export(spark, data_dir, rules.source), rules)
+        for rules in RULES.values()
     )
 
 

@@ -12,19 +12,23 @@ from salesmart.plans.dimensions import SILVER_SOURCE
 from salesmart.plans.silver import Silver, from_exports
 from salesmart.plans.star_schema import ID_LENGTH
 
-# Referring table, the id column it shares with its target, and the target.
-LINKS = (
-    ("orders", "customer_id", "customers"),
-    ("order_items", "order_id", "orders"),
-    ("payments", "order_id", "orders"),
-    ("reviews", "order_id", "orders"),
-    ("order_items", "product_id", "products"),
-    ("order_items", "seller_id", "sellers"),
-)
+# The table that owns each id, and the ids by which other tables refer to it.
+OWNERS = {
+    "customers": "customer_id",
+    "orders": "order_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+}
+LINKS = {
+    "orders": ("customer_id",),
+    "order_items": ("order_id", "product_id", "seller_id"),
+    "payments": ("order_id",),
+    "reviews": ("order_id",),
+}
 
 
 def lengths(silver: Silver) -> DataFrame:
-    """Per column with a length limit: the values checked, the longest, and how many are too long."""
+    """Per column with a length limit: the values checked, the longest, and those too long."""
     limits = {
         table: {field.name: field.max_length for field in dimension.fields if field.max_length}
         for dimension, table in SILVER_SOURCE.items()
@@ -48,21 +52,28 @@ def lengths(silver: Silver) -> DataFrame:
 
 
 def orphans(silver: Silver) -> DataFrame:
-    """Each id that a table refers to and its target lacks, with the rows that hold it.
+    """Each id that a table refers to and its owner lacks, with the rows that hold it.
 
-    Ids are counted before they are looked up, so a best-selling product is one row in the join.
+    All ids of all tables are stacked and counted in one aggregation. No table is read twice and
+    nothing is joined, so a best-selling product costs one row per task.
     """
 
-    def dangling(table: str, column: str, target: str) -> DataFrame:
-        used = silver.table(table, column).groupBy(column).count().where(F.isnotnull(column))
-        return used.join(silver.table(target, column), column, "left_anti").select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("missing_id"),
-            F.col("count").alias("row_count"),
-        )
+    def ids_in(table: str) -> DataFrame:
+        columns = [*LINKS.get(table, ()), *([OWNERS[table]] if table in OWNERS else [])]
+        ids = silver.table(table, *columns).unpivot([], columns, "column_name", "missing_id")
+        owned = F.col("column_name").eqNullSafe(OWNERS.get(table))
+        return ids.withColumns({"table_name": F.lit(table), "owned": owned})
 
-    return union_all(dangling(*link) for link in LINKS)
+    uses = [F.count_if(F.col("table_name") == table).alias(table) for table in LINKS]
+    return (
+        union_all(map(ids_in, OWNERS | LINKS))
+        .groupBy("column_name", "missing_id")
+        .agg(F.bool_or("owned").alias("known"), *uses)
+        .where("missing_id IS NOT NULL AND NOT known")
+        .unpivot(["column_name", "missing_id"], list(LINKS), "table_name", "row_count")
+        .where("row_count > 0")
+        .select("table_name", "column_name", "missing_id", "row_count")
+    )
 
 
 def arrival_lags(silver: Silver, late_after_days: int = 45) -> DataFrame:
@@ -106,8 +117,9 @@ def unbalanced_orders(silver: Silver) -> DataFrame:
         .when(difference < 0, "underpaid")
     )
     return (
-        balances.select("order_id", "billed", "paid", difference.alias("difference"), finding.alias("finding"))
+        balances.withColumns({"difference": difference, "finding": finding})
         .where(F.isnotnull("finding"))
+        .select("order_id", "billed", "paid", "difference", "finding")
         .withColumns(money.reported("billed", "paid", "difference"))
     )
 

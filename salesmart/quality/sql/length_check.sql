@@ -7,7 +7,8 @@ WITH cells(table_name, column_name, max_allowed, cell) AS (
     UNION ALL SELECT 'sellers', 'seller_city', 128, seller_city FROM clean_sellers
     UNION ALL SELECT 'sellers', 'seller_state', 2, seller_state FROM clean_sellers
     UNION ALL SELECT 'products', 'product_id', 64, product_id FROM clean_products
-    UNION ALL SELECT 'products', 'product_category_name', 128, product_category_name FROM clean_products
+    UNION ALL SELECT 'products', 'product_category_name', 128, product_category_name
+        FROM clean_products
     UNION ALL SELECT 'orders', 'order_id', 64, order_id FROM clean_orders
 )
 SELECT table_name, column_name, max_allowed, count(cell) AS checked,

@@ -19,9 +19,14 @@ QUINTILES = [Fraction(fifths, 5) for fifths in range(1, 5)]
 def cohort_retention(star: Star) -> DataFrame:
     """For each month's new buyers, how many of them ordered in each later month."""
     # A buyer's set holds distinct months, so it stays small however much they order.
-    buyers = _buyer_orders(star).groupBy(BUYER).agg(F.collect_set(month_start("full_date")).alias("months"))
-    visits = buyers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
-    cells = visits.groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since"))
+    months = F.collect_set(month_start("full_date")).alias("months")
+    cells = (
+        _buyer_orders(star)
+        .groupBy(BUYER)
+        .agg(months)
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since"))
+    )
     # Every buyer is active in their first month, which makes that month the cohort's largest.
     cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
     return (
@@ -32,7 +37,7 @@ def cohort_retention(star: Star) -> DataFrame:
 
 
 def buyer_totals(star: Star) -> DataFrame:
-    """Per buyer: the days from their last order to the last of all, their orders and their money."""
+    """Per buyer: the days from their last order to the last of all, their orders and money."""
     buyers = _buyer_orders(star, "payment_value").groupBy(BUYER)
     totals = materialize(
         buyers.agg(

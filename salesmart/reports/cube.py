@@ -45,7 +45,8 @@ def cube(star: Star) -> DataFrame:
         ratio(F.sum("scores"), F.sum("scored")).alias("mean_score"),
     )
     flags = ("by_month", "by_state", "by_category")
-    return totals.select(*flags, MONTH, STATE, CATEGORY, "items_sold", "orders", "revenue", "mean_score")
+    figures = ("items_sold", "orders", "revenue", "mean_score")
+    return totals.select(*flags, MONTH, STATE, CATEGORY, *figures)
 
 
 def sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

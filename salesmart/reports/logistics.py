@@ -28,8 +28,12 @@ def route_times(silver: Silver) -> DataFrame:
     histogram of durations, so the busiest route is never held by one task.
     """
     items = silver.table("order_items", "order_id", "seller_id").distinct()
-    origins = with_attributes(items, silver, DIM_SELLER, "seller_state")
-    origins = origins.where(F.isnotnull("seller_state")).select("order_id", "seller_state").distinct()
+    origins = (
+        with_attributes(items, silver, DIM_SELLER, "seller_state")
+        .where(F.isnotnull("seller_state"))
+        .select("order_id", "seller_state")
+        .distinct()
+    )
     deliveries = order_headers(silver, PURCHASED, ARRIVED, PROMISED, "customer_state").select(
         "order_id",
         "customer_state",
@@ -73,8 +77,12 @@ def backlog(silver: Silver) -> DataFrame:
     overdue = _not_before(F.col("due"), placed)
 
     def change(day: Column, opened: int = 0, closed: int = 0, overdue: int = 0) -> Column:
-        counts = {"opened": opened, "closed": closed, "overdue": overdue}
-        return F.struct(day.alias("full_date"), *(F.lit(n).alias(name) for name, n in counts.items()))
+        return F.struct(
+            day.alias("full_date"),
+            F.lit(opened).alias("opened"),
+            F.lit(closed).alias("closed"),
+            F.lit(overdue).alias("overdue"),
+        )
 
     changes = F.array(
         change(placed, opened=1),

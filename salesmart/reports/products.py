@@ -51,7 +51,8 @@ def ranked_products(star: Star) -> DataFrame:
         "product_id", CATEGORY, "items_sold", money.to_cents("revenue").alias("revenue")
     )
     order = [F.desc("revenue"), "product_id"]
-    ranked = running_totals(products.where("revenue > 0"), order, {"products": F.lit(1), "revenue": "revenue"})
+    earners = products.where("revenue > 0")
+    ranked = running_totals(earners, order, {"products": F.lit(1), "revenue": "revenue"})
     ranked = running_totals(ranked, order, {"peers": F.lit(1)}, groups=[CATEGORY])
     ahead, whole = (F.col("revenue_so_far") - F.col("revenue")) * 100, F.col("revenue_in_all")
     abc_class = (

@@ -80,10 +80,12 @@ def daily_trend(star: Star) -> DataFrame:
 
 
 def seasonality(star: Star) -> DataFrame:
-    """Mean daily revenue by month of the year and weekday, and its ratio to the mean of all days."""
+    """Mean daily revenue by month of the year and weekday, and its ratio to that of all days."""
     cells = _days(star).groupBy(*calendar("full_date", "month", "day_of_week"))
     totals = cells.agg(
-        F.count("*").alias("days"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+        F.count("*").alias("days"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"),
     )
     everything = Window.partitionBy()
     mean = ratio("revenue", "days")
@@ -101,8 +103,8 @@ def restatement(tables: silver.Silver, as_of: date) -> DataFrame:
     known_then = F.col(EXPORT_DATE) <= as_of
     orders = dated_orders(tables.table("orders", "order_id", PURCHASED, EXPORT_DATE))
     items = tables.table("order_items", "order_id", EXPORT_DATE).groupBy("order_id")
-    payments = tables.table("payments", "order_id", "payment_value", EXPORT_DATE).groupBy("order_id")
-    paid = payments.agg(
+    payments = tables.table("payments", "order_id", "payment_value", EXPORT_DATE)
+    paid = payments.groupBy("order_id").agg(
         money.exact_sum(F.when(known_then, F.col("payment_value"))).alias("paid_then"),
         money.exact_sum("payment_value").alias("paid_now"),
     )
@@ -119,9 +121,10 @@ def restatement(tables: silver.Silver, as_of: date) -> DataFrame:
             money.total_or_zero("paid_now").alias("revenue_now"),
         )
     )
+    differs = F.expr("orders_then != orders_now OR revenue_then != revenue_now")
     changes = {
-        "revenue_change": F.expr("revenue_now - revenue_then"),
-        "restated": F.expr("orders_then > 0 AND (orders_then, revenue_then) != (orders_now, revenue_now)"),
+        "revenue_change": F.col("revenue_now") - F.col("revenue_then"),
+        "restated": (F.col("orders_then") > 0) & differs,
     }
     amounts = money.reported("revenue_then", "revenue_now", "revenue_change")
     return months.withColumns(changes).withColumns(amounts)

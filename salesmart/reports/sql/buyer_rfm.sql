@@ -5,7 +5,8 @@ WITH buyers AS (
     FROM buyer_orders GROUP BY customer_unique_id
 )
 SELECT *,
-       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+           AS recency_score,
        (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER ())::INT AS money_score
 FROM buyers

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
+    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE
+               AS full_date
     FROM fact_orders
 ), series AS (
     SELECT full_date, count(order_id) AS orders, coalesce($total(payment_value), 0) AS amount

@@ -1,6 +1,7 @@
 WITH trips AS (
     SELECT DISTINCT order_id, seller_state, customer_state,
-           date_diff('second', order_purchase_timestamp, order_delivered_customer_date) / 86400 AS days,
+           date_diff('second', order_purchase_timestamp, order_delivered_customer_date)
+               / 86400 AS days,
            order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS late
     FROM described_sales JOIN clean_orders USING (order_id)
     WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL

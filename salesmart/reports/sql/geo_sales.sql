@@ -5,7 +5,8 @@ WITH placed AS (
            coalesce($total(payment_value), 0)::DOUBLE AS revenue
     FROM placed GROUP BY customer_state
     UNION ALL
-    SELECT 'city', customer_state, customer_city, count(*), coalesce($total(payment_value), 0)::DOUBLE
+    SELECT 'city', customer_state, customer_city, count(*),
+           coalesce($total(payment_value), 0)::DOUBLE
     FROM placed GROUP BY customer_state, customer_city
 )
 SELECT *, rank() OVER (

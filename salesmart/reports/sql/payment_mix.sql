@@ -11,6 +11,7 @@ WITH paid AS (
     FROM paid GROUP BY month_start, payment_type
 )
 SELECT month_start, payment_type, payments, orders, money::DOUBLE AS amount,
-       money::DOUBLE / nullif(sum(money) OVER (PARTITION BY month_start), 0)::DOUBLE AS amount_share,
+       money::DOUBLE / nullif(sum(money) OVER (PARTITION BY month_start), 0)::DOUBLE
+           AS amount_share,
        mean_installments
 FROM totals

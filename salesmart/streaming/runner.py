@@ -57,7 +57,9 @@ def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Non
             spark.conf.unset(name)
 
 
-def drain_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def drain_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
+) -> None:
     """Call ``handle`` with the new or changed rows of each batch and the batch's number."""
     drain(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 

@@ -1,5 +1,7 @@
 """Sales rows from a stream of items and a stream of orders, whichever side comes first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +37,14 @@ class SalesStream:
 
         ``measures`` gives the ``payment_value`` and ``review_score`` of each ``order_id``.
         """
-        versions = orders.stream(self.spark, ORDERS).select(
-            F.struct("order_id", "customer_id", "order_status", PURCHASED, EXPORT_DATE).alias("version")
-        )
-        units = unseen_items(items.stream(self.spark, ORDER_ITEMS)).select(
-            F.struct(*ITEM_COLUMNS).alias("item")
-        )
+        version = F.struct("order_id", "customer_id", "order_status", PURCHASED, EXPORT_DATE)
+        versions = orders.stream(self.spark, ORDERS).select(version.alias("version"))
+        units = unseen_items(items.stream(self.spark, ORDER_ITEMS))
+        units = units.select(F.struct(*ITEM_COLUMNS).alias("item"))
         arrivals = units.unionByName(versions, allowMissingColumns=True)
-        drain_batches(arrivals, lambda rows, number: self._match(rows, measures, number), self.checkpoint)
+        drain_batches(arrivals, partial(self._match, measures), self.checkpoint)
 
-    def _match(self, arrivals: DataFrame, measures: DataFrame, batch_id: int) -> None:
+    def _match(self, measures: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
         """The waiting items change last, so a replay finds the inputs of every unfinished step."""
         arrivals = materialize(arrivals)
         if holds_batch(self.waiting_items, batch_id):
@@ -53,8 +53,8 @@ class SalesStream:
         orders = dated_orders(clean_orders(arrivals.select("version.*")))
         headers = orders.join(measures, "order_id", "left")
         headers = headers.select("order_id", "customer_id", "full_date", *ORDER_MEASURES)
-        unseen = headers.join(self.known_orders.read_or_empty(headers.schema), "order_id", "left_anti")
-        append_once(self.known_orders, unseen, batch_id)
+        seen = self.known_orders.read_or_empty(headers.schema)
+        append_once(self.known_orders, headers.join(seen, "order_id", "left_anti"), batch_id)
 
         known = self.known_orders.read()
         items = arrivals.where(F.isnotnull("item")).select("item.*")

@@ -40,8 +40,8 @@ def track_category_sales(inbox: Inbox, products: DataFrame, totals: Table, check
 
 def category_sales(totals: Table) -> DataFrame:
     """The tracked totals in cents. They are stored unrounded, so batching cannot shift them."""
-    amounts = {name: or_zero(money.to_cents(name)).cast("double") for name in ("revenue", "freight")}
-    return totals.read().withColumns(amounts)
+    in_cents = {name: or_zero(money.to_cents(name)) for name in ("revenue", "freight")}
+    return totals.read().withColumns(in_cents).withColumns(money.reported(*in_cents))
 
 
 def track_daily_orders(inbox: Inbox, counts: Table, checkpoint: str) -> None:
@@ -54,7 +54,8 @@ def track_daily_orders(inbox: Inbox, counts: Table, checkpoint: str) -> None:
     events = F.when(canceled, F.lit(["placed", "canceled"])).otherwise(F.lit(["placed"]))
     first_sightings = (
         cleaning.ORDERS.identified(inbox.stream(counts.spark, ORDERS))
-        .select("order_id", day_of(to_time(PURCHASED)).alias("full_date"), F.explode(events).alias("event"))
+        .withColumn("full_date", day_of(to_time(PURCHASED)))
+        .select("order_id", "full_date", F.explode(events).alias("event"))
         .where(F.isnotnull("full_date"))
         .dropDuplicates()
     )

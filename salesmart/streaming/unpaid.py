@@ -19,6 +19,7 @@ ALERT = (
     .add("first_seen", DateType())
     .add("deadline", DateType())
 )
+_CLOCKS = ("ordered", "paid")
 _NEVER = date.min.isoformat()
 
 
@@ -46,13 +47,14 @@ class UnpaidOrders:
         self.waiting.create(ordered=_NEVER, paid=_NEVER)
         # A row that names no usable order still moves its stream's clock, under a null id.
         usable_id = F.when(F.expr(cleaning.ORDERS.has_ids), F.col("order_id")).alias("order_id")
-        ordered = orders.stream(self.spark, ORDERS).select(usable_id, F.col(EXPORT_DATE).alias("ordered"))
-        paid = payments.stream(self.spark, PAYMENTS).select("order_id", F.col(EXPORT_DATE).alias("paid"))
-        dates = ordered.unionByName(paid, allowMissingColumns=True).groupBy("order_id").agg(
+        day = F.col(EXPORT_DATE)
+        ordered = orders.stream(self.spark, ORDERS).select(usable_id, day.alias("ordered"))
+        paid = payments.stream(self.spark, PAYMENTS).select("order_id", day.alias("paid"))
+        events = ordered.unionByName(paid, allowMissingColumns=True)
+        dates = events.groupBy("order_id").agg(
             F.min("ordered").alias("first_seen"),
             F.min("paid").alias("first_paid"),
-            F.max("ordered").alias("ordered"),
-            F.max("paid").alias("paid"),
+            *(F.max(name).alias(name) for name in _CLOCKS),
         )
         drain_batches(dates, self._take_batch, self.checkpoint)
 
@@ -61,23 +63,30 @@ class UnpaidOrders:
 
         Call this when one of them is known to have had nothing to deliver.
         """
-        reached = self.waiting.current().notes
-        self._advance(max(reached["ordered"], reached["paid"]))
+        self._advance(max(self._reached().values()))
 
     def _take_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
         if not holds_batch(self.waiting, batch_id):
-            before = self.waiting.current().notes
-            newest = changed.agg(*(F.max(name).alias(name) for name in ("ordered", "paid"))).first()
-            reached = {name: max(before[name], str(day or _NEVER)) for name, day in newest.asDict().items()}
-            unpaid = changed.withColumn("deadline", F.date_add("first_seen", self.grace_days)).where(
-                "first_paid IS NULL OR first_paid > deadline"
-            )
-            unchanged = self.waiting.read().join(changed, "order_id", "left_anti")
-            waiting = unchanged.unionByName(unpaid.select(*ALERT.names)).where(self._undecided())
-            self.waiting.replace(waiting, batch_id=batch_id, **reached)
-        reached = self.waiting.current().notes
-        self._advance(min(reached["ordered"], reached["paid"]))
+            newest = changed.agg(*(F.max(name).alias(name) for name in _CLOCKS)).first()
+            reached = {
+                name: max(before, str(newest[name] or _NEVER))
+                for name, before in self._reached().items()
+            }
+            self.waiting.replace(self._still_waiting(changed), batch_id=batch_id, **reached)
+        self._advance(min(self._reached().values()))
+
+    def _still_waiting(self, changed: DataFrame) -> DataFrame:
+        """The undecided orders without a timely payment, once the ``changed`` dates are in."""
+        due = changed.withColumn("deadline", F.date_add("first_seen", self.grace_days))
+        unpaid = due.where("order_id IS NOT NULL AND (first_paid IS NULL OR first_paid > deadline)")
+        unchanged = self.waiting.read().join(changed, "order_id", "left_anti")
+        return unchanged.unionByName(unpaid.select(*ALERT.names)).where(self._undecided())
+
+    def _reached(self) -> dict[str, str]:
+        """The newest export that each stream has delivered, as ISO text."""
+        notes = self.waiting.current().notes
+        return {name: notes[name] for name in _CLOCKS}
 
     def _advance(self, clock: str) -> None:
         """Alert the deadlines between the old clock and the new, and store both in one step."""
