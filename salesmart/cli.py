@@ -6,32 +6,30 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from salesmart.config import Config, ConfigError
+from salesmart.models.catalog import ON_ALL_DATA, TESTED_BY_DATE
+from salesmart.models.store import ModelStore
 from salesmart.plans import delivery, job
 from salesmart.plans.cleaning import RULES
 from salesmart.plans.incremental import IncrementalLoad
-from salesmart.plans.silver import StoredSilver
-from salesmart.plans.star import StoredStar
 from salesmart.plans.star_schema import GOLD_TABLES
-from salesmart.plans.warehouse import Warehouse
 from salesmart.quality.coverage import table_coverage
-from salesmart.reports.catalog import ON_SILVER, ON_STAR
+from salesmart.reports.catalog import ON_BRONZE, ON_SILVER, ON_STAR
 from salesmart.session import build_session
-from salesmart.sources.bronze import Bronze
+from salesmart.streaming.catalog import Streams
 
 
 class Commands:
     """One method per command. A check that fails ends the process with a non-zero status."""
 
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, options: argparse.Namespace):
         self.options = options
         self.config = Config.read(options.config)
         self.job = self.config.job(options.run_date)
-        self.silver = StoredSilver(spark, self.job.silver_uri)
-        self.warehouse = Warehouse(spark, self.job.gold_uri)
+        self.spark = build_session(self.config.spark_settings())
+        self.lake = self.job.lake(self.spark)
 
     def run(self) -> None:
         """Take the CSV sources through bronze and silver to the star schema."""
@@ -40,41 +38,60 @@ class Commands:
 
     def increment(self) -> None:
         """Load only the bronze days that the warehouse has not seen."""
-        bronze = Bronze(self.spark, self.job.bronze_uri)
-        days = IncrementalLoad(bronze, self.silver, self.warehouse).run(self.options.through)
+        days = IncrementalLoad(self.lake).run(self.options.through)
         print(json.dumps({"loaded_days": [day.isoformat() for day in days]}, indent=2))
 
+    def stream(self) -> None:
+        """Let a streaming job take in the export files that have arrived since its last run."""
+        streams = Streams(self.lake, self.config.location("inbox"), self.config.location("streams"))
+        self._emit(getattr(streams, self.options.name)())
+
     def audit(self) -> None:
         """Count the gold tables and check all their constraints."""
-        table_coverage(StoredStar(self.warehouse)).show()
-        if broken := self.warehouse.audit().collect():
+        table_coverage(self.lake.star()).show()
+        if broken := self.lake.warehouse.audit().collect():
             raise SystemExit("\n".join(json.dumps(row.asDict()) for row in broken))
 
     def report(self) -> None:
-        """Run a named report on the stored tables."""
+        """Run a named report or check on the stored tables."""
         name, months = self.options.name, self.options.months
         if name in ON_STAR:
-            self._emit(ON_STAR[name](StoredStar(self.warehouse, months)))
+            self._emit(ON_STAR[name](self.lake.star(months)))
         elif months:
-            raise SystemExit(f"{name} reads silver tables, which are not stored by month")
+            raise SystemExit(f"{name} does not read the fact, which alone is stored by month")
+        elif name in ON_SILVER:
+            self._emit(ON_SILVER[name](self.lake.silver))
         else:
-            self._emit(ON_SILVER[name](self.silver))
+            bronze = self.lake.bronze
+            self._emit(ON_BRONZE[name](bronze.read if self.options.all_days else bronze.latest))
 
     def sql(self) -> None:
         """Run a Spark SQL query on the five gold tables."""
-        self.warehouse.create_views()
+        self.lake.warehouse.create_views()
         self._emit(self.spark.sql(self.options.query))
 
+    def train(self) -> None:
+        """Train a model, store it with the measures of its quality, and show its results."""
+        name, test_from = self.options.name, self.options.test_from
+        store = ModelStore(self.spark, self.config.location("models"), name)
+        if name in ON_ALL_DATA:
+            self._emit(ON_ALL_DATA[name](self.lake, store))
+        elif test_from:
+            self._emit(TESTED_BY_DATE[name](self.lake, store, test_from))
+        else:
+            raise SystemExit(f"{name} needs --test-from, the first day that it may not learn from")
+
     def export(self) -> None:
         """Copy the star schema to the database and compare what arrived with what was sent."""
         database = self.config.database()
-        delivery.export_star(self.warehouse, database)
-        if differing := delivery.differing_tables(self.warehouse, database):
+        delivery.export_star(self.lake.warehouse, database)
+        if differing := delivery.differing_tables(self.lake.warehouse, database):
             raise SystemExit(f"The database differs from the warehouse in {', '.join(differing)}")
 
     def unused(self) -> None:
         """List the folders of replaced table versions and of stopped writes."""
-        for table in (*map(self.silver.stored, RULES), *map(self.warehouse.table, GOLD_TABLES)):
+        silver, warehouse = self.lake.silver, self.lake.warehouse
+        for table in (*map(silver.stored, RULES), *map(warehouse.table, GOLD_TABLES)):
             for folder in table.unused_folders():
                 print(folder)
 
@@ -105,11 +122,16 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=job.STAGES, help="run only these stages")
     increment = command(Commands.increment)
     increment.add_argument("--through", type=date.fromisoformat, default=date.max)
+    command(Commands.stream, output).add_argument("name", choices=Streams.JOBS)
     command(Commands.audit)
     report = command(Commands.report, output)
-    report.add_argument("name", choices=sorted(ON_STAR | ON_SILVER))
+    report.add_argument("name", choices=sorted(ON_STAR | ON_SILVER | ON_BRONZE))
     report.add_argument("--months", nargs="+", help="read only these months, such as 2024-01")
+    report.add_argument("--all-days", action="store_true", help="check every day of bronze")
     command(Commands.sql, output).add_argument("query")
+    train = command(Commands.train, output)
+    train.add_argument("name", choices=sorted(TESTED_BY_DATE | ON_ALL_DATA))
+    train.add_argument("--test-from", type=date.fromisoformat, help="hold out this day and later")
     command(Commands.export)
     command(Commands.unused)
     return parser
@@ -121,6 +143,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     try:
-        options.command(Commands(build_session(), options))
+        options.command(Commands(options))
     except (ConfigError, FileNotFoundError) as problem:
         parser.error(str(problem))

@@ -33,16 +33,23 @@ class Config:
         return Job(
             sources=[_source(*entry) for entry in self.settings.get("sources", {}).items()],
             run_date=run_date,
-            bronze_uri=self._required("lake", "bronze"),
-            silver_uri=self._required("lake", "silver"),
-            gold_uri=self._required("lake", "gold"),
-            **self.settings.get("load", {}),
+            bronze_uri=self.location("bronze"),
+            silver_uri=self.location("silver"),
+            gold_uri=self.location("gold"),
+            **self._section("load", "append_fact", "allowed_loss", "retries"),
         )
 
+    def location(self, name: str) -> str:
+        return self._required("lake", name)
+
+    def spark_settings(self) -> dict[str, str]:
+        return self.settings.get("spark", {})
+
     def database(self) -> Database:
         """The connection. Its password stays out of the file, which names a variable for it."""
         self._required("database", "url")
-        options = dict(self.settings["database"])
+        names = ("url", "properties", "password_variable", "connections", "batch_size")
+        options = self._section("database", *names)
         properties = dict(options.pop("properties", {}))
         if variable := options.pop("password_variable", None):
             if variable not in os.environ:
@@ -50,6 +57,13 @@ class Config:
             properties["password"] = os.environ[variable]
         return Database(properties=properties, **options)
 
+    def _section(self, section: str, *known: str) -> dict[str, Any]:
+        """A section's settings. A misspelled one is an error, lest it be silently ignored."""
+        given = dict(self.settings.get(section, {}))
+        if unknown := sorted(given.keys() - known):
+            raise ConfigError(f"Unknown settings in [{section}]: {', '.join(unknown)}")
+        return given
+
     def _required(self, section: str, name: str) -> str:
         if name not in self.settings.get(section, {}):
             raise ConfigError(f"The setting {section}.{name} is missing")

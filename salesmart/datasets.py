@@ -4,8 +4,10 @@ Every field arrives as text, exactly as it was written. Types are given during c
 value that cannot be read never stops an ingestion.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 EXPORT_DATE = "export_date"
@@ -27,6 +29,9 @@ class Dataset:
         return StructType(fields)
 
 
+# Anything that gives the raw rows of a dataset: an export folder, a bronze day or all of bronze.
+RawTables = Callable[[Dataset], DataFrame]
+
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
 HANDED_OVER = "order_delivered_carrier_date"

@@ -2,7 +2,7 @@
 
 A sum of doubles depends on the order of the rows, which changes from run to run, and drifts by
 whole cents over billions of rows. Decimal sums are exact and can be added up in stages. They hold
-28 digits before the point and 10 after it.
+28 digits before the point and 10 after it; a report that meets a larger amount fails.
 """
 
 from pyspark.sql import Column
@@ -22,6 +22,16 @@ def exact_sum(amount: ColumnOrName) -> Column:
     return F.sum(exact(amount))
 
 
+def plain_total(amount: ColumnOrName) -> Column:
+    """Aggregate: the unrounded sum as a double, for loads, which an absurd amount must not stop.
+
+    It is exact whenever the amounts and their sum fit a decimal.
+    """
+    fitting = as_column(amount).try_cast(EXACT)
+    exact_total = F.when(F.count(fitting) == F.count(amount), F.try_sum(fitting))
+    return F.coalesce(exact_total.cast("double"), F.sum(amount))
+
+
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount taken ``count`` times, exact to six decimals."""
     return exact(amount) * as_column(count)

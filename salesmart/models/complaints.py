@@ -21,12 +21,14 @@ from salesmart.sources.exports import read_export
 from salesmart.sources.frames import small_frame
 from salesmart.sources.scratch import materialize
 
-# A complaint word is in at least this many bad reviews, and this much likelier there than elsewhere.
+# A complaint word is in at least this many bad reviews, and this much likelier in them than others.
 MIN_MENTIONS = 3
 MIN_LIFT = 1.5
 VOCABULARY_SIZE = 5000
 WORDS_PER_TOPIC = 6
 
+COMPLAINT = "order_id string, topic int, topic_words string, weight double"
+
 
 def comment_words(raw_reviews: DataFrame) -> DataFrame:
     """The distinct words of each scored comment, and whether its author's own score was bad."""
@@ -42,43 +44,47 @@ def comment_words(raw_reviews: DataFrame) -> DataFrame:
 def complaint_vocabulary(comments: DataFrame) -> list[str]:
     """The commonest words that set bad reviews apart; small talk would only blur the topics."""
     reviews = dict(comments.groupBy("bad").count().collect())
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    mentions = comments.withColumn("word", F.explode("words")).groupBy("word").agg(
-        F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_others")
-    )
     rate_in_bad = F.col("in_bad") / reviews.get(True, 1)
     rate_in_others = F.col("in_others") / reviews.get(False, 1)
-    telling = mentions.where((F.col("in_bad") >= MIN_MENTIONS) & (rate_in_bad >= MIN_LIFT * rate_in_others))
-    commonest = telling.orderBy(F.desc("in_bad"), "word").limit(VOCABULARY_SIZE).collect()
-    return [row.word for row in commonest if row.word not in stop_words]
+    commonest = (
+        comments.withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_others"))
+        .where((F.col("in_bad") >= MIN_MENTIONS) & (rate_in_bad >= MIN_LIFT * rate_in_others))
+        .orderBy(F.desc("in_bad"), "word")
+        .limit(VOCABULARY_SIZE)
+    )
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return [row.word for row in commonest.collect() if row.word not in stop_words]
 
 
 def complaint_topics(comments: DataFrame, store: ModelStore, topics: int = 6) -> DataFrame:
-    """The main ``topic`` of each bad review by latent Dirichlet allocation, with its ``words``."""
+    """The main ``topic`` of each bad review by latent Dirichlet allocation, with its top words."""
     vocabulary = complaint_vocabulary(comments)
     if not vocabulary:
-        return small_frame(store.spark, [], "order_id string, topic int, topic_words string")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    complaints = comments.where(F.col("bad") & F.arrays_overlap("words", known))
-    lda = LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    model = Pipeline(stages=[counter, lda]).fit(complaints)
+        return small_frame(store.spark, [], COMPLAINT)
+    telling = F.exists("words", lambda word: word.isin(vocabulary))
+    complaints = comments.where(F.col("bad") & telling)
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1),
+    ]
+    model = Pipeline(stages=stages).fit(complaints)
 
     described = sorted(model.stages[-1].describeTopics(WORDS_PER_TOPIC).collect())
     labels = [", ".join(vocabulary[at] for at in topic.termIndices) for topic in described]
-    mixed = model.transform(complaints).select("order_id", vector_to_array("topicDistribution").alias("mix"))
+    mixes = model.transform(complaints).withColumn("mix", vector_to_array("topicDistribution"))
     topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    assigned = store.save_table(
-        mixed.select(
-            "order_id",
-            topic.alias("topic"),
-            F.lit(labels)[topic].alias("topic_words"),
-            F.array_max("mix").alias("weight"),
-        ),
-        "complaints",
+    assigned = mixes.select(
+        "order_id",
+        topic.alias("topic"),
+        F.lit(labels)[topic].alias("topic_words"),
+        F.array_max("mix").alias("weight"),
     )
-    store.publish(assigned.selectExpr("count(*) AS complaints", "avg(weight) AS main_topic_weight"), model)
-    return assigned
+    stored = store.save_table(assigned, "complaints")
+    quality = stored.selectExpr("count(*) AS complaints", "avg(weight) AS main_topic_weight")
+    store.publish(quality, model)
+    return stored
 
 
 def topic_spread(complaints: DataFrame, silver: Silver) -> DataFrame:
@@ -91,17 +97,25 @@ def topic_spread(complaints: DataFrame, silver: Silver) -> DataFrame:
     complained = complained.join(order_headers(silver), "order_id", "semi")
     items = silver.table("order_items", "order_id", "product_id", "seller_id").distinct()
     items = with_attributes(lookup(items, complained, "order_id"), silver, DIM_PRODUCT, CATEGORY)
-    scopes = F.expr(f"stack(3, 'overall', NULL, 'seller', seller_id, 'category', {CATEGORY}) AS (scope, name)")
+    scopes = F.expr(f"stack(3, 'overall', NULL, 'seller', seller_id, 'category', {CATEGORY})")
+    in_scope = F.sum("orders").over(Window.partitionBy("scope", "name"))
     return (
-        items.select("order_id", "topic", "topic_words", scopes)
+        items.select("order_id", "topic", "topic_words", scopes.alias("scope", "name"))
         .groupBy("scope", "name", "topic", "topic_words")
         .agg(F.count_distinct("order_id").alias("orders"))
-        .withColumn("share", ratio("orders", F.sum("orders").over(Window.partitionBy("scope", "name"))))
+        .withColumn("share", ratio("orders", in_scope))
     )
 
 
-def review_comment_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find the themes of the bad reviews in an export folder and show where each one occurs."""
-    comments = materialize(comment_words(read_export(spark, data_dir, REVIEWS)))
-    complaints = complaint_topics(comments, ModelStore(spark, out_dir, "complaint_topics"))
-    return topic_spread(complaints, from_exports(spark, data_dir))
+def complaint_themes(raw_reviews: DataFrame, silver: Silver, store: ModelStore) -> DataFrame:
+    """Find the topics of the bad reviews and show where each one occurs."""
+    return topic_spread(complaint_topics(materialize(comment_words(raw_reviews)), store), silver)
+
+
+def review_comment_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The complaint topics of an export folder: overall, by seller and by category."""
+    store = ModelStore(spark, out_dir, "complaint_topics")
+    reviews = read_export(spark, data_dir, REVIEWS)
+    return complaint_themes(reviews, from_exports(spark, data_dir), store)

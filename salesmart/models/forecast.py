@@ -64,12 +64,9 @@ def backtest(days: DataFrame) -> DataFrame:
     )
 
 
-def forecast_state_revenue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Forecast the last four weeks of an export folder and store how close the forecast came."""
-    store = ModelStore(spark, out_dir, "state_revenue")
-    forecasts = store.save_table(backtest(state_days(from_exports(spark, data_dir))), "forecasts")
+def state_forecasts(star: Star, store: ModelStore) -> DataFrame:
+    """Store the forecasts of the last four weeks, and how close they and the baseline came."""
+    forecasts = store.save_table(backtest(state_days(star)), "forecasts")
     quality = forecasts.selectExpr(
         "count(*) AS test_rows",
         "sqrt(avg(pow(actual_revenue - forecast_revenue, 2))) AS root_mean_squared_error",
@@ -77,3 +74,11 @@ def forecast_state_revenue(
     )
     store.publish(quality)
     return forecasts.drop("baseline")
+
+
+def forecast_state_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast each state's revenue in the last four weeks of an export folder."""
+    store = ModelStore(spark, out_dir, "state_revenue")
+    return state_forecasts(from_exports(spark, data_dir), store)

@@ -102,6 +102,17 @@ def hit_counts(
     )
 
 
+def stored_recommendations(star: Star, store: ModelStore, test_from: date) -> DataFrame:
+    """Store ten products per buyer, from purchases before ``test_from``; test on those since."""
+    purchases = materialize(first_purchases(star))
+    earlier = F.col("first_bought") < test_from
+    history = purchases.where(earlier)
+    rankings = materialize(popularity_rankings(history))
+    lists = store.save_table(recommend(history, rankings), "recommendations")
+    store.publish(hit_counts(lists, history, purchases.where(~earlier), rankings))
+    return lists
+
+
 def _in_both_rankings(rows: DataFrame) -> DataFrame:
     """Each row under the overall ranking and under that of its category, even a missing one."""
     own = F.concat_ws(":", F.lit("category"), CATEGORY)
@@ -111,12 +122,6 @@ def _in_both_rankings(rows: DataFrame) -> DataFrame:
 def recommend_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
-    """Store ten products per buyer, from purchases before ``test_from``; test on those since."""
-    purchases = materialize(first_purchases(from_exports(spark, data_dir)))
-    earlier = F.col("first_bought") < test_from
-    history = purchases.where(earlier)
-    rankings = materialize(popularity_rankings(history))
+    """Recommend ten new products to every buyer of an export folder."""
     store = ModelStore(spark, out_dir, "recommender")
-    lists = store.save_table(recommend(history, rankings), "recommendations")
-    store.publish(hit_counts(lists, history, purchases.where(~earlier), rankings))
-    return lists
+    return stored_recommendations(from_exports(spark, data_dir), store, test_from)

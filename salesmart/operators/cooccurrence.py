@@ -1,4 +1,4 @@
-"""Exact counts of the pairs that share at least two baskets, without listing every basket's pairs."""
+"""Exact counts of the pairs that share two or more baskets, without listing all pairs of each."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +42,8 @@ def repeated_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
         }
     )
     settled = lookup(doubts, contents.withColumn("missed", F.lit(1)), ["basket", "member"], "left")
-    together = F.col("met") + F.coalesce("missed", F.lit(0))
-    return settled.select("a", "b", together.alias("together"), "with_a", "with_b").where("together > 1")
+    together = (F.col("met") + F.coalesce("missed", F.lit(0))).alias("together")
+    return settled.select("a", "b", together, "with_a", "with_b").where("together > 1")
 
 
 def _pairs_in_blocks(shown: DataFrame, block_size: int) -> DataFrame:

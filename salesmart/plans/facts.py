@@ -25,7 +25,7 @@ FACT_COLUMNS = ("order_id", "full_date", "customer_id", "product_id", "seller_id
 def payment_totals(silver: Silver) -> DataFrame:
     """One row per order with payments: the exact sum of their values, null if none is readable."""
     payments = silver.table("payments", "order_id", "payment_value")
-    paid = money.exact_sum("payment_value").cast("double")
+    paid = money.plain_total("payment_value")
     return payments.groupBy("order_id").agg(paid.alias("payment_value"))
 
 

@@ -4,18 +4,20 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.datasets import DATASETS
 from salesmart.functions import money
 from salesmart.operators.joins import union_all
 from salesmart.plans.cleaning import RULES
 from salesmart.plans.ingest import CsvSource, ingest
-from salesmart.plans.silver import StoredSilver, refresh
+from salesmart.plans.lake import Lake
+from salesmart.plans.silver import refresh
 from salesmart.plans.star_schema import GOLD_TABLES
-from salesmart.plans.warehouse import Warehouse
-from salesmart.sources.bronze import Bronze
+from salesmart.quality.gate import gated_refresh, require_passed
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,8 @@ class Job:
     """What to load and where to put it. Every location is a URI that all executors can reach.
 
     With ``append_fact`` each run adds its whole snapshot to the fact instead of replacing it.
+    With ``allowed_loss``, such as 0.05, a table that loses a greater share of its rows in cleaning
+    is held back and the job stops before gold.
     """
 
     sources: Sequence[CsvSource]
@@ -33,30 +37,40 @@ class Job:
     silver_uri: str
     gold_uri: str
     append_fact: bool = False
+    allowed_loss: float | None = None
     retries: int = 1
 
+    def lake(self, spark: SparkSession) -> Lake:
+        return Lake.at(spark, self.bronze_uri, self.silver_uri, self.gold_uri)
 
-def _setup(spark: SparkSession, job: Job) -> dict[str, int]:
-    Warehouse(spark, job.gold_uri).create()
+
+def _setup(lake: Lake, _job: Job) -> dict[str, int]:
+    lake.warehouse.create()
     return {}
 
 
-def _ingest(spark: SparkSession, job: Job) -> dict[str, int]:
-    audit = ingest(job.sources, Bronze(spark, job.bronze_uri), job.run_date)
-    return dict(audit.select("table_name", "rows_read").collect())
+def _ingest(lake: Lake, job: Job) -> dict[str, int]:
+    return _by_table(ingest(job.sources, lake.bronze, job.run_date), "rows_read")
+
+
+def _clean(lake: Lake, job: Job) -> dict[str, int]:
+    if job.allowed_loss is None:
+        return _by_table(refresh(lake.bronze, lake.silver), "rows_written")
+    report = gated_refresh(lake.bronze.latest, lake.silver, Fraction(str(job.allowed_loss)))
+    require_passed(report)
+    kept = _by_table(report, "rows_out")
+    return {name: kept[rules.source.name] for name, rules in RULES.items()}
 
 
-def _clean(spark: SparkSession, job: Job) -> dict[str, int]:
-    report = refresh(Bronze(spark, job.bronze_uri), StoredSilver(spark, job.silver_uri))
-    return dict(report.select("table_name", "rows_written").collect())
+def _load(lake: Lake, job: Job) -> dict[str, int]:
+    return lake.warehouse.load(lake.silver, lake.silver.content_id(), job.append_fact)
 
 
-def _load(spark: SparkSession, job: Job) -> dict[str, int]:
-    silver = StoredSilver(spark, job.silver_uri)
-    return Warehouse(spark, job.gold_uri).load(silver, silver.content_id(), job.append_fact)
+def _by_table(report: DataFrame, figure: str) -> dict[str, int]:
+    return dict(report.select("table_name", figure).collect())
 
 
-STAGES: dict[str, Callable[[SparkSession, Job], dict[str, int]]] = {
+STAGES: dict[str, Callable[[Lake, Job], dict[str, int]]] = {
     "setup": _setup,
     "bronze": _ingest,
     "silver": _clean,
@@ -74,30 +88,28 @@ def run(
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
-    return {name: _run_stage(spark, job, name) for name in STAGES if name in stages}
+    return {name: _run_stage(job.lake(spark), job, name) for name in STAGES if name in stages}
 
 
-def _run_stage(spark: SparkSession, job: Job, name: str) -> dict[str, int]:
+def _run_stage(lake: Lake, job: Job, name: str) -> dict[str, int]:
     for _ in range(job.retries):
         try:
-            return STAGES[name](spark, job)
+            return STAGES[name](lake, job)
         except Exception:
             log.exception("Stage %s failed and will be tried again", name)
-    return STAGES[name](spark, job)
+    return STAGES[name](lake, job)
 
 
-def inventory(spark: SparkSession, job: Job) -> DataFrame:
+def inventory(lake: Lake) -> DataFrame:
     """The rows stored in each table of each layer; of bronze, in its newest day.
 
     The price totals of the silver items and of the fact show how much money reached gold.
     """
-    bronze, silver = Bronze(spark, job.bronze_uri), StoredSilver(spark, job.silver_uri)
-    warehouse = Warehouse(spark, job.gold_uri)
-    landed = [source.dataset for source in job.sources if bronze.has(source.dataset)]
+    landed = filter(lake.bronze.has, DATASETS)
     tables = [
-        *(("bronze", dataset.name, bronze.latest(dataset)) for dataset in landed),
-        *(("silver", name, silver.table(name)) for name in RULES),
-        *(("gold", gold.name, warehouse.read(gold)) for gold in GOLD_TABLES),
+        *(("bronze", dataset.name, lake.bronze.latest(dataset)) for dataset in landed),
+        *(("silver", name, lake.silver.table(name)) for name in RULES),
+        *(("gold", gold.name, lake.warehouse.read(gold)) for gold in GOLD_TABLES),
     ]
 
     def measure(layer: str, name: str, rows: DataFrame) -> DataFrame:

@@ -2,18 +2,17 @@
 
 import hashlib
 from collections.abc import Callable
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.concurrency import for_each
-from salesmart.datasets import CATEGORY, TRANSLATIONS, Dataset
+from salesmart.datasets import CATEGORY, TRANSLATIONS, RawTables
 from salesmart.functions.columns import null_cells
 from salesmart.plans import cleaning
 from salesmart.plans.cleaning import RULES
 from salesmart.sources.bronze import Bronze
-from salesmart.sources.exports import read_export
+from salesmart.sources.exports import exported_tables
 from salesmart.sources.frames import small_frame
 from salesmart.sources.storage import child
 from salesmart.sources.tables import Table
@@ -34,7 +33,7 @@ class Silver(Protocol):
 class DerivedSilver:
     """Silver tables as plans over raw tables, for questions that do not need them stored."""
 
-    def __init__(self, raw: Callable[[Dataset], DataFrame]):
+    def __init__(self, raw: RawTables):
         self.raw = raw
 
     def table(self, name: str, *columns: str) -> DataFrame:
@@ -94,7 +93,7 @@ class NarrowedSilver:
 
 def from_exports(spark: SparkSession, data_dir: str) -> DerivedSilver:
     """The silver tables of a folder of Parquet exports."""
-    return DerivedSilver(partial(read_export, spark, data_dir))
+    return DerivedSilver(exported_tables(spark, data_dir))
 
 
 def refresh(bronze: Bronze, silver: StoredSilver) -> DataFrame:

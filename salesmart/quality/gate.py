@@ -1,13 +1,12 @@
 """A gate between bronze and silver that accounts for every row and holds back damaged tables."""
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import for_each, together
-from salesmart.datasets import DATASETS, Dataset
+from salesmart.datasets import DATASETS, Dataset, RawTables
 from salesmart.functions.columns import or_zero
 from salesmart.operators.dedup import possible_repeats, removed_rows
 from salesmart.plans.cleaning import RULES, Rules
@@ -29,6 +28,10 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or has it with another type."""
 
 
+class GateClosed(ValueError):
+    """A table lost more rows in cleaning than is allowed."""
+
+
 def conformed(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The declared columns of an input. It may have more, but none missing or of another type."""
     found = dict(rows.dtypes)
@@ -57,7 +60,7 @@ def quarantine(silver: StoredSilver, name: str) -> Table:
 
 
 def gated_refresh(
-    read: Callable[[Dataset], DataFrame],
+    read: RawTables,
     silver: StoredSilver,
     allowed_loss: Fraction = Fraction(5, 100),
 ) -> DataFrame:
@@ -95,6 +98,13 @@ def gated_refresh(
     return report.read()
 
 
+def require_passed(report: DataFrame) -> None:
+    """Raise :class:`GateClosed` naming every table of a gate's report that was held back."""
+    if failed := sorted(report.where("NOT passed").collect()):
+        losses = (f"{row.table_name} kept {row.rows_out} of {row.rows_in} rows" for row in failed)
+        raise GateClosed("; ".join(losses))
+
+
 def row_count_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass an export folder through the gate and report where its rows went."""
     silver = StoredSilver(spark, output_folder(spark, out_dir, "silver"))

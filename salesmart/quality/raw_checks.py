@@ -3,15 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.datasets import EXPORT_DATE, TRANSLATIONS, Dataset
+from salesmart.datasets import EXPORT_DATE, TRANSLATIONS, Dataset, RawTables
 from salesmart.functions.parsing import to_number, to_time
 from salesmart.operators.joins import union_all
 from salesmart.plans.cleaning import RULES, Rules
-from salesmart.sources.exports import read_export
+from salesmart.sources.exports import exported_tables
 
 
-def missing_values(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Nulls and blanks per text column, in one scan. A required column with a null fails."""
+def missing_values(read: RawTables) -> DataFrame:
+    """Nulls and blanks per text column, in one scan each. A required column with a null fails."""
+    return union_all(_missing_values(read(rules.source), rules) for rules in RULES.values())
+
+
+def repeated_keys(read: RawTables) -> DataFrame:
+    """The natural keys that occur twice or more in tables that should have one row per key.
+
+    A ``version_count`` of 1 means harmless repeats; more means that cleaning has to choose.
+    """
+    keyed = [*(rules.source for rules in RULES.values() if rules.key), TRANSLATIONS]
+    return union_all(_repeated_keys(read(dataset), dataset) for dataset in keyed)
+
+
+def unreadable_values(read: RawTables) -> DataFrame:
+    """Each text that cleaning would turn into a null, how often it occurs and in which exports."""
+    converting = [rules for rules in RULES.values() if rules.numbers or rules.times]
+    return union_all(_unreadable_values(read(rules.source), rules) for rules in converting)
+
+
+def _missing_values(raw: DataFrame, rules: Rules) -> DataFrame:
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -29,11 +48,7 @@ def missing_values(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The values of the first column that occur twice or more.
-
-    A ``version_count`` of 1 means harmless repeats; more means that cleaning has to choose.
-    """
+def _repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     key = dataset.columns[0]
     versions = raw.where(F.isnotnull(key)).groupBy(*dataset.columns).count()
     return (
@@ -44,8 +59,7 @@ def repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def unreadable_values(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Each text that cleaning would turn into a null, how often it occurs and in which exports."""
+def _unreadable_values(raw: DataFrame, rules: Rules) -> DataFrame:
     readers = dict.fromkeys(rules.numbers, to_number) | dict.fromkeys(rules.times, to_time)
     failed = {name: F.when(F.isnull(read(name)), F.col(name)) for name, read in readers.items()}
     cells = F.create_map(*(part for name in readers for part in (F.lit(name), name)))
@@ -64,23 +78,15 @@ def unreadable_values(raw: DataFrame, rules: Rules) -> DataFrame:
 
 
 def required_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values of every raw column and flag required ids that are missing."""
-    return union_all(
-        missing_values(read_export(spark, data_dir, rules.source), rules)
-        for rules in RULES.values()
-    )
+    """Count the missing values of every exported column and flag required ids that are missing."""
+    return missing_values(exported_tables(spark, data_dir))
 
 
 def repeated_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated natural keys of all tables that should have one row per key."""
-    keyed = [*(rules.source for rules in RULES.values() if rules.key), TRANSLATIONS]
-    return union_all(repeated_keys(read_export(spark, data_dir, each), each) for each in keyed)
+    """List the repeated natural keys in an export folder."""
+    return repeated_keys(exported_tables(spark, data_dir))
 
 
 def conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the raw numbers and times of all tables that would silently become nulls."""
-    return union_all(
-        unreadable_values(read_export(spark, data_dir, rules.source), rules)
-        for rules in RULES.values()
-        if rules.numbers or rules.times
-    )
+    """Show the numbers and times in an export folder that would silently become nulls."""
+    return unreadable_values(exported_tables(spark, data_dir))

@@ -1,12 +1,15 @@
-"""The reports that run on a stored warehouse, by the name that the command line gives them."""
+"""The reports and checks that run on a stored lake, by their name on the command line."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from salesmart.datasets import CUSTOMERS, REVIEWS, RawTables
+from salesmart.models import freight, seller_ratings
+from salesmart.plans.place_history import place_versions
 from salesmart.plans.silver import Silver
 from salesmart.plans.star import Star
-from salesmart.quality import cities, silver_checks
+from salesmart.quality import cities, identities, raw_checks, silver_checks, translations
 from salesmart.reports import (
     baskets,
     buyers,
@@ -36,6 +39,8 @@ ON_STAR: dict[str, Callable[[Star], DataFrame]] = {
     "review_by_seller": service.scores_by_seller,
     "buyer_cohort_retention": buyers.cohort_retention,
     "buyer_rfm": buyers.rfm_scores,
+    "adjusted_seller_ratings": seller_ratings.adjusted_ratings,
+    "fit_freight_tariff": freight.route_tariffs,
 }
 
 # These need columns that the star leaves out, such as delivery times and payment types.
@@ -55,3 +60,14 @@ ON_SILVER: dict[str, Callable[[Silver], DataFrame]] = {
     "city_spelling_variants": cities.preferred_spellings,
     "match_misspelled_cities": cities.likely_typos,
 }
+
+# These need what cleaning removes: repeats, later versions and unreadable text.
+ON_BRONZE: dict[str, Callable[[RawTables], DataFrame]] = {
+    "required_value_check": raw_checks.missing_values,
+    "repeated_key_check": raw_checks.repeated_keys,
+    "conversion_failures": raw_checks.unreadable_values,
+    "untranslated_categories": translations.missing_translations,
+    "customer_place_history": lambda read: place_versions(read(CUSTOMERS)),
+    "buyer_identity_groups": lambda read: identities.identity_groups(read(CUSTOMERS)),
+    "approx_median_review_score": lambda read: estimates.median_score(read(REVIEWS)),
+}

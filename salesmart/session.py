@@ -8,8 +8,12 @@ SETTINGS = {
     # Adaptive execution is what splits the partitions of hot keys in joins and writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join skips its sorts when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A scheduled job has nobody watching its web page, so it does not open a port for one.
+    "spark.ui.enabled": "false",
 }
 
 

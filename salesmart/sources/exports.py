@@ -1,8 +1,10 @@
 """A folder of Parquet exports, holding one ``<table>.parquet`` file or folder per table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.datasets import Dataset
+from salesmart.datasets import Dataset, RawTables
 from salesmart.sources.storage import child
 
 
@@ -15,6 +17,10 @@ def read_export(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     return spark.read.schema(dataset.schema).parquet(export_uri(data_dir, dataset.name))
 
 
+def exported_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    return partial(read_export, spark, data_dir)
+
+
 def read_as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns and types its files have."""
     return spark.read.parquet(export_uri(data_dir, name))

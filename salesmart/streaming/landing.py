@@ -1,20 +1,22 @@
-"""Bronze and silver tables that grow as exports arrive.
+"""Bronze and silver tables that grow as exports arrive."""
 
-Both use Spark's file sink, whose log makes each batch appear exactly once. Read them at their root
-folder, where that log is.
-"""
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.datasets import EXPORT_DATE, ORDER_ITEMS, Dataset
 from salesmart.plans import cleaning
 from salesmart.sources.bronze import INGESTION_DATE, Bronze, stamped
-from salesmart.streaming.runner import Inbox, drain
+from salesmart.sources.tables import Table
+from salesmart.streaming.runner import Inbox, append_once, drain, drain_batches, first_sightings
 
 
 def land_in_bronze(inbox: Inbox, dataset: Dataset, bronze: Bronze, checkpoint: str) -> None:
-    """Append every new row to bronze unchanged, under the day on which it was exported."""
+    """Append every new row to bronze unchanged, under the day on which it was exported.
+
+    Spark's file sink keeps a log in the table's folder that makes each batch appear exactly once.
+    """
     rows = stamped(inbox.stream(bronze.spark, dataset), F.col(EXPORT_DATE))
     sink = rows.writeStream.format("parquet").partitionBy(INGESTION_DATE)
     drain(bronze.spark, sink.option("path", bronze.table_uri(dataset)), checkpoint)
@@ -33,15 +35,13 @@ def landed_items(bronze: Bronze) -> DataFrame:
 def unseen_items(raw_items: DataFrame) -> DataFrame:
     """A stream of the cleaned item rows that have not come before.
 
-    There is no watermark on purpose: it would forget old rows and discard late ones. State is keyed
-    by the whole row, so a large order or seller is spread over all partitions.
+    State is keyed by the whole row, so a large order or seller is spread over all partitions.
     """
     rules = cleaning.ORDER_ITEMS
-    return rules.typed(rules.identified(raw_items).drop(EXPORT_DATE).dropDuplicates())
+    return rules.typed(first_sightings(rules.identified(raw_items).drop(EXPORT_DATE)))
 
 
-def clean_items(spark: SparkSession, inbox: Inbox, table_uri: str, checkpoint: str) -> DataFrame:
-    """Append the new item rows to a silver table and return it. A repeat never gets in."""
-    items = unseen_items(inbox.stream(spark, ORDER_ITEMS))
-    drain(spark, items.writeStream.format("parquet").option("path", str(table_uri)), checkpoint)
-    return spark.read.schema(items.schema).parquet(str(table_uri))
+def clean_items(inbox: Inbox, items: Table, checkpoint: str) -> None:
+    """Append the new item rows to a silver table. A repeat never gets in, however late it is."""
+    unseen = unseen_items(inbox.stream(items.spark, ORDER_ITEMS))
+    drain_batches(unseen, partial(append_once, items), checkpoint)

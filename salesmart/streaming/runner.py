@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the file source, the trigger and replay-safe writes.
+"""What all streaming jobs share: the file source, deduplication and replay-safe writes.
 
 Exports come every few days, so a job does not idle in between. It processes the files that are
 there and stops; started again with the same checkpoint, it goes on where it left off.
@@ -40,6 +40,20 @@ class Inbox:
         return reader.parquet(str(self.uri))
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation merges
+    them before the shuffle. All rows of a batch carry the time at which the batch was planned,
+    also in a replay, so a row is new exactly when its earliest and latest times are equal.
+
+    There is no watermark on purpose: it would forget old rows and discard late ones.
+    """
+    sightings = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop.
 
@@ -73,16 +87,23 @@ def holds_batch(table: Table, batch_id: int) -> bool:
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if not holds_batch(table, batch_id):
+    """Add a batch's rows to the table, unless it already has them."""
+    if holds_batch(table, batch_id):
+        _pass_over(rows)
+    else:
         table.append(rows, batch_id=batch_id)
 
 
 def add_once(totals: Table, amounts: DataFrame, key: str, batch_id: int) -> None:
     """Add a batch's amounts to the stored totals per ``key``, unless they already include it."""
     if holds_batch(totals, batch_id):
-        # Spark saves the stream's state only for batches that are read to their end.
-        amounts.write.format("noop").mode("append").save()
-        return
-    both = amounts.unionByName(totals.read_or_empty(amounts.schema))
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name != key]
-    totals.replace(both.groupBy(key).agg(*sums), batch_id=batch_id)
+        _pass_over(amounts)
+    else:
+        both = amounts.unionByName(totals.read_or_empty(amounts.schema))
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name != key]
+        totals.replace(both.groupBy(key).agg(*sums), batch_id=batch_id)
+
+
+def _pass_over(batch: DataFrame) -> None:
+    """Spark saves a stream's state only for batches that are read to their end."""
+    batch.write.format("noop").mode("append").save()

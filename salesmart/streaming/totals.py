@@ -16,7 +16,7 @@ from salesmart.functions.text import as_label
 from salesmart.plans import cleaning
 from salesmart.sources.tables import Table
 from salesmart.streaming.landing import unseen_items
-from salesmart.streaming.runner import Inbox, add_once, drain_batches
+from salesmart.streaming.runner import Inbox, add_once, drain_batches, first_sightings
 
 
 def track_category_sales(inbox: Inbox, products: DataFrame, totals: Table, checkpoint: str) -> None:
@@ -52,12 +52,11 @@ def track_daily_orders(inbox: Inbox, counts: Table, checkpoint: str) -> None:
     """
     canceled = as_label("order_status") == "canceled"
     events = F.when(canceled, F.lit(["placed", "canceled"])).otherwise(F.lit(["placed"]))
-    first_sightings = (
+    order_events = (
         cleaning.ORDERS.identified(inbox.stream(counts.spark, ORDERS))
         .withColumn("full_date", day_of(to_time(PURCHASED)))
         .select("order_id", "full_date", F.explode(events).alias("event"))
         .where(F.isnotnull("full_date"))
-        .dropDuplicates()
     )
 
     def add_batch(sightings: DataFrame, batch_id: int) -> None:
@@ -68,4 +67,4 @@ def track_daily_orders(inbox: Inbox, counts: Table, checkpoint: str) -> None:
         )
         add_once(counts, amounts, "full_date", batch_id)
 
-    drain_batches(first_sightings, add_batch, checkpoint)
+    drain_batches(first_sightings(order_events), add_batch, checkpoint)
