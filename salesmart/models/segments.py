@@ -35,7 +35,8 @@ def segmented(buyers: DataFrame, store: ModelStore, segments: int = 5) -> DataFr
     points = buyers.withColumn("point", F.array(*coordinates))
 
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=segments, seed=1, tol=0.01).fit(vectors)
+    # The block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=1, tol=0.01, solver="row").fit(vectors)
     centres = _all_in_use(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     described = [
         (segment, name, *scale, value)

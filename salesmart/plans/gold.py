@@ -50,11 +50,15 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse
 
 
-def silver_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the star schema and return the sales as a dashboard sees them, without the keys."""
+def described_sales(warehouse: Warehouse) -> DataFrame:
+    """Each stored sale with all that its four dimensions say about it, but without the keys."""
     described = [name for dimension in DIMENSIONS for name in dimension.content]
-    sales = build_warehouse(spark, data_dir, out_dir).sales()
-    return sales.select("order_id", *described, *MEASURES)
+    return warehouse.sales().select("order_id", *described, *MEASURES)
+
+
+def silver_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the star schema and return the sales as a dashboard sees them."""
+    return described_sales(build_warehouse(spark, data_dir, out_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

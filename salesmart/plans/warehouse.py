@@ -61,9 +61,9 @@ class Warehouse:
     def table(self, gold: GoldTable) -> Table:
         return Table(self.spark, child(self.uri, gold.name), gold.schema)
 
-    def quarantine(self, dimension: GoldTable) -> Table:
-        """The rows that were too long for a dimension."""
-        return Table(self.spark, child(self.uri, "quarantine", dimension.name))
+    def quarantine(self, gold: GoldTable) -> Table:
+        """The members that were too long for a dimension, or the orders that were for the fact."""
+        return Table(self.spark, child(self.uri, "quarantine", gold.name))
 
     def read(self, gold: GoldTable) -> DataFrame:
         return self.table(gold).read()
@@ -182,7 +182,11 @@ class Warehouse:
         stored = self.table(FACT_SALES).current()
         last_key = self.last_key(FACT_SALES) if append else 0
         sales = self.keyed_sales(silver, silver.table("order_items", *ITEM_COLUMNS))
-        draft = self._stage_fact(sales, key=next_keys(last_key))
+        draft, _ = together(
+            self.spark,
+            partial(self._stage_fact, sales, key=next_keys(last_key)),
+            partial(self.reject_orders, silver),
+        )
         earlier = stored.notes.get("loads_start_after", []) if append else []
         keep = stored.folders if append else ()
         self._publish(FACT_SALES, draft, keep, loads_start_after=[*earlier, last_key], **notes)
@@ -195,6 +199,10 @@ class Warehouse:
         self._publish(FACT_SALES, draft, others, loads_start_after=[0], **notes)
         return draft.row_count
 
+    def reject_orders(self, silver: Silver) -> None:
+        """Quarantine the orders whose items the fact leaves out because their id is too long."""
+        self._reject(FACT_SALES, silver.table("orders"))
+
     def keyed_sales(self, silver: Silver, items: DataFrame) -> DataFrame:
         """The fact rows of ``items``, with ids turned into keys; an unknown id gives a null key.
 
@@ -245,12 +253,12 @@ class Warehouse:
             rows = lookup(rows, keys, dimension.natural_key, "left").drop(dimension.natural_key)
         return rows
 
-    def _reject(self, dimension: GoldTable, incoming: DataFrame) -> None:
+    def _reject(self, gold: GoldTable, incoming: DataFrame) -> None:
         """Quarantine the rows that are too long, unless an earlier load already did."""
-        if not any(field.max_length for field in dimension.fields):
+        if not any(field.max_length for field in gold.fields):
             return
-        quarantine = self.quarantine(dimension)
-        rejected = over_limits(incoming, dimension.fields)
+        quarantine = self.quarantine(gold)
+        rejected = over_limits(incoming, gold.fields)
         quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
 
     def _stage_fact(self, sales: DataFrame, key: Column) -> Draft:

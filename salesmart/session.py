@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred pieces of code and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One class loader for all jobs lets streams and their batches share that compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A scheduled job has nobody watching its web page, so it does not open a port for one.
     "spark.ui.enabled": "false",
 }
