@@ -51,6 +51,7 @@ ON_SILVER: dict[str, Callable[[Silver], DataFrame]] = {
     "payment_mix": payments.mix_by_month,
     "products_bought_together": baskets.product_pairs,
     "frequent_category_sets": baskets.category_sets,
+    "approx_distinct_orders_buyers": estimates.orders_and_buyers,
     "approx_price_quantiles": estimates.price_quantiles,
     "approx_heavy_sellers": estimates.heavy_sellers,
     "length_check": silver_checks.lengths,

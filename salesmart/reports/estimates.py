@@ -60,6 +60,11 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def orders_and_buyers(silver: Silver, out_dir: str | None = None) -> DataFrame:
+    """Store the monthly sketches and answer all periods from the stored ones."""
+    return distinct_counts(save(monthly_sketches(silver), out_dir, "monthly_sketches"))
+
+
 def price_quantiles(silver: Silver) -> DataFrame:
     """The exact range and the estimated quartiles and 95th percentile of each category's prices."""
     estimates = F.percentile_approx("price", list(PRICE_QUANTILES.values()), RANK_ACCURACY)
@@ -100,9 +105,8 @@ def approx_median_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_orders_buyers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the monthly sketches of an export folder and answer all periods from them."""
-    sketches = monthly_sketches(from_exports(spark, data_dir))
-    return distinct_counts(save(sketches, out_dir, "monthly_sketches"))
+    """Estimate the distinct orders and buyers of each category and period in an export folder."""
+    return orders_and_buyers(from_exports(spark, data_dir), out_dir)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import Dataset
 from salesmart.functions.parsing import null_if_marker
+from salesmart.sources.csv_lines import has_line_breaks_in_fields, whole_records
+from salesmart.sources.storage import Storage
+
+# Up to this size a file is cheaper to read in one task than to cut into records first.
+WHOLE_FILE_BYTES = 2**30
 
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     # Left at its default, this is the NUL character, which then vanishes from quoted fields.
@@ -17,18 +21,26 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, uri: str, dataset: Dataset, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    uri: str,
+    dataset: Dataset,
+    multiline: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """A CSV file, or a folder of files with one header, in the dataset's declared schema.
 
     Columns are found by name: extra ones are ignored and absent ones are null. Only the header is
     read in advance; no type is inferred. A file whose header differs from the others fails the
     read instead of landing in the wrong columns. Empty fields and null markers become null.
 
-    A file whose fields may hold line breaks is read by one task, because a record's start cannot
-    be found from the middle. Deliver such data as many files, or pass ``multiline=False`` for data
-    without line breaks, which lets Spark split a file of any size.
+    A file larger than ``whole_file_bytes`` is read by many tasks. That takes an extra pass to look
+    for line breaks in its fields, which ``multiline=False`` saves where there cannot be any.
     """
-    fields = spark.read.csv(uri, multiLine=multiline, enforceSchema=False, **_DIALECT)
+    if multiline and _has_file_over(spark, uri, whole_file_bytes):
+        fields = _read_in_pieces(spark, uri)
+    else:
+        fields = _read(spark, uri, multiline)
     present = set(fields.columns)
     declared = []
     for column in dataset.schema:
@@ -39,4 +51,28 @@ def read_csv(spark: SparkSession, uri: str, dataset: Dataset, multiline: bool =
 
 def write_csv(rows: DataFrame, uri: str) -> None:
     """Write a new folder of CSV files that :func:`read_csv` reads back unchanged."""
-    rows.write.csv(uri, **_DIALECT)
+    rows.write.csv(uri, header=True, **_DIALECT)
+
+
+def _has_file_over(spark: SparkSession, uri: str, size: int) -> bool:
+    if Storage(spark, uri).size(uri) <= size:
+        return False
+    return not spark.read.format("binaryFile").load(uri).where(F.col("length") > size).isEmpty()
+
+
+def _read(spark: SparkSession, uri: str, multiline: bool) -> DataFrame:
+    return spark.read.csv(uri, header=True, multiLine=multiline, enforceSchema=False, **_DIALECT)
+
+
+def _read_in_pieces(spark: SparkSession, uri: str) -> DataFrame:
+    if not has_line_breaks_in_fields(spark, uri):
+        return _read(spark, uri, multiline=False)
+    header = _read(spark, uri, multiline=True).schema
+    records = whole_records(spark, uri)
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.col("fields") == F.struct(*map(F.lit, header.names)), False)
+        .otherwise(F.raise_error(F.format_string("CSV header does not conform: %s", "record")))
+    )
+    parsed = records.withColumn("fields", F.from_csv("record", header.toDDL(), _DIALECT))
+    return parsed.where(is_data).select("fields.*")

@@ -1,0 +1,92 @@
+"""Find the records of a huge CSV file in parallel, although its fields may hold line breaks.
+
+Spark reads such a file in one task, since from the middle nobody can tell a line break in a field
+from the end of a record. Quotes come in pairs, however. A record that runs over several lines
+therefore begins at a line with an odd number of them and ends at the next such line, and a running
+count of those lines tells every line which record it belongs to.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from salesmart.sources.scratch import materialize
+
+_IN_QUOTES = r'"(?:[^"]++|"")*+'
+_OPENS_A_FIELD = rf'\A(?:(?:{_IN_QUOTES}"|[^",]*+),)*+{_IN_QUOTES}\z'
+
+
+def has_line_breaks_in_fields(spark: SparkSession, uri: str) -> bool:
+    return not spark.read.text(uri).where(_odd_quotes("value") == 1).isEmpty()
+
+
+def whole_records(spark: SparkSession, uri: str) -> DataFrame:
+    """The text of each ``record`` in the files at ``uri``, and whether it ``is_header``.
+
+    Only the records that span several lines are shuffled. A quote that neither opens nor closes a
+    field would garble the rest of its file, so it fails the job.
+    """
+    lines = _counted_lines(spark, uri)
+    is_odd, ends_in_quotes = F.col("odd") == 1, F.col("odd_so_far") % 2 == 1
+    left_open = F.col("odd_so_far") == F.col("odd_in_file")
+    stray = is_odd & ends_in_quotes & (left_open | ~F.col("line").rlike(_OPENS_A_FIELD))
+    complaint = F.raise_error(F.format_string("Stray quote in %s: %s", "file", "line"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    joined = (
+        lines.where(is_odd | ends_in_quotes)
+        .withColumn("line", F.when(stray, complaint).otherwise(F.col("line")))
+        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
+        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
+    )
+    single = lines.where(~is_odd & ~ends_in_quotes)
+    records = single.select("line", "is_header").union(joined.select("line", "is_header"))
+    record = F.rtrim("line", F.lit("\r")).alias("record")
+    return records.select(record, "is_header").where("record != ''")
+
+
+def _counted_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """Each line with the number of odd lines in its file, up to itself and in all."""
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task reads its lines in order. A window would shuffle and sort them to find that order.
+        before = 0
+        for batch in batches:
+            yield batch.append_column("odd_in_task", pc.cumulative_sum(batch["odd"], before))
+            before += pc.sum(batch["odd"], min_count=0).as_py()
+
+    lines = spark.read.text(uri, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+        _odd_quotes("value").cast("long").alias("odd"),
+    )
+    schema = f"{lines.schema.toDDL()}, odd_in_task bigint"
+    lines = materialize(lines.mapInArrow(count_in_task, schema))
+
+    splits = lines.groupBy("file", "split").agg(
+        F.sum("odd").alias("odd"),
+        F.max("odd_in_task").alias("at_end"),
+        F.min(F.when(~F.col("line").isin("", "\r"), F.col("position"))).alias("first_filled"),
+    )
+    file = Window.partitionBy("file")
+    shifts = splits.select(
+        "file",
+        "split",
+        "first_filled",
+        (F.sum("odd").over(file.orderBy("split")) - F.col("at_end")).alias("shift"),
+        F.sum("odd").over(file).alias("odd_in_file"),
+    )
+    return lines.join(materialize(shifts), ["file", "split"]).withColumns(
+        {
+            "odd_so_far": F.col("odd_in_task") + F.col("shift"),
+            "is_header": F.expr("split = 0 AND position <=> first_filled"),
+        }
+    )
+
+
+def _odd_quotes(line: str) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2

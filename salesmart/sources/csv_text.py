@@ -40,6 +40,8 @@ def split_records(files: DataFrame, content: str, columns: Sequence[str]) -> Dat
         .select(*kept, content, F.size(header).alias("_width"), positions.alias("_positions"))
         .select(*kept, "_width", "_positions", F.posexplode(lines).alias("_line", "record"))
         .where(F.col("_line") > 0)
+        # A file is one row, so the records of a large one are spread before they are taken apart.
+        .hint("rebalance")
         .withColumn("_fields", _fields("record"))
     )
     written = {name: F.get("_fields", F.get("_positions", at)) for at, name in enumerate(columns)}

@@ -20,14 +20,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return child(out_dir, name) if out_dir else scratch_folder(spark, name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them as a table in the shared folder.
 
-    This cuts the lineage, survives lost executors and tells the optimizer the true size.
+    This cuts the lineage, survives lost executors and tells the optimizer the true size. The
+    table belongs to the session ``spark``, by default that of the rows.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.datasets import Dataset
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Table
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # A repeat may come at any later time, so state never expires and has to live on disk.
 _STATE_ON_DISK = {
@@ -71,13 +74,24 @@ def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Non
             spark.conf.unset(name)
 
 
-def drain_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
-) -> None:
+def drain_batches(rows: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
     """Call ``handle`` with the new or changed rows of each batch and the batch's number."""
     drain(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
+def drain_stored_batches(rows: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+    """Like :func:`drain_batches`, for a handler that joins its batch or reads it more than once.
+
+    Spark runs a stateful stream in a session without adaptive execution, where a hot key would not
+    be split. Each batch is therefore stored and handed over as a table of the caller's session.
+    """
+
+    def store_and_handle(batch: DataFrame, batch_id: int) -> None:
+        handle(materialize(batch, rows.sparkSession), batch_id)
+
+    drain_batches(rows, store_and_handle, checkpoint)
+
+
 def holds_batch(table: Table, batch_id: int) -> bool:
     """Whether the table was published with this batch, which Spark replays after a failure."""
     stored = table.current().notes.get("batch_id", -1)

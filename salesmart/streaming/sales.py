@@ -9,11 +9,10 @@ from salesmart.datasets import EXPORT_DATE, ORDER_ITEMS, ORDERS, PURCHASED
 from salesmart.operators.joins import lookup
 from salesmart.plans.cleaning import clean_orders
 from salesmart.plans.facts import FACT_COLUMNS, ITEM_COLUMNS, ORDER_MEASURES, dated_orders
-from salesmart.sources.scratch import materialize
 from salesmart.sources.storage import child
 from salesmart.sources.tables import Table
 from salesmart.streaming.landing import unseen_items
-from salesmart.streaming.runner import Inbox, append_once, drain_batches, holds_batch
+from salesmart.streaming.runner import Inbox, append_once, drain_stored_batches, holds_batch
 
 
 class SalesStream:
@@ -42,11 +41,10 @@ class SalesStream:
         units = unseen_items(items.stream(self.spark, ORDER_ITEMS))
         units = units.select(F.struct(*ITEM_COLUMNS).alias("item"))
         arrivals = units.unionByName(versions, allowMissingColumns=True)
-        drain_batches(arrivals, partial(self._match, measures), self.checkpoint)
+        drain_stored_batches(arrivals, partial(self._match, measures), self.checkpoint)
 
     def _match(self, measures: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
         """The waiting items change last, so a replay finds the inputs of every unfinished step."""
-        arrivals = materialize(arrivals)
         if holds_batch(self.waiting_items, batch_id):
             return
 

@@ -8,10 +8,9 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from salesmart.datasets import EXPORT_DATE, ORDERS, PAYMENTS
 from salesmart.plans import cleaning
-from salesmart.sources.scratch import materialize
 from salesmart.sources.storage import child
 from salesmart.sources.tables import Table
-from salesmart.streaming.runner import Inbox, drain_batches, holds_batch
+from salesmart.streaming.runner import Inbox, drain_stored_batches, holds_batch
 
 ALERT = (
     StructType()
@@ -56,7 +55,7 @@ class UnpaidOrders:
             F.min("paid").alias("first_paid"),
             *(F.max(name).alias(name) for name in _CLOCKS),
         )
-        drain_batches(dates, self._take_batch, self.checkpoint)
+        drain_stored_batches(dates, self._take_batch, self.checkpoint)
 
     def settle(self) -> None:
         """Declare both streams complete up to the newest export in either, and alert accordingly.
@@ -66,7 +65,6 @@ class UnpaidOrders:
         self._advance(max(self._reached().values()))
 
     def _take_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
         if not holds_batch(self.waiting, batch_id):
             newest = changed.agg(*(F.max(name).alias(name) for name in _CLOCKS)).first()
             reached = {

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.datasets import SELLERS
 from salesmart.operators.dedup import first_version
 from salesmart.operators.joins import lookup
 from salesmart.plans import facts, silver, star
 from salesmart.reports import revenue
 from salesmart.reports.catalog import ON_SILVER, ON_STAR
+from salesmart.streaming.runner import Inbox, drain_stored_batches, first_sightings
 from tests.support import executed_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,6 +38,17 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_an_aggregation(spar
     assert "skew=true" in plan
 
 
+def test_a_stream_merges_copies_and_joins_its_batches_adaptively(spark, tmp_path):
+    copies = spark.range(0, 30_000, 1, 4).select(F.lit("hot").alias("seller_id"))
+    copies.write.parquet(str(tmp_path / "inbox"))
+    unseen = first_sightings(Inbox(str(tmp_path / "inbox")).stream(spark, SELLERS))
+    batches = []
+    drain_stored_batches(unseen, lambda batch, _: batches.append(batch), tmp_path / "checkpoint")
+    [batch] = batches
+    assert batch.count() == 1
+    assert "AdaptiveSparkPlan" in planned(batch.join(copies, "seller_id"))
+
+
 def test_copies_are_merged_before_they_are_shuffled(spark, odd_dir):
     for cleaned in (silver.orders(spark, odd_dir), silver.order_items(spark, odd_dir)):
         _, before_the_only_shuffle = planned(cleaned).split("Exchange")

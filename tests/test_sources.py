@@ -1,4 +1,6 @@
+import csv
 from datetime import date
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import EXPORT_DATE, SELLERS, Dataset
 from salesmart.sources.bronze import Bronze
-from salesmart.sources.csv_files import read_csv, write_csv
+from salesmart.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
 from salesmart.sources.frames import small_frame
 from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.tables import MissingTable, Table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 NOTES = Dataset("notes", ("id", "note"), dated=False)
 DAYS = [date(2023, 12, 31), date(2024, 2, 1), date(2024, 10, 1)]
@@ -23,26 +25,47 @@ def sellers(spark, *rows: tuple[str, date]):
 
 
 class TestCsvFiles:
-    def test_any_text_survives_a_round_trip(self, spark, tmp_path):
+    @pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "in pieces"])
+    def read(self, spark, request):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+            yield partial(read_csv, spark, whole_file_bytes=request.param)
+
+    def test_any_text_survives_a_round_trip(self, spark, read, tmp_path):
         pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "😀"]
         texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
         rows = [(text, text) for text in texts] + [(None, None), ("long", "word\n" * 50_000)]
         write_csv(small_frame(spark, rows, NOTES.schema), str(tmp_path / "notes"))
-        assert_rows(read_csv(spark, str(tmp_path / "notes"), NOTES), rows)
+        assert_rows(read(str(tmp_path / "notes"), NOTES), rows)
 
     @pytest.mark.parametrize("multiline", [True, False])
-    def test_columns_are_found_by_name(self, spark, tmp_path, multiline):
+    def test_columns_are_found_by_name(self, spark, read, tmp_path, multiline):
         file = tmp_path / "sellers.csv"
         file.write_bytes('\ufeffseller_state,extra,seller_id\r\nAA,x," 1,"\r\nNA,y,2'.encode())
-        rows = read_csv(spark, str(file), SELLERS, multiline)
+        rows = read(str(file), SELLERS, multiline)
         assert rows.dtypes == small_frame(spark, [], SELLERS.schema).dtypes
         assert_rows(rows, [(" 1,", None, "AA", None), ("2", None, None, None)])
 
-    def test_a_file_with_another_header_is_refused(self, spark, tmp_path):
-        (tmp_path / "a.csv").write_text("id,note\n1,one\n")
+    def test_a_file_with_another_header_is_refused(self, read, tmp_path):
+        (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n')
         (tmp_path / "b.csv").write_text("note,id\ntwo,2\n")
         with pytest.raises(Exception, match="header does not conform"):
-            read_csv(spark, str(tmp_path), NOTES).collect()
+            read(str(tmp_path), NOTES).collect()
+
+    def test_a_large_file_with_line_breaks_is_read_by_many_tasks(self, spark, tmp_path):
+        rows = [(str(number), 'a,"b"\n\n' * (number % 4) + "c") for number in range(3000)]
+        with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file).writerows([NOTES.columns, (), *rows])
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            notes = read_csv(spark, str(tmp_path), NOTES, whole_file_bytes=4096)
+            assert_rows(notes, rows)
+            assert notes.select(F.spark_partition_id()).distinct().count() > 1
+
+    @pytest.mark.parametrize("records", ['1,5" disk\n2,8" disk\n', '1,"never closed\n2,two\n'])
+    def test_a_stray_quote_in_a_large_file_is_an_error(self, spark, tmp_path, records):
+        # The broken records are made up for the test.
+        (tmp_path / "notes.csv").write_text("id,note\n" + records)
+        with pytest.raises(Exception, match="Stray quote in .*notes.csv: 1,"):
+            read_csv(spark, str(tmp_path), NOTES, whole_file_bytes=0).collect()
 
 
 class TestBronze:
