@@ -5,8 +5,8 @@ import uuid
 import pytest
 
 from salesmart.plans import delivery
-from salesmart.plans.star_schema import DIM_SELLER, FACT_SALES, GOLD_TABLES
-from salesmart.sources.database import Database
+from salesmart.plans.star_schema import DIM_SELLER, DIMENSIONS, FACT_SALES, GOLD_TABLES
+from salesmart.sources.database import Database, Shipment
 from salesmart.sources.frames import small_frame
 from tests.support import assert_rows, rows_of
 
@@ -20,7 +20,7 @@ def database() -> Database:
 
 def write_sellers(spark, database: Database, rows: list[tuple]) -> None:
     sellers = small_frame(spark, rows, DIM_SELLER.schema)
-    database.write(sellers, "t", DIM_SELLER.fields, replace=True)
+    database.write([Shipment("t", DIM_SELLER.fields, sellers)], replace=True)
 
 
 def table_names(spark, database: Database) -> set[str]:
@@ -42,12 +42,24 @@ def test_the_star_arrives_unchanged_and_replaces_what_was_there(spark, odd_wareh
     assert table_names(spark, database) == {gold.name for gold in GOLD_TABLES}
 
 
+def test_tables_with_enforced_references_can_be_replaced(spark, odd_warehouse, database):
+    delivery.export_star(odd_warehouse, database)
+    for name, key in ((dimension.name, dimension.key) for dimension in DIMENSIONS):
+        database.execute(
+            spark,
+            f'ALTER TABLE {name} ADD UNIQUE ("{key}")',
+            f'ALTER TABLE fact_sales ADD FOREIGN KEY ("{key}") REFERENCES {name} ("{key}")',
+        )
+    delivery.export_star(odd_warehouse, database)
+    assert delivery.differing_tables(odd_warehouse, database) == []
+
+
 def test_the_fact_can_be_sent_in_parts(spark, odd_warehouse, database):
-    delivery.export_dimensions(odd_warehouse, database)
-    delivery.export_fact(odd_warehouse, database, {"2024-01"})
+    delivery.export_star(odd_warehouse, database, DIMENSIONS)
+    delivery.export_months(odd_warehouse, database, {"2024-01"}, replace=True)
     assert delivery.differing_tables(odd_warehouse, database) == ["fact_sales"]
     others = odd_warehouse.months() - {"2024-01"}
-    delivery.export_fact(odd_warehouse, database, others, replace=False)
+    delivery.export_months(odd_warehouse, database, others, replace=False)
     arrived = database.read(spark, FACT_SALES.name, FACT_SALES.key)
     assert_rows(arrived, odd_warehouse.read(FACT_SALES))
 
