@@ -4,14 +4,16 @@ One state's days are too noisy to fit alone. The forecast is the recent level of
 times the state's share of it, times the market's pattern over the week.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import money
-from salesmart.functions.columns import ratio
+from salesmart.functions.columns import or_zero, ratio
 from salesmart.models.store import ModelStore
-from salesmart.operators.series import fill_gaps
 from salesmart.plans.star import Star, from_exports
+from salesmart.sources.scratch import materialize
 
 STATE = "customer_state"
 HORIZON_DAYS = 28
@@ -21,49 +23,65 @@ SHARE_DAYS = 52 * 7
 
 
 def state_days(star: Star) -> DataFrame:
-    """The orders and revenue of every state on every day from the first order to the last."""
+    """The revenue of each state on each day on which it had an order."""
     orders = star.orders("payment_value", STATE)
     orders = orders.where(F.isnotnull("full_date") & F.isnotnull(STATE))
     revenue = money.total_or_zero("payment_value").cast("double").alias("revenue")
-    totals = orders.groupBy(STATE, "full_date").agg(F.count("*").alias("orders"), revenue)
-    return fill_gaps(totals, "full_date", "day", [STATE])
+    return orders.groupBy(STATE, "full_date").agg(revenue)
 
 
-def backtest(days: DataFrame) -> DataFrame:
-    """Forecast the last four weeks of :func:`state_days` from the days before them.
+def forecast(history: DataFrame, end: date, span: int) -> DataFrame:
+    """The four weeks after ``end``, from the :func:`state_days` of the ``span`` days up to it.
 
-    ``baseline`` is the state's mean daily revenue in that history. The windows hold one row per
-    state and day, however many orders there are.
+    ``baseline`` is the state's mean daily revenue in that history. Only sums are taken, so days
+    without orders need no rows, and the windows hold one row per state.
     """
-    market, state = Window.partitionBy(), Window.partitionBy(STATE)
-    weekday = Window.partitionBy(F.dayofweek("full_date"))
-    # An age of 0 is the last day of history; the days to forecast have negative ages.
-    age = F.datediff(F.max("full_date").over(market), "full_date") - HORIZON_DAYS
+    age = F.datediff(F.lit(end), "full_date")
 
-    def past(span: int | None = None) -> Column:
-        recent = F.col("age").between(0, span - 1) if span else F.col("age") >= 0
-        return F.when(recent, F.col("revenue"))
+    def revenue_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("revenue"))))
 
-    def relative(revenue: Column, part: Window) -> Column:
-        return F.coalesce(ratio(F.avg(revenue).over(part), F.avg(revenue).over(market)), F.lit(1.0))
+    def market(amount: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy())
 
-    level = F.avg(past(LEVEL_DAYS)).over(market)
-    forecast = level * relative(past(SHARE_DAYS), state) * relative(past(), weekday)
+    states = history.groupBy(STATE).agg(
+        (F.sum("revenue") / span).alias("baseline"),
+        (revenue_where(age < LEVEL_DAYS) / min(span, LEVEL_DAYS)).alias("level"),
+        revenue_where(age < SHARE_DAYS).alias("year"),
+        *(revenue_where(age % 7 == weekday).alias(f"weekday_{weekday}") for weekday in range(7)),
+    )
+    # Weekdays are numbered backwards from that of the last day.
+    pattern = [
+        ratio(market(f"weekday_{weekday}"), market("baseline") * len(range(weekday, span, 7)))
+        for weekday in range(7)
+    ]
+    ahead = F.col("ahead")
+    weekday_factor = F.coalesce(F.col("pattern")[F.pmod(-ahead, 7)], F.lit(1.0))
     return (
-        days.withColumn("age", age)
-        .withColumns(
-            {
-                "forecast_revenue": F.greatest(forecast, F.lit(0.0)),
-                "baseline": F.avg(past()).over(state),
-                "has_history": F.bool_or((F.col("age") >= 0) & (F.col("orders") > 0)).over(state),
-            }
+        states.withColumn("pattern", F.array(*pattern))
+        .withColumn("daily", market("level") * ratio("year", market("year")))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+        .select(
+            STATE,
+            F.date_add(F.lit(end), ahead).alias("full_date"),
+            F.greatest(F.col("daily") * weekday_factor, F.lit(0.0)).alias("forecast_revenue"),
+            "baseline",
         )
-        .where("age < 0 AND has_history")
-        .withColumnRenamed("revenue", "actual_revenue")
-        .select(STATE, "full_date", "actual_revenue", "forecast_revenue", "baseline")
     )
 
 
+def backtest(days: DataFrame) -> DataFrame:
+    """Forecast the last four weeks of :func:`state_days` from the days before them."""
+    days = materialize(days)
+    bounds = days.agg(F.min("full_date"), F.max("full_date")).first()
+    first, last = (day or date.max for day in bounds)
+    end = last - timedelta(days=HORIZON_DAYS)
+    forecasts = forecast(days.where(F.col("full_date") <= end), end, (end - first).days + 1)
+    actual = or_zero("revenue").alias("actual_revenue")
+    compared = forecasts.join(days, [STATE, "full_date"], "left")
+    return compared.select(STATE, "full_date", actual, "forecast_revenue", "baseline")
+
+
 def state_forecasts(star: Star, store: ModelStore) -> DataFrame:
     """Store the forecasts of the last four weeks, and how close they and the baseline came."""
     forecasts = store.save_table(backtest(state_days(star)), "forecasts")
