@@ -7,7 +7,8 @@ from salesmart.datasets import EXPORT_DATE, PURCHASED
 from salesmart.functions import money
 from salesmart.functions.columns import or_zero
 from salesmart.functions.dates import day_of, month_start
-from salesmart.operators.joins import union_all
+from salesmart.functions.text import as_label
+from salesmart.operators.joins import lookup, union_all
 from salesmart.plans.dimensions import SILVER_SOURCE
 from salesmart.plans.silver import Silver, from_exports
 from salesmart.plans.star_schema import ID_LENGTH
@@ -76,6 +77,23 @@ def orphans(silver: Silver) -> DataFrame:
     )
 
 
+def near_misses(silver: Silver) -> DataFrame:
+    """The :func:`orphans` that differ from exactly one known id only in case or outer spaces."""
+    known = union_all(
+        silver.table(table, name).unpivot([], name, "column_name", "known_id")
+        for table, name in OWNERS.items()
+    )
+    unambiguous = (
+        known.groupBy("column_name", as_label("known_id").alias("label"))
+        .agg(F.min("known_id").alias("suggested_id"), F.count("*").alias("ids"))
+        .where("ids = 1")
+    )
+    missing = orphans(silver).withColumn("label", as_label("missing_id"))
+    return lookup(missing, unambiguous, ["column_name", "label"]).select(
+        "table_name", "column_name", "missing_id", "row_count", "suggested_id"
+    )
+
+
 def arrival_lags(silver: Silver, late_after_days: int = 45) -> DataFrame:
     """Per export: how old its new orders were, and how many months of reports they changed."""
     lag = F.datediff(EXPORT_DATE, day_of(PURCHASED))
@@ -134,6 +152,11 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(from_exports(spark, data_dir))
 
 
+def repairable_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the intended id for exported links that miss it only by case or outer spaces."""
+    return near_misses(from_exports(spark, data_dir))
+
+
 def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late orders are exported, and so how far back each load has to reach."""
     return arrival_lags(from_exports(spark, data_dir))

@@ -9,7 +9,14 @@ from salesmart.models import freight, seller_ratings
 from salesmart.plans.place_history import place_versions
 from salesmart.plans.silver import Silver
 from salesmart.plans.star import Star
-from salesmart.quality import cities, identities, raw_checks, silver_checks, translations
+from salesmart.quality import (
+    cities,
+    identities,
+    order_checks,
+    raw_checks,
+    silver_checks,
+    translations,
+)
 from salesmart.reports import (
     baskets,
     buyers,
@@ -56,8 +63,11 @@ ON_SILVER: dict[str, Callable[[Silver], DataFrame]] = {
     "approx_heavy_sellers": estimates.heavy_sellers,
     "length_check": silver_checks.lengths,
     "orphan_check": silver_checks.orphans,
+    "repairable_references": silver_checks.near_misses,
     "late_order_arrivals": silver_checks.arrival_lags,
     "payment_reconciliation": silver_checks.unbalanced_orders,
+    "order_timeline_check": order_checks.times_out_of_sequence,
+    "repeated_item_lines": order_checks.double_counted_lines,
     "city_spelling_variants": cities.preferred_spellings,
     "match_misspelled_cities": cities.likely_typos,
 }

@@ -9,6 +9,7 @@ from salesmart.quality import (
     coverage,
     gate,
     identities,
+    order_checks,
     raw_checks,
     silver_checks,
     translations,
@@ -46,8 +47,11 @@ JOBS = {
     "untranslated_categories": translations.untranslated_categories,
     "length_check": silver_checks.length_check,
     "orphan_check": silver_checks.orphan_check,
+    "repairable_references": silver_checks.repairable_references,
     "late_order_arrivals": silver_checks.late_order_arrivals,
     "payment_reconciliation": silver_checks.payment_reconciliation,
+    "order_timeline_check": order_checks.order_timeline_check,
+    "repeated_item_lines": order_checks.repeated_item_lines,
     "row_count_gate": gate.row_count_gate,
     "verify_warehouse_counts": coverage.verify_warehouse_counts,
     "city_spelling_variants": cities.city_spelling_variants,
