@@ -6,6 +6,7 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.datasets import CATEGORY, COMMENT, REVIEWS
 from salesmart.functions.columns import ratio
@@ -18,7 +19,6 @@ from salesmart.plans.silver import Silver, from_exports
 from salesmart.plans.star_schema import DIM_PRODUCT
 from salesmart.reports.service import BAD_SCORE
 from salesmart.sources.exports import read_export
-from salesmart.sources.frames import small_frame
 from salesmart.sources.scratch import materialize
 
 # A complaint word is in at least this many bad reviews, and this much likelier in them than others.
@@ -59,12 +59,16 @@ def complaint_vocabulary(comments: DataFrame) -> list[str]:
 
 
 def complaint_topics(comments: DataFrame, store: ModelStore, topics: int = 6) -> DataFrame:
-    """The main ``topic`` of each bad review by latent Dirichlet allocation, with its top words."""
+    """The main ``topic`` of each bad review by latent Dirichlet allocation, with its top words.
+
+    A comment without any complaint word has a null topic.
+    """
     vocabulary = complaint_vocabulary(comments)
-    if not vocabulary:
-        return small_frame(store.spark, [], COMPLAINT)
     telling = F.exists("words", lambda word: word.isin(vocabulary))
     complaints = comments.where(F.col("bad") & telling)
+    vague = comments.where(F.col("bad") & ~telling).to(StructType.fromDDL(COMPLAINT))
+    if not vocabulary:
+        return vague
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
         LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1),
@@ -81,7 +85,7 @@ def complaint_topics(comments: DataFrame, store: ModelStore, topics: int = 6) ->
         F.lit(labels)[topic].alias("topic_words"),
         F.array_max("mix").alias("weight"),
     )
-    stored = store.save_table(assigned, "complaints")
+    stored = store.save_table(assigned.unionByName(vague), "complaints")
     quality = stored.selectExpr("count(*) AS complaints", "avg(weight) AS main_topic_weight")
     store.publish(quality, model)
     return stored

@@ -30,12 +30,16 @@ def state_days(star: Star) -> DataFrame:
     return orders.groupBy(STATE, "full_date").agg(revenue)
 
 
-def forecast(history: DataFrame, end: date, span: int) -> DataFrame:
-    """The four weeks after ``end``, from the :func:`state_days` of the ``span`` days up to it.
+def forecast(days: DataFrame, held_out: int = 0) -> DataFrame:
+    """The four weeks that follow the stored :func:`state_days`, less their last ``held_out``.
 
     ``baseline`` is the state's mean daily revenue in that history. Only sums are taken, so days
     without orders need no rows, and the windows hold one row per state.
     """
+    bounds = days.agg(F.min("full_date"), F.max("full_date")).first()
+    first, last = (day or date.today() for day in bounds)
+    end = last - timedelta(days=held_out)
+    history, span = days.where(F.col("full_date") <= end), (end - first).days + 1
     age = F.datediff(F.lit(end), "full_date")
 
     def revenue_where(condition: Column) -> Column:
@@ -48,13 +52,11 @@ def forecast(history: DataFrame, end: date, span: int) -> DataFrame:
         (F.sum("revenue") / span).alias("baseline"),
         (revenue_where(age < LEVEL_DAYS) / min(span, LEVEL_DAYS)).alias("level"),
         revenue_where(age < SHARE_DAYS).alias("year"),
-        *(revenue_where(age % 7 == weekday).alias(f"weekday_{weekday}") for weekday in range(7)),
+        *(revenue_where(age % 7 == day).alias(f"weekday_{day}") for day in range(7)),
     )
     # Weekdays are numbered backwards from that of the last day.
-    pattern = [
-        ratio(market(f"weekday_{weekday}"), market("baseline") * len(range(weekday, span, 7)))
-        for weekday in range(7)
-    ]
+    means = [ratio(market(f"weekday_{day}"), F.lit(len(range(day, span, 7)))) for day in range(7)]
+    pattern = [ratio(mean, sum(means) / 7) for mean in means]
     ahead = F.col("ahead")
     weekday_factor = F.coalesce(F.col("pattern")[F.pmod(-ahead, 7)], F.lit(1.0))
     return (
@@ -70,21 +72,22 @@ def forecast(history: DataFrame, end: date, span: int) -> DataFrame:
     )
 
 
-def backtest(days: DataFrame) -> DataFrame:
-    """Forecast the last four weeks of :func:`state_days` from the days before them."""
-    days = materialize(days)
-    bounds = days.agg(F.min("full_date"), F.max("full_date")).first()
-    first, last = (day or date.max for day in bounds)
-    end = last - timedelta(days=HORIZON_DAYS)
-    forecasts = forecast(days.where(F.col("full_date") <= end), end, (end - first).days + 1)
+def outlook(star: Star) -> DataFrame:
+    """Each state's expected revenue on the 28 days after the last order."""
+    return forecast(materialize(state_days(star))).drop("baseline")
+
+
+def backtest(star: Star) -> DataFrame:
+    """The forecast of the last four weeks from the days before them, beside what happened."""
+    days = materialize(state_days(star))
     actual = or_zero("revenue").alias("actual_revenue")
-    compared = forecasts.join(days, [STATE, "full_date"], "left")
+    compared = forecast(days, held_out=HORIZON_DAYS).join(days, [STATE, "full_date"], "left")
     return compared.select(STATE, "full_date", actual, "forecast_revenue", "baseline")
 
 
 def state_forecasts(star: Star, store: ModelStore) -> DataFrame:
     """Store the forecasts of the last four weeks, and how close they and the baseline came."""
-    forecasts = store.save_table(backtest(state_days(star)), "forecasts")
+    forecasts = store.save_table(backtest(star), "forecasts")
     quality = forecasts.selectExpr(
         "count(*) AS test_rows",
         "sqrt(avg(pow(actual_revenue - forecast_revenue, 2))) AS root_mean_squared_error",
@@ -100,3 +103,8 @@ def forecast_state_revenue(
     """Forecast each state's revenue in the last four weeks of an export folder."""
     store = ModelStore(spark, out_dir, "state_revenue")
     return state_forecasts(from_exports(spark, data_dir), store)
+
+
+def state_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each state's revenue in the four weeks after an export folder's last order."""
+    return outlook(from_exports(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from salesmart.datasets import CUSTOMERS, REVIEWS, RawTables
-from salesmart.models import freight, seller_ratings
+from salesmart.models import forecast, freight, seller_ratings
 from salesmart.plans.place_history import place_versions
 from salesmart.plans.silver import Silver
 from salesmart.plans.star import Star
@@ -37,6 +37,7 @@ ON_STAR: dict[str, Callable[[Star], DataFrame]] = {
     "revenue_growth": revenue.growth_by_state,
     "daily_revenue_trend": revenue.daily_trend,
     "weekday_seasonality": revenue.seasonality,
+    "state_revenue_outlook": forecast.outlook,
     "top_categories": products.best_categories,
     "category_performance": products.ranked_categories,
     "product_ranking": products.ranked_products,

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -186,6 +186,24 @@ def test_the_forecast_beats_each_states_mean(spark, large_dir, tmp_path):
     assert list(reported.values()) == pytest.approx([len(days), error, baseline])
 
 
+def test_the_outlook_continues_a_steady_weekly_rhythm(spark, empty_dir, tmp_path):
+    def revenue(state: str, day: date) -> float:
+        return {"AA": 30.0, "BB": 10.0}[state] * day.weekday()
+
+    days = [date(2024, 1, 2) + timedelta(days=number) for number in range(69 + 28)]
+    past, future = days[:69], days[69:]
+    sales = [(f"{s} {day}", s, day) for s in ("AA", "BB") for day in past if revenue(s, day)]
+    exports = {
+        "raw_customers": [(state, None, None, state, days[0]) for state in ("AA", "BB")],
+        "raw_orders": [(sale, s, None, *[str(day)] * 5, day) for sale, s, day in sales],
+        "raw_order_items": [(sale, "1", "p", *[None] * 4, day) for sale, _, day in sales * 2],
+        "raw_order_payments": [(o, *[None] * 3, str(revenue(s, day)), day) for o, s, day in sales],
+    }
+    outlook = forecast.state_revenue_outlook(spark, write_exports(tmp_path, exports))
+    assert_rows(outlook, [(s, day, revenue(s, day)) for s in ("AA", "BB") for day in future])
+    assert forecast.state_revenue_outlook(spark, empty_dir).collect() == []
+
+
 def test_segments_explain_most_of_the_spread(spark, sample_dir, tmp_path):
     buyers = segments.segment_buyers(spark, sample_dir, tmp_path).toPandas()
     points = np.log1p(buyers[list(segments.MEASURES)].clip(lower=0))
@@ -270,6 +288,7 @@ def test_planted_complaints_are_traced_to_their_sellers(spark, tmp_path):
     remarks = {
         "careless": ("1", "Hello, it came BROKEN: cracked, dented, crushed"),
         "slow": ("2", "hello, still waiting; delayed, overdue, lost"),
+        "terse": ("1", "hello"),
         "good": ("5", "hello, lovely"),
     }
     day = date(2024, 1, 1)
@@ -280,9 +299,10 @@ def test_planted_complaints_are_traced_to_their_sellers(spark, tmp_path):
         "raw_order_reviews": [(order, order, *remarks[by], None, day) for order, by in sales],
     }
     spread = complaints.review_comment_topics(spark, write_exports(tmp_path, exports))
-    careless, slow = spread.where("scope = 'seller'").orderBy("name").collect()
+    careless, slow, terse = spread.where("scope = 'seller'").orderBy("name").collect()
     assert (careless.orders, careless.share, slow.orders, slow.share) == (40, 1, 40, 1)
     assert careless.topic != slow.topic
+    assert (terse.topic, terse.orders) == (None, 40)
     assert "broken" in careless.topic_words and "waiting" in slow.topic_words
     assert "hello" not in careless.topic_words + slow.topic_words
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.constraints import ConstraintViolation
 from salesmart.plans import gold
 from salesmart.plans.silver import from_exports
-from salesmart.plans.star import StoredStar
+from salesmart.plans.star import DerivedStar, StoredStar
 from salesmart.plans.star_schema import (
     DIM_CUSTOMER,
     DIM_SELLER,
@@ -26,6 +26,7 @@ from tests.marketplace import EXPORT_DAYS, exported_by, odd_marketplace, write_e
 from tests.support import assert_defined, assert_keys, assert_rows, crashing_before, query, rows_of
 
 GREATEST_STORED_KEY = 2**33
+WITHOUT_SQL = ("adjusted_seller_ratings", "state_revenue_outlook")
 SELLER = "seller_id string, seller_city string, seller_state string"
 
 
@@ -193,9 +194,13 @@ def test_coverage_is_the_same_on_the_stored_star(odd_warehouse, odd_dir):
     assert_defined(table_coverage(StoredStar(odd_warehouse)), odd_dir, "verify_warehouse_counts")
 
 
-@pytest.mark.parametrize("name", sorted(ON_STAR.keys() - {"adjusted_seller_ratings"}))
-def test_a_report_is_the_same_on_the_stored_star(odd_warehouse, odd_dir, name):
-    assert_defined(ON_STAR[name](StoredStar(odd_warehouse)), odd_dir, name.removeprefix("fit_"))
+@pytest.mark.parametrize("name", ON_STAR)
+def test_a_report_is_the_same_on_the_stored_star(odd_warehouse, odd_silver, odd_dir, name):
+    report = ON_STAR[name](StoredStar(odd_warehouse))
+    if name in WITHOUT_SQL:
+        assert_rows(report, ON_STAR[name](DerivedStar(odd_silver)))
+    else:
+        assert_defined(report, odd_dir, name.removeprefix("fit_"))
 
 
 def test_a_report_on_some_months_opens_only_their_files(odd_warehouse, odd_dir):
