@@ -38,10 +38,10 @@ _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _TIME = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *+\z"
 
 
-def null_if_marker(text: ColumnOrName) -> Column:
-    """Null for an empty field or an exact null marker, otherwise the untouched text."""
-    text = as_column(text)
-    return F.when(~text.isin(*NULL_MARKERS), text)
+def null_if_marker(name: str) -> Column:
+    """Null for an empty field or an exact null marker, otherwise the column's untouched text."""
+    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
+    return F.expr(f"if(`{name}` IN ({markers}), NULL, `{name}`)")
 
 
 def to_number(text: ColumnOrName) -> Column:

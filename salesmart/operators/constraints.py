@@ -80,8 +80,7 @@ def enforce(
 
 
 def _finding(rule: str, field: Field) -> Column:
-    names = F.lit("rule"), F.lit(rule), F.lit("column_name"), F.lit(field.name)
-    return F.named_struct(*names).alias("finding")
+    return F.expr(f"struct('{rule}' AS rule, '{field.name}' AS column_name)").alias("finding")
 
 
 def _missing_or_too_long(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -187,18 +187,22 @@ class Warehouse:
             partial(self._stage_fact, sales, key=next_keys(last_key)),
             partial(self.reject_orders, silver),
         )
-        earlier = stored.notes.get("loads_start_after", []) if append else []
         keep = stored.folders if append else ()
+        earlier = stored.notes.get("loads_start_after", []) if append else []
         self._publish(FACT_SALES, draft, keep, loads_start_after=[*earlier, last_key], **notes)
         return draft.row_count
 
-    def replace_months(self, sales: DataFrame, months: Collection[str], **notes) -> int:
+    def replace_months(self, sales: DataFrame, months: Collection[str]) -> int:
         """Replace the named partitions of the fact by ``sales`` that already have their keys."""
         draft = self._stage_fact(sales, key=F.col(FACT_SALES.key))
         others = [folder for folder in draft.base.folders if partition_of(folder) not in months]
-        self._publish(FACT_SALES, draft, others, loads_start_after=[0], **notes)
+        self._publish(FACT_SALES, draft, others, loads_start_after=[0], keys_given=True)
         return draft.row_count
 
+    def has_given_keys(self) -> bool:
+        """Whether the fact's keys came with its rows, instead of being numbered by a load."""
+        return "keys_given" in self.table(FACT_SALES).current().notes
+
     def reject_orders(self, silver: Silver) -> None:
         """Quarantine the orders whose items the fact leaves out because their id is too long."""
         self._reject(FACT_SALES, silver.table("orders"))

@@ -1,5 +1,7 @@
 """CSV files in the common dialect: a header, commas, and quotes escaped by doubling them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from salesmart.functions.parsing import null_if_marker
 from salesmart.sources.csv_lines import has_line_breaks_in_fields, whole_records
 from salesmart.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 # Up to this size a file is cheaper to read in one task than to cut into records first.
 WHOLE_FILE_BYTES = 2**30
 
@@ -42,6 +46,8 @@ def read_csv(
     else:
         fields = _read(spark, uri, multiline)
     present = set(fields.columns)
+    if absent := [name for name in dataset.columns if name not in present]:
+        log.warning("%s lacks the columns %s, which are read as null", uri, ", ".join(absent))
     declared = []
     for column in dataset.schema:
         text = null_if_marker(column.name) if column.name in present else F.lit(None)

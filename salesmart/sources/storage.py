@@ -20,13 +20,15 @@ class Storage:
     def exists(self, uri: str) -> bool:
         return self._files.exists(self._path(uri))
 
-    def names(self, uri: str) -> list[str]:
-        """The names of everything directly inside a folder; none if the folder is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries(uri))
+    def last_match(self, pattern: str) -> str | None:
+        """The URI that sorts last among those matching a pattern such as ``folder/*.json``."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
 
     def folders(self, uri: str) -> list[str]:
-        """The names of the folders directly inside a folder."""
-        return sorted(e.getPath().getName() for e in self._entries(uri) if e.isDirectory())
+        """The names of the folders directly inside a folder; none if the folder is missing."""
+        entries = self._files.listStatus(self._path(uri)) if self.exists(uri) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def size(self, uri: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -49,7 +51,3 @@ class Storage:
             stream.close()
         if self._files.exists(target) or not self._files.rename(unfinished, target):
             raise FileExistsError(uri)
-
-    def _entries(self, uri: str) -> list:
-        path = self._path(uri)
-        return list(self._files.listStatus(path)) if self._files.exists(path) else []

@@ -65,11 +65,10 @@ class Table:
 
     def current(self) -> Version:
         """The newest version; its number is 0 while the table does not exist."""
-        versions = child(self.uri, "versions")
-        names = [name for name in self._storage.names(versions) if name.endswith(".json")]
-        if not names:
+        newest = self._storage.last_match(child(self.uri, "versions", "*.json"))
+        if not newest:
             return Version()
-        stored = json.loads(self._storage.read_text(child(versions, names[-1])))
+        stored = json.loads(self._storage.read_text(newest))
         schema = StructType.fromJson(stored["schema"])
         return Version(stored["number"], schema, tuple(stored["folders"]), stored["notes"])
 

@@ -22,6 +22,8 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -50,9 +50,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_defined(actual: DataFrame, data_dir: str, definition: str) -> None:
+def assert_defined(actual: DataFrame | pa.Table, data_dir: str, definition: str) -> None:
     """The columns, types and rows that the named SQL definition gives on these exports."""
-    rows, expected = actual.toArrow(), query(data_dir, f"FROM {definition}")
+    rows = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = query(data_dir, f"FROM {definition}")
     assert [(f.name, f.type) for f in rows.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(rows, expected)
 

@@ -1,5 +1,8 @@
 """Every job whose result plain SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from salesmart.models import freight
@@ -25,7 +28,7 @@ from salesmart.reports import (
     revenue,
     service,
 )
-from tests.support import assert_defined, query
+from tests.support import assert_defined, rows_of
 
 JOBS = {
     "clean_customers": silver.customers,
@@ -85,22 +88,29 @@ JOBS = {
 ROWS_WITHOUT_DATA = {"required_value_check": 41, "length_check": 10}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert query(odd_dir, f"FROM {name}").num_rows > 0
-    assert_defined(JOBS[name](spark, odd_dir), odd_dir, name)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of every selected case. They run side by side, as each keeps only a core busy."""
 
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_defined(JOBS[name](spark, sample_dir), sample_dir, name)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in ROWS_WITHOUT_DATA:
-        counts = result.select(*(column for column, kind in result.dtypes if kind == "bigint"))
-        assert [any(row) for row in counts.collect()] == [False] * ROWS_WITHOUT_DATA[name]
+def test_a_job_gives_what_its_sql_defines(request, results, name, folder):
+    result = results[name, folder].result()
+    if folder == "empty_dir" and name in ROWS_WITHOUT_DATA:
+        counts = result.select([field.name for field in result.schema if field.type == pa.int64()])
+        assert [any(row) for row in rows_of(counts)] == [False] * ROWS_WITHOUT_DATA[name]
     else:
-        assert_defined(result, empty_dir, name)
+        assert_defined(result, request.getfixturevalue(folder), name)
+    assert result.num_rows > 0 or folder == "empty_dir"

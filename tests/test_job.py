@@ -97,6 +97,7 @@ def test_a_missing_source_is_skipped_and_then_missed_by_name(spark, tmp_path, ca
     bronze, silver = Bronze(spark, tmp_path / "bronze"), StoredSilver(spark, tmp_path / "silver")
     assert_rows(ingest(sources, bronze, RUN_DATE).select("table_name"), [("raw_sellers",)])
     assert "Skipping raw_returns" in caplog.text
+    assert "sellers.csv lacks the columns seller_city, seller_state" in caplog.text
     assert bronze.latest(SELLERS).first()[EXPORT_DATE] == RUN_DATE
     with pytest.raises(MissingTable, match="raw_customers"):
         refresh(bronze, silver)

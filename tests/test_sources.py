@@ -119,6 +119,12 @@ class TestTable:
         assert_rows(appended, [(0,), (1,), (5,)])
         assert_rows(table.read(), [(0,), (2,), (10,)])
 
+    def test_the_newest_of_many_versions_is_found_beside_an_unfinished_one(self, spark, table):
+        for _ in range(11):
+            table.append(spark.range(1))
+        Path(table.uri, "versions", "0000000013.json.3f9c.tmp").write_text("{")
+        assert (table.current().number, table.read().count()) == (12, 13)
+
     def test_an_unpublished_write_is_invisible_and_listed_as_unused(self, spark, table):
         draft = table.stage(spark.range(100))
         assert table.read().count() == 2
