@@ -25,11 +25,14 @@ def exact_sum(amount: ColumnOrName) -> Column:
 def plain_total(amount: ColumnOrName) -> Column:
     """Aggregate: the unrounded sum as a double, for loads, which an absurd amount must not stop.
 
-    It is exact whenever the amounts and their sum fit a decimal.
+    Ordinary amounts are added as whole millionths, which is exact and cheaper than decimals.
     """
-    fitting = as_column(amount).try_cast(EXACT)
-    exact_total = F.when(F.count(fitting) == F.count(amount), F.try_sum(fitting))
-    return F.coalesce(exact_total.cast("double"), F.sum(amount))
+    amount = as_column(amount)
+    millionths = F.rint(amount * 1e6)
+    is_ordinary = (F.abs(amount) < 1e9) & (millionths / 1e6 == amount)
+    ordinary = F.try_sum(F.when(is_ordinary, millionths.cast("long")).otherwise(0)) / 1e6
+    others = F.sum(F.when(is_ordinary, 0.0).otherwise(amount))
+    return F.coalesce(ordinary + others, F.sum(amount))
 
 
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:

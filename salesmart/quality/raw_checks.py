@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import EXPORT_DATE, TRANSLATIONS, Dataset, RawTables
 from salesmart.functions.parsing import to_number, to_time
+from salesmart.operators.dedup import merge_copies
 from salesmart.operators.joins import union_all
 from salesmart.plans.cleaning import RULES, Rules
 from salesmart.sources.exports import exported_tables
@@ -50,7 +51,8 @@ def _missing_values(raw: DataFrame, rules: Rules) -> DataFrame:
 
 def _repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     key = dataset.columns[0]
-    versions = raw.where(F.isnotnull(key)).groupBy(*dataset.columns).count()
+    identified = raw.where(F.isnotnull(key))
+    versions = merge_copies(identified, dataset.columns, F.count("*").alias("count"))
     return (
         versions.groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.datasets import EXPORT_DATE, ORDER_ITEMS, Dataset
+from salesmart.operators.dedup import merge_copies
 from salesmart.plans import cleaning
 from salesmart.sources.bronze import INGESTION_DATE, Bronze, stamped
 from salesmart.sources.tables import Table
@@ -24,7 +25,8 @@ def land_in_bronze(inbox: Inbox, dataset: Dataset, bronze: Bronze, checkpoint: s
 
 def landed_items(bronze: Bronze) -> DataFrame:
     """Per ingestion day, the item rows that landed: in all, distinct, and their distinct orders."""
-    copies = bronze.read(ORDER_ITEMS).groupBy(INGESTION_DATE, *ORDER_ITEMS.columns).count()
+    content = [INGESTION_DATE, *ORDER_ITEMS.columns]
+    copies = merge_copies(bronze.read(ORDER_ITEMS), content, F.count("*").alias("count"))
     return copies.groupBy(INGESTION_DATE).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.datasets import Dataset
+from salesmart.operators.dedup import merge_copies
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Table
 
@@ -54,9 +55,9 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
     There is no watermark on purpose: it would forget old rows and discard late ones.
     """
-    sightings = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    sightings = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return merge_copies(sightings, rows.columns, is_new).where("_is_new").drop("_is_new")
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

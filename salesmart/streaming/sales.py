@@ -9,6 +9,7 @@ from salesmart.datasets import EXPORT_DATE, ORDER_ITEMS, ORDERS, PURCHASED
 from salesmart.operators.joins import lookup
 from salesmart.plans.cleaning import clean_orders
 from salesmart.plans.facts import FACT_COLUMNS, ITEM_COLUMNS, ORDER_MEASURES, dated_orders
+from salesmart.sources.scratch import materialize
 from salesmart.sources.storage import child
 from salesmart.sources.tables import Table
 from salesmart.streaming.landing import unseen_items
@@ -54,8 +55,10 @@ class SalesStream:
         seen = self.known_orders.read_or_empty(headers.schema)
         append_once(self.known_orders, headers.join(seen, "order_id", "left_anti"), batch_id)
 
-        known = self.known_orders.read()
         items = arrivals.where(F.isnotnull("item")).select("item.*")
         items = items.unionByName(self.waiting_items.read_or_empty(items.schema))
-        append_once(self.sales, lookup(items, known, "order_id").select(*FACT_COLUMNS), batch_id)
-        self.waiting_items.replace(lookup(items, known, "order_id", "left_anti"), batch_id=batch_id)
+        # The known orders far outnumber a batch, so one stored join with them serves both tables.
+        sought = materialize(lookup(items, self.known_orders.read(), "order_id", "left"))
+        found = F.isnotnull("customer_id")
+        append_once(self.sales, sought.where(found).select(*FACT_COLUMNS), batch_id)
+        self.waiting_items.replace(sought.where(~found).select(*ITEM_COLUMNS), batch_id=batch_id)
