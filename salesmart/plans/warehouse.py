@@ -5,6 +5,7 @@ published, so a load that stops or fails leaves each table as it was. A table re
 load it took in, which is all that a restart needs to know.
 """
 
+import logging
 import uuid
 from collections.abc import Collection
 from functools import partial
@@ -13,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import for_each, together
-from salesmart.operators.constraints import enforce, over_limits, violations, within_limits
+from salesmart.operators.constraints import (
+    ConstraintViolation,
+    enforce,
+    over_limits,
+    violations,
+    within_limits,
+)
 from salesmart.operators.joins import lookup, union_all
 from salesmart.operators.keys import next_keys
 from salesmart.plans.dimensions import candidates
@@ -33,6 +40,8 @@ from salesmart.sources.frames import small_frame
 from salesmart.sources.storage import child
 from salesmart.sources.tables import Draft, Table, partition_of
 
+log = logging.getLogger(__name__)
+
 PURCHASE_MONTH = "purchase_month"
 UNDATED = "undated"
 LOAD_LOG = "load_id string, table_name string, rows_written bigint"
@@ -82,10 +91,19 @@ class Warehouse:
             self.table(gold).create(constraints=_constraints(gold))
 
     def adopt(self, dimension: GoldTable, rows: DataFrame) -> None:
-        """Take over a dimension that an earlier system loaded, keeping its surrogate keys."""
-        if self.table(dimension).current().folders:
+        """Take over a dimension that an earlier system loaded, with its rows and keys as they are.
+
+        Old facts may point to any of those rows, so a broken constraint only gives a warning.
+        """
+        table = self.table(dimension)
+        if table.current().folders:
             raise ValueError(f"{dimension.name} already has members, whose keys must not change")
-        self._publish(dimension, self._stage(dimension, rows.to(dimension.schema)))
+        draft = table.stage(rows.to(dimension.schema), last_key=F.max(dimension.key))
+        try:
+            enforce(dimension.name, table.preview(draft), dimension.fields)
+        except ConstraintViolation as flaw:
+            log.warning("The inherited %s", flaw)
+        self._publish(dimension, draft)
 
     def describe(self) -> DataFrame:
         """One row per column of the five tables as they are stored, with the table's row count."""

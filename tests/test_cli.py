@@ -8,7 +8,9 @@ import pytest
 from salesmart.cli import main
 from salesmart.config import Config, ConfigError
 from salesmart.datasets import DATED_DATASETS
+from salesmart.models.catalog import ON_ALL_DATA, TESTED_BY_DATE
 from salesmart.models.store import ModelStore
+from salesmart.streaming.catalog import Streams
 from tests.marketplace import (
     EXPORT_DAYS,
     as_ingested,
@@ -20,6 +22,15 @@ from tests.marketplace import (
 from tests.support import assert_defined, assert_rows, query
 
 INGESTED = as_ingested(odd_marketplace())
+STREAMED = {
+    "bronze_items": "raw_order_items",
+    "silver_items": "unseen_items",
+    "customers": "customer_members",
+    "sales": "fact_rows",
+    "daily_orders": "daily_orders",
+    "category_sales": "category_sales",
+    "unpaid_orders": "unpaid_orders",
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +65,9 @@ def result_of(spark, home, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("name", ["monthly_revenue", "payment_mix", "conversion_failures"])
+@pytest.mark.parametrize(
+    "name", ["monthly_revenue", "payment_mix", "conversion_failures", "customer_place_history"]
+)
 def test_reports_run_on_each_layer(result_of, home, name):
     assert_defined(result_of("report", name), home / "expected", name)
 
@@ -71,14 +84,19 @@ def test_dashboard_sql_runs_on_the_gold_tables(result_of, home):
     assert_rows(result_of("sql", sql), query(home / "expected", expected))
 
 
-def test_a_stream_takes_in_the_inbox(result_of, home):
-    assert_defined(result_of("stream", "sales"), home / "expected", "fact_rows")
+@pytest.mark.parametrize("name", Streams.JOBS)
+def test_a_stream_takes_in_the_inbox(result_of, home, name):
+    kept = result_of("stream", name).drop("ingestion_date", "customer_key")
+    assert_defined(kept, home / "expected", STREAMED[name])
 
 
-def test_a_model_is_trained_and_stored(spark, result_of, home):
-    predictions = result_of("train", "delivery_days", "--test-from", "2024-06-01")
-    quality = ModelStore(spark, str(home / "models"), "delivery_days").quality()
-    assert quality["test_rows"] == predictions.dropna().count() > 0
+@pytest.mark.parametrize("name", TESTED_BY_DATE | ON_ALL_DATA)
+def test_a_model_is_trained_and_stored(spark, result_of, home, name):
+    results = result_of("train", name, "--test-from", "2024-01-15")
+    quality = ModelStore(spark, str(home / "models"), name).quality()
+    assert None not in quality.values() and not results.isEmpty()
+    if "test_rows" in quality:
+        assert quality["test_rows"] == results.dropna().count() > 0
 
 
 def test_a_sound_warehouse_passes_the_audit_and_the_export(home, capsys):

@@ -115,6 +115,15 @@ def test_members_that_break_a_constraint_are_not_published(spark, warehouse, ids
     assert warehouse.read(DIM_SELLER).count() == 0
 
 
+def test_a_flawed_dimension_is_adopted_whole_with_a_warning(spark, warehouse, caplog):
+    inherited = [(7, "a", "X", "ABC"), (9, "b", None, None)]
+    warehouse.adopt(DIM_SELLER, small_frame(spark, inherited, DIM_SELLER.schema))
+    assert_rows(warehouse.read(DIM_SELLER), inherited)
+    assert "dim_seller breaks max_length on seller_state" in caplog.text
+    with pytest.raises(ValueError, match="already has members"):
+        warehouse.adopt(DIM_SELLER, warehouse.read(DIM_SELLER))
+
+
 def test_setup_creates_missing_tables_and_spares_the_others(spark, odd_dir):
     warehouse = gold.inherited_warehouse(spark, odd_dir)
     warehouse.create()
