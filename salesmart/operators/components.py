@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import lookup
 from salesmart.sources.scratch import materialize
 
+_PASSES_BY_NAME = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each linked ``node`` with a ``component`` that its whole group shares.
@@ -18,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node takes the name of the neighbour, or itself, with the smallest hash, and
     the edges are renamed to match. A new hash per pass makes any graph shrink by a constant factor,
     so a chain of a million links takes some twenty passes instead of a million. Neighbours are only
-    ever aggregated, never gathered, so a node may have any number of them.
+    ever aggregated, never gathered, so a node may have any number of them. The first passes go by
+    the smallest name instead, which finishes stars and cliques, the usual shapes, at once.
     """
     edges = materialize(_simple(edges))
     renamings = []
@@ -43,7 +46,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _best_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("name")) for end in "ab"]
+    ranks = [F.xxhash64(F.lit(salt), end) if salt >= _PASSES_BY_NAME else F.lit(0) for end in "ab"]
+    ranked = [F.struct(rank, F.col(end).alias("name")) for rank, end in zip(ranks, "ab")]
     ends = F.explode(F.array("a", "b")).alias("node")
     offers = edges.select(ends, F.least(*ranked).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["name"].alias("component"))
