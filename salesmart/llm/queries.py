@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.boilerplate import drop_boilerplate
+from salesmart.llm.chat import format_conversations, read_back, text_parts
+from salesmart.llm.credentials import scan_secrets
 from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.jaccard import Similarity, near_duplicate_groups
+from salesmart.llm.language_model import score_documents
 from salesmart.llm.packing import cut_into_pieces, pack_pieces
 from salesmart.llm.quality import QualityModel, fit_quality
 from salesmart.llm.tokenization import Encoder
 from salesmart.llm.toxicity import fit_toxicity
+from salesmart.llm.vector_dedup import near_duplicate_vectors
 from salesmart.sources.exports import read_as_written
 
 QUALITY_THRESHOLD = 0.7
@@ -24,6 +28,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 
 _LABEL_FOLDS = 4
+_TEXT_FOLDS = 7
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format rows of ``(conv_id, turn, role, text)`` and read each conversation back."""
+    turns = conversations.withColumn("parts", text_parts("text"))
+    return read_back(format_conversations(turns, Encoder.load(VOCABULARY, tokenizer_dir)))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strong findings counted by kind, and all findings as ``kind:start:end``."""
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda each: each["kind"] == kind)).cast("long")
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_as_written(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("findings", lambda each: each["strong"])), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, where vectors link from a cosine of 0.95."""
+    return near_duplicate_vectors(read_as_written(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models learned from six sevenths of them."""
+    documents = read_as_written(spark, data_dir, "documents")
+    scores = score_documents(documents, documents.where(~_held_out(_TEXT_FOLDS)))
+    return scores.select("doc_id", _held_out(_TEXT_FOLDS).alias("held_out"), *scores.columns[1:])
+
+
 def _held_out(folds: int) -> Column:
     """Whether a row is in the one fold that is not learned from. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
