@@ -94,7 +94,7 @@ def byte_windows(data: np.ndarray) -> np.ndarray:
 def ngrams(tokens: Lists, n: int, keep_short: bool = False) -> Lists:
     """The hash of every ``n`` consecutive tokens of each list.
 
-    With ``keep_short``, a list of fewer tokens, but not of none, is one n-gram.
+    With ``keep_short``, a list of fewer tokens, but not of none, is one n-gram of its own length.
     """
     lengths = tokens.lengths
     counts = np.maximum(lengths - n + 1, (lengths > 0) & keep_short)
@@ -102,8 +102,9 @@ def ngrams(tokens: Lists, n: int, keep_short: bool = False) -> Lists:
     firsts = ranges(tokens.offsets[:-1], counts)
     hashes = tokens.values[firsts]
     for step in range(1, n):
-        following = tokens.values.take(firsts + step, mode="clip")
-        following[offsets[:-1][(counts > 0) & (lengths <= step)]] = 0
+        ended = offsets[:-1][(counts > 0) & (lengths <= step)]
+        final = hashes[ended]
         hashes *= _RADIX
-        hashes += following
+        hashes += tokens.values.take(firsts + step, mode="clip")
+        hashes[ended] = final
     return Lists(mix(hashes), offsets)
