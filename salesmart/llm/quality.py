@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from salesmart.llm.arrays import Lists, bucket_of
 from salesmart.llm.batches import per_text, slices
 from salesmart.llm.samples import SampleBound, labelled_sample
-from salesmart.llm.texts import AS_WRITTEN, characters, ngrams, split_words
+from salesmart.llm.texts import AS_WRITTEN, Tokens, characters, ngrams, split_words
 
 _CHARACTER_NGRAMS = (2, 3, 4)
 _OUTPUT_RATE = 0.02
+# No word holds white space, so this one is free.
+_DITTO = b"\tditto"
 
 
 @dataclass(frozen=True)
@@ -88,18 +90,14 @@ class _Features:
     """The hash buckets of a batch: words and word pairs by text, character n-grams by word."""
 
     def __init__(self, texts: pa.Array, buckets: int):
-        tokens = split_words(texts, AS_WRITTEN)
+        tokens = _with_dittos(split_words(texts, AS_WRITTEN))
         words, spelling = tokens.hashed(), characters(tokens.vocabulary)
-        pairs = ngrams(words, 2)
-        # All pairs of a word with itself are one feature, so stutter is known in unseen words too.
-        seconds = np.flatnonzero(words.positions() > 0)
-        pairs.values[words.values[seconds] == words.values[seconds - 1]] = 0
 
         def bucketed(hashes: Lists) -> Lists:
             return Lists(bucket_of(hashes.values, buckets), hashes.offsets)
 
         self._words = tokens.codes
-        self._by_text = [bucketed(words), bucketed(pairs)]
+        self._by_text = [bucketed(words), bucketed(ngrams(words, 2))]
         self._by_word = [bucketed(ngrams(spelling, n)) for n in _CHARACTER_NGRAMS]
 
     def means(self, table: np.ndarray) -> np.ndarray:
@@ -121,6 +119,14 @@ class _Features:
         return bags
 
 
+def _with_dittos(tokens: Tokens) -> Tokens:
+    """Read a word that repeats the one before as a ditto mark, so stutter is known in any word."""
+    vocabulary, codes = tokens
+    repeats = (codes.values == np.roll(codes.values, 1)) & (codes.positions() > 0)
+    marked = Lists(np.where(repeats, len(vocabulary), codes.values), codes.offsets)
+    return Tokens(pa.concat_arrays([vocabulary, pa.array([_DITTO])]), marked)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return weights / weights.sum(axis=-1, keepdims=True)
