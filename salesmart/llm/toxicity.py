@@ -60,10 +60,11 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         batch = _Batch(texts, self)
-        firsts = range(0, batch.offsets[-1], _WINDOWS_AT_ONCE)
-        parts = (batch.windows(slice(first, first + _WINDOWS_AT_ONCE)) for first in firsts)
-        logits = [gru.forward(self.network, *batch.inputs(codes))[0] for codes in parts]
-        return _pool(np.concatenate(logits), batch.offsets)[0]
+        count = batch.offsets[-1]
+        # Parts of one size round alike, so a text's score does not depend on its neighbours.
+        parts = np.resize(np.arange(count), (-(-count // _WINDOWS_AT_ONCE), _WINDOWS_AT_ONCE))
+        logits = [gru.forward(self.network, *batch.inputs(batch.windows(part)))[0] for part in parts]
+        return _pool(np.concatenate(logits)[:count], batch.offsets)[0]
 
 
 def fit_toxicity(
@@ -126,7 +127,7 @@ class _Batch:
         self._ends = np.repeat(words.offsets[1:], counts)
         self._steps = np.arange(model.window)[:, None]
 
-    def windows(self, part: slice) -> np.ndarray:
+    def windows(self, part: np.ndarray | slice) -> np.ndarray:
         """The word codes ``(step, window)`` of some of the windows."""
         places = self._starts[part] + self._steps
         return self._codes[np.where(places < self._ends[part], places, -1)]
