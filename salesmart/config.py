@@ -7,7 +7,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from salesmart.datasets import DATASETS
+from salesmart.datasets import DATASETS, Dataset
 from salesmart.plans.ingest import CsvSource
 from salesmart.plans.job import Job
 from salesmart.sources.database import Database
@@ -71,7 +71,9 @@ class Config:
 
 
 def _source(name: str, entry: str | dict[str, Any]) -> CsvSource:
-    if name not in _DATASETS:
-        raise ConfigError(f"Unknown dataset {name}; choose from {', '.join(_DATASETS)}")
-    options = {"uri": entry} if isinstance(entry, str) else entry
-    return CsvSource(_DATASETS[name], **options)
+    """A further dataset must say ``bronze_only``, lest a misspelled name be taken for one."""
+    options = {"uri": entry} if isinstance(entry, str) else dict(entry)
+    if not options.pop("bronze_only", False) and name not in _DATASETS:
+        choices = ", ".join(_DATASETS)
+        raise ConfigError(f"Unknown dataset {name}; say bronze_only or choose from {choices}")
+    return CsvSource(_DATASETS.get(name, Dataset(name, ())), **options)

@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import for_each
 from salesmart.datasets import EXPORT_DATE, Dataset
 from salesmart.functions.columns import or_zero
 from salesmart.operators.joins import union_all
-from salesmart.sources.bronze import INGESTION_DATE, Bronze
-from salesmart.sources.csv_files import read_csv
+from salesmart.sources.bronze import INGESTION_DATE, STAMP, Bronze
+from salesmart.sources.csv_files import MALFORMED, read_csv
 from salesmart.sources.frames import small_frame
 from salesmart.sources.storage import Storage, child
 from salesmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-AUDIT = "table_name string, ingestion_date date, rows_read bigint, bytes_written bigint"
+AUDIT = (
+    "table_name string, ingestion_date date, rows_read bigint, bytes_written bigint,"
+    " malformed_rows bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,9 @@ def ingest(sources: Sequence[CsvSource], bronze: Bronze, run_date: date) -> Data
     A source whose file is missing is skipped with a warning, so one late delivery does not hold
     back the others. Running again for the same day replaces that day and its audit entries.
     Records that do not say when they were exported count as exported on ``run_date``.
+
+    Undeclared columns land too. A record with too many or too few fields lands with its whole text
+    in ``_malformed_record``, and is counted in the audit.
     """
     spark = bronze.spark
 
@@ -51,12 +57,16 @@ def ingest(sources: Sequence[CsvSource], bronze: Bronze, run_date: date) -> Data
         if not Storage(spark, source.uri).exists(source.uri):
             log.warning("Skipping %s: nothing was delivered at %s", dataset.name, source.uri)
             return None
-        records = read_csv(spark, source.uri, dataset, source.multiline)
+        records = read_csv(spark, source.uri, dataset, source.multiline, (INGESTION_DATE, STAMP))
         if dataset.dated:
             records = records.withColumn(EXPORT_DATE, F.coalesce(EXPORT_DATE, F.lit(run_date)))
+        flaws = Observation()
+        records = records.observe(flaws, F.count(MALFORMED).alias("malformed"))
         rows, size = bronze.write_day(dataset, records, run_date), bronze.size(dataset, run_date)
         log.info("Ingested %s: %d rows, %d bytes", dataset.name, rows, size)
-        return dataset.name, run_date, rows, size
+        if malformed := flaws.get["malformed"]:
+            log.warning("%d records of %s do not match its header", malformed, dataset.name)
+        return dataset.name, run_date, rows, size, malformed
 
     entries = small_frame(spark, filter(None, for_each(spark, ingest_source, sources)), AUDIT)
     audit_table(bronze).upsert(entries, ["table_name", INGESTION_DATE])

@@ -1,20 +1,23 @@
 """CSV files in the common dialect: a header, commas, and quotes escaped by doubling them."""
 
+import csv
+import io
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.datasets import Dataset
 from salesmart.functions.parsing import null_if_marker
-from salesmart.sources.csv_lines import has_line_breaks_in_fields, whole_records
 from salesmart.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-# Up to this size a file is cheaper to read in one task than to cut into records first.
-WHOLE_FILE_BYTES = 2**30
+MALFORMED = "_malformed_record"
 
+_HEADER_BYTES = 2**14
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -30,29 +33,47 @@ def read_csv(
     uri: str,
     dataset: Dataset,
     multiline: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    reserved: Collection[str] = (),
 ) -> DataFrame:
-    """A CSV file, or a folder of files with one header, in the dataset's declared schema.
+    """A CSV file, or a folder of files with one header and one kind of line ending.
 
-    Columns are found by name: extra ones are ignored and absent ones are null. Only the header is
-    read in advance; no type is inferred. A file whose header differs from the others fails the
-    read instead of landing in the wrong columns. Empty fields and null markers become null.
+    The declared columns come first. They are found by name, and absent ones are null. Any others
+    follow as text; one whose name is empty, taken or ``reserved`` gets its position appended.
+    Last is ``_malformed_record``: the whole text of a record that has more or fewer fields than the
+    header. Empty fields and null markers become null. A file whose header line differs from the
+    others fails the read instead of landing in the wrong columns.
 
-    A file larger than ``whole_file_bytes`` is read by many tasks. That takes an extra pass to look
-    for line breaks in its fields, which ``multiline=False`` saves where there cannot be any.
+    Each file is read by one task, because a line break may lie inside a field. Say
+    ``multiline=False`` where none can: a large file is then split, and blank lines are skipped.
     """
-    if multiline and _has_file_over(spark, uri, whole_file_bytes):
-        fields = _read_in_pieces(spark, uri)
-    else:
-        fields = _read(spark, uri, multiline)
-    present = set(fields.columns)
-    if absent := [name for name in dataset.columns if name not in present]:
+    header, line_ending = _header(Storage(spark, uri), uri)
+    schema = StructType([StructField(name, StringType()) for name in (*header, MALFORMED)])
+    fields = spark.read.csv(
+        uri,
+        schema,
+        header=True,
+        enforceSchema=False,
+        multiLine=multiline,
+        # Told the line ending, the parser leaves the line breaks inside fields as they are.
+        lineSep=line_ending if multiline else None,
+        columnNameOfCorruptRecord=MALFORMED,
+        **_DIALECT,
+    ).toDF(*(f"_{at}" for at in range(len(header))), MALFORMED)
+    if not header:
+        fields = fields.limit(0)
+
+    if absent := [name for name in dataset.columns if name not in header]:
         log.warning("%s lacks the columns %s, which are read as null", uri, ", ".join(absent))
-    declared = []
-    for column in dataset.schema:
-        text = null_if_marker(column.name) if column.name in present else F.lit(None)
-        declared.append(text.try_cast(column.dataType).alias(column.name))
-    return fields.select(*declared)
+    texts = {name: null_if_marker(f"_{at}") for at, name in enumerate(header)}
+    columns = [
+        texts.pop(field.name, F.lit(None)).try_cast(field.dataType.simpleString()).alias(field.name)
+        for field in dataset.schema
+    ]
+    taken = {"", MALFORMED, *dataset.schema.names, *reserved}
+    for name, text in texts.items():
+        suffix = f"_{header.index(name)}" if name.lower() in taken else ""
+        columns.append(text.alias(name + suffix))
+    return fields.select(*columns, MALFORMED)
 
 
 def write_csv(rows: DataFrame, uri: str) -> None:
@@ -60,25 +81,21 @@ def write_csv(rows: DataFrame, uri: str) -> None:
     rows.write.csv(uri, header=True, **_DIALECT)
 
 
-def _has_file_over(spark: SparkSession, uri: str, size: int) -> bool:
-    if Storage(spark, uri).size(uri) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(uri).where(F.col("length") > size).isEmpty()
-
-
-def _read(spark: SparkSession, uri: str, multiline: bool) -> DataFrame:
-    return spark.read.csv(uri, header=True, multiLine=multiline, enforceSchema=False, **_DIALECT)
-
-
-def _read_in_pieces(spark: SparkSession, uri: str) -> DataFrame:
-    if not has_line_breaks_in_fields(spark, uri):
-        return _read(spark, uri, multiline=False)
-    header = _read(spark, uri, multiline=True).schema
-    records = whole_records(spark, uri)
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(F.col("fields") == F.struct(*map(F.lit, header.names)), False)
-        .otherwise(F.raise_error(F.format_string("CSV header does not conform: %s", "record")))
-    )
-    parsed = records.withColumn("fields", F.from_csv("record", header.toDDL(), _DIALECT))
-    return parsed.where(is_data).select("fields.*")
+def _header(storage: Storage, uri: str) -> tuple[list[str], str]:
+    """The column names and the line ending of a delivery, read without a Spark job."""
+    names = []
+    for file in storage.data_files(uri):
+        names, line_ending = _first_record(storage, file, _HEADER_BYTES)
+        if names and line_ending:
+            return names, line_ending
+    return names, "\n"
+
+
+def _first_record(storage: Storage, file: str, size: int) -> tuple[list[str], str]:
+    start = storage.read_start(file, size)
+    lines = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
+    names = next(filter(None, csv.reader(lines)), [])
+    read = lines.getvalue()[: lines.tell()]
+    if len(start) == size and not lines.read(1):
+        return _first_record(storage, file, 4 * size)
+    return names, read[len(read.rstrip("\r\n")) :]

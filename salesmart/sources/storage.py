@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that every location may be a URI that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,9 @@ class Storage:
 
     def __init__(self, spark: SparkSession, uri: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(str(uri)).getFileSystem(context._jsc.hadoopConfiguration())
+        self._jvm, self._settings = context._jvm, context._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(str(uri)).getFileSystem(self._settings)
 
     def exists(self, uri: str) -> bool:
         return self._files.exists(self._path(uri))
@@ -30,6 +32,29 @@ class Storage:
         entries = self._files.listStatus(self._path(uri)) if self.exists(uri) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def data_files(self, uri: str) -> Iterator[str]:
+        """A file, or the files in a folder, but for empty ones and those that Spark skips."""
+        entries = self._files.listStatusIterator(self._path(uri))
+        while entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath().toString()
+            if path.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from self.data_files(path)
+            elif entry.getLen():
+                yield path
+
+    def read_start(self, uri: str, size: int) -> bytes:
+        """Up to ``size`` bytes of a file, unpacked if its name says that it is compressed."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._settings).getCodec(self._path(uri))
+        stream = self._files.open(self._path(uri))
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def size(self, uri: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(uri)).getLength()

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from salesmart.config import Config
 from salesmart.datasets import DATASETS, EXPORT_DATE, SELLERS, Dataset
 from salesmart.plans import job
 from salesmart.plans.cleaning import RULES
@@ -57,7 +58,19 @@ def test_every_record_lands_once_and_unchanged(spark, finished):
     for dataset in DATASETS:
         assert_rows(bronze.latest(dataset).drop("ingestion_date"), INGESTED[dataset.name])
     audit = audit_table(bronze).read().where("bytes_written > 0").drop("bytes_written")
-    assert_rows(audit, [(each.name, RUN_DATE, len(INGESTED[each.name])) for each in DATASETS])
+    assert_rows(audit, [(each.name, RUN_DATE, len(INGESTED[each.name]), 0) for each in DATASETS])
+
+
+def test_a_further_dataset_lands_with_all_its_columns_and_flaws(spark, tmp_path):
+    (tmp_path / "returns.csv").write_text("order_id,reason\no1,too small\no2,late,and broken\n")
+    source = {"uri": str(tmp_path / "returns.csv"), "bronze_only": True}
+    lake = {layer: str(tmp_path / layer) for layer in ("bronze", "silver", "gold")}
+    whole = Config({"lake": lake, "sources": {"raw_returns": source}}).job(RUN_DATE)
+    job.run(spark, whole, ["bronze"])
+    landed = spark.read.parquet(f"{lake['bronze']}/raw_returns")
+    expected = [("o1", "too small", None), ("o2", "late", "o2,late,and broken")]
+    assert_rows(landed.select("order_id", "reason", "_malformed_record"), expected)
+    assert audit_table(whole.lake(spark).bronze).read().first().malformed_rows == 1
 
 
 def test_the_profile_counts_rows_nulls_and_code_points(spark, finished):

@@ -1,6 +1,5 @@
-import csv
+import gzip
 from datetime import date
-from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import EXPORT_DATE, SELLERS, Dataset
 from salesmart.sources.bronze import Bronze
-from salesmart.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
+from salesmart.sources.csv_files import MALFORMED, read_csv, write_csv
 from salesmart.sources.frames import small_frame
 from salesmart.sources.scratch import materialize, scratch_folder
 from salesmart.sources.tables import MissingTable, Table
@@ -25,48 +24,64 @@ def sellers(spark, *rows: tuple[str, date]):
 
 
 class TestCsvFiles:
-    @pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "in pieces"])
-    def read(self, spark, request):
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-            yield partial(read_csv, spark, whole_file_bytes=request.param)
+    @pytest.fixture
+    def landed(self, spark, tmp_path):
+        def read(content: str, dataset: Dataset = NOTES, **options):
+            (tmp_path / "delivery.csv").write_bytes(content.encode())
+            return read_csv(spark, str(tmp_path / "delivery.csv"), dataset, **options)
+
+        return read
 
-    def test_any_text_survives_a_round_trip(self, spark, read, tmp_path):
+    def test_any_text_survives_a_round_trip(self, spark, tmp_path):
         pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "😀"]
         texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
         rows = [(text, text) for text in texts] + [(None, None), ("long", "word\n" * 50_000)]
         write_csv(small_frame(spark, rows, NOTES.schema), str(tmp_path / "notes"))
-        assert_rows(read(str(tmp_path / "notes"), NOTES), rows)
+        assert_rows(read_csv(spark, str(tmp_path / "notes"), NOTES), [(*r, None) for r in rows])
+
+    @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+    @pytest.mark.parametrize("copies", [1, 2_000])
+    def test_hand_written_records_land_unchanged_at_any_size(self, spark, landed, ending, copies):
+        # The sloppy records are made up for the test.
+        records = ['1,5" disk', '2,"a\r\nb"', '3,"a\nb"', "  "] * copies
+        expected = [("1", '5" disk', None), ("2", "a\r\nb", None), ("3", "a\nb", None)]
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            rows = landed(ending.join(["id,note", *records, ""]))
+            assert_rows(rows, [*expected, ("  ", None, "  ")] * copies)
+
+    def test_a_record_with_too_many_fields_is_kept_whole(self, landed):
+        assert_rows(landed("id,note\n1,a,b\n2,c\n"), [("1", "a", "1,a,b"), ("2", "c", None)])
 
     @pytest.mark.parametrize("multiline", [True, False])
-    def test_columns_are_found_by_name(self, spark, read, tmp_path, multiline):
-        file = tmp_path / "sellers.csv"
-        file.write_bytes('\ufeffseller_state,extra,seller_id\r\nAA,x," 1,"\r\nNA,y,2'.encode())
-        rows = read(str(file), SELLERS, multiline)
-        assert rows.dtypes == small_frame(spark, [], SELLERS.schema).dtypes
-        assert_rows(rows, [(" 1,", None, "AA", None), ("2", None, None, None)])
-
-    def test_a_file_with_another_header_is_refused(self, read, tmp_path):
+    def test_columns_are_found_by_name_and_extra_ones_kept(self, spark, landed, multiline):
+        content = '\ufeffseller_state,ex.tra,seller_id,,Day\r\nAA,x," 1,",0,d\r\nNA,y,2,1,e'
+        rows = landed(content, SELLERS, multiline=multiline, reserved=["day"])
+        assert rows.dtypes[:4] == small_frame(spark, [], SELLERS.schema).dtypes
+        assert rows.columns[4:] == ["ex.tra", "_3", "Day_4", MALFORMED]
+        expected = [(" 1,", None, "AA", None, *"x0d", None), ("2", None, None, None, *"y1e", None)]
+        assert_rows(rows, expected)
+
+    def test_a_header_may_be_long_or_all_there_is(self, landed):
+        assert_rows(landed(f"id,{'x' * 100_000},note\r\n1,2,3"), [("1", "3", "2", None)])
+        assert landed("id,note").collect() == landed("").collect() == []
+
+    def test_compressed_files_are_read(self, spark, tmp_path):
+        (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(b'note,id\r\n"a\r\nb",1\r\n'))
+        assert_rows(read_csv(spark, str(tmp_path), NOTES), [("1", "a\r\nb", None)])
+
+    @pytest.mark.parametrize("other", ["note,id\ntwo,2\n", "id,note\r\n2,two\r\n"])
+    def test_a_file_with_another_header_line_is_refused(self, spark, tmp_path, other):
         (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n')
-        (tmp_path / "b.csv").write_text("note,id\ntwo,2\n")
-        with pytest.raises(Exception, match="header does not conform"):
-            read(str(tmp_path), NOTES).collect()
-
-    def test_a_large_file_with_line_breaks_is_read_by_many_tasks(self, spark, tmp_path):
-        rows = [(str(number), 'a,"b"\n\n' * (number % 4) + "c") for number in range(3000)]
-        with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
-            csv.writer(file).writerows([NOTES.columns, (), *rows])
+        (tmp_path / "b.csv").write_bytes(other.encode())
+        with pytest.raises(Exception, match="CSV header"):
+            read_csv(spark, str(tmp_path), NOTES).collect()
+
+    def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(self, spark, landed):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-            notes = read_csv(spark, str(tmp_path), NOTES, whole_file_bytes=4096)
-            assert_rows(notes, rows)
+            notes = landed("id,note\n" + "1,a\n" * 5_000, multiline=False)
+            assert_rows(notes, [("1", "a", None)] * 5_000)
             assert notes.select(F.spark_partition_id()).distinct().count() > 1
 
-    @pytest.mark.parametrize("records", ['1,5" disk\n2,8" disk\n', '1,"never closed\n2,two\n'])
-    def test_a_stray_quote_in_a_large_file_is_an_error(self, spark, tmp_path, records):
-        # The broken records are made up for the test.
-        (tmp_path / "notes.csv").write_text("id,note\n" + records)
-        with pytest.raises(Exception, match="Stray quote in .*notes.csv: 1,"):
-            read_csv(spark, str(tmp_path), NOTES, whole_file_bytes=0).collect()
-
 
 class TestBronze:
     @pytest.fixture
@@ -85,6 +100,12 @@ class TestBronze:
         assert bronze.latest(SELLERS).count() == 0
         assert bronze.read(SELLERS).count() == 2
 
+    def test_a_failed_ingestion_is_not_taken_for_an_empty_delivery(self, spark, bronze):
+        with pytest.raises(Exception, match="unreadable"):
+            doomed = spark.range(1).selectExpr("string(raise_error('unreadable')) AS seller_id")
+            bronze.write_day(SELLERS, doomed, date(2025, 1, 1))
+        assert bronze.days(SELLERS) == DAYS
+
     def test_a_file_tells_its_day_without_its_folder(self, spark, bronze):
         assert spark.read.parquet(bronze.day_uri(SELLERS, DAYS[1])).first()[-1] == "2024-02-01"
 
