@@ -1,29 +1,49 @@
-"""Money is stored as doubles but added as decimals.
+"""Money is stored and reported as doubles, but added as decimals.
 
 A sum of doubles depends on the order of the rows, which changes from run to run, and drifts by
-whole cents over billions of rows. Decimal sums are exact and can be added up in stages. They hold
-28 digits before the point and 10 after it; a report that meets a larger amount fails.
+whole cents over billions of rows. Decimal sums are exact to ten places. A subtotal of up to 15
+digits survives as a double, so sums can be taken in stages. An absurd amount, beyond what the
+decimals hold, is added up apart as a double: it counts, and stops no report.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column, or_zero
 
-EXACT = "decimal(38,10)"
+_EXACT = "decimal(26,10)"
+_EXACT_BELOW = 1e16
+# The widest count whose product with an exact amount keeps all ten places.
+_COUNT = "decimal(11,0)"
 
 
-def exact(amount: ColumnOrName) -> Column:
-    return as_column(amount).cast(EXACT)
+def split(amount: ColumnOrName) -> tuple[Column, Column]:
+    """An amount as a decimal and a double, of which one is zero. Each is summed on its own."""
+    amount = as_column(amount)
+    is_absurd = F.abs(amount) >= _EXACT_BELOW
+    exact = F.when(is_absurd, 0.0).otherwise(amount).cast(_EXACT)
+    return exact, F.when(is_absurd, amount).otherwise(0.0)
+
 
+def exact_sum(
+    amount: ColumnOrName, times: ColumnOrName | None = None, over: WindowSpec | None = None
+) -> Column:
+    """Aggregate or window function: the unrounded sum of each amount, taken so many ``times``."""
+    parts = split(amount)
+    if times is not None:
+        parts = [part * as_column(times).cast(_COUNT) for part in parts]
+    exact, absurd = (F.sum(part).over(over) if over else F.sum(part) for part in parts)
+    return exact.cast("double") + absurd
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the unrounded sum, for subtotals that are added up further."""
-    return F.sum(exact(amount))
+
+def add(amount: ColumnOrName, other: ColumnOrName) -> Column:
+    """The unrounded sum of two amounts."""
+    exact, absurd = (one + two for one, two in zip(split(amount), split(other)))
+    return exact.cast("double") + absurd
 
 
 def plain_total(amount: ColumnOrName) -> Column:
-    """Aggregate: the unrounded sum as a double, for loads, which an absurd amount must not stop.
+    """Aggregate: the unrounded sum of a few amounts, such as the payments of one order.
 
     Ordinary amounts are added as whole millionths, which is exact and cheaper than decimals.
     """
@@ -35,26 +55,16 @@ def plain_total(amount: ColumnOrName) -> Column:
     return F.coalesce(ordinary + others, F.sum(amount))
 
 
-def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """An amount taken ``count`` times, exact to six decimals."""
-    return exact(amount) * as_column(count)
-
-
 def to_cents(amount: ColumnOrName) -> Column:
-    """An exact amount rounded to cents, halves away from zero."""
+    """An amount rounded to cents, halves away from zero."""
     return F.round(amount, 2)
 
 
-def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum rounded to cents, still a decimal; null when there is no value."""
-    return to_cents(exact_sum(amount))
+def total(amount: ColumnOrName, times: ColumnOrName | None = None) -> Column:
+    """Aggregate: the sum rounded to cents; null when there is no value."""
+    return to_cents(exact_sum(amount, times))
 
 
 def total_or_zero(amount: ColumnOrName) -> Column:
     """Aggregate: like :func:`total`, but 0 when there is no value."""
     return or_zero(total(amount))
-
-
-def reported(*names: str) -> dict[str, Column]:
-    """For ``withColumns``: hand the named decimal amounts to the reader as doubles."""
-    return {name: F.col(name).cast("double") for name in names}

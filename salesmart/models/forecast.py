@@ -26,7 +26,7 @@ def state_days(star: Star) -> DataFrame:
     """The revenue of each state on each day on which it had an order."""
     orders = star.orders("payment_value", STATE)
     orders = orders.where(F.isnotnull("full_date") & F.isnotnull(STATE))
-    revenue = money.total_or_zero("payment_value").cast("double").alias("revenue")
+    revenue = money.total_or_zero("payment_value").alias("revenue")
     return orders.groupBy(STATE, "full_date").agg(revenue)
 
 

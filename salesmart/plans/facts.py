@@ -81,8 +81,8 @@ def item_totals(items: DataFrame, seller: str, *order_columns: str) -> DataFrame
     return items.groupBy(*order_columns).agg(
         F.count("*").alias("item_count"),
         F.count_distinct(seller).alias("seller_count"),
-        money.total("price").cast("double").alias("price_total"),
-        money.total("freight_value").cast("double").alias("freight_total"),
+        money.total("price").alias("price_total"),
+        money.total("freight_value").alias("freight_total"),
     )
 
 

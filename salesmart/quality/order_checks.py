@@ -36,11 +36,11 @@ def double_counted_lines(silver: Silver) -> DataFrame:
     ``excess_revenue`` is what their prices add beyond the highest of them.
     """
     items = silver.table("order_items", "order_id", "order_item_id", "price")
-    excess = money.to_cents(money.exact_sum("price") - money.exact(F.max("price")))
+    excess = money.to_cents(money.add(money.exact_sum("price"), -F.max("price")))
     return (
         items.where(F.isnotnull("order_item_id"))
         .groupBy("order_id", "order_item_id")
-        .agg(F.count("*").alias("versions"), excess.cast("double").alias("excess_revenue"))
+        .agg(F.count("*").alias("versions"), excess.alias("excess_revenue"))
         .where("versions > 1")
     )
 

@@ -120,14 +120,14 @@ def unbalanced_orders(silver: Silver) -> DataFrame:
     ledger = items.withColumn("is_item", F.lit(True)).unionByName(
         payments.withColumn("is_item", F.lit(False)), allowMissingColumns=True
     )
-    billed = or_zero(money.exact_sum("price")) + or_zero(money.exact_sum("freight_value"))
+    billed = money.add(*(or_zero(money.exact_sum(name)) for name in ("price", "freight_value")))
     balances = ledger.groupBy("order_id").agg(
         money.to_cents(billed).alias("billed"),
         money.total_or_zero("payment_value").alias("paid"),
         F.bool_or("is_item").alias("has_items"),
         F.bool_and("is_item").alias("only_items"),
     )
-    difference = F.col("paid") - F.col("billed")
+    difference = money.add("paid", -F.col("billed"))
     finding = (
         F.when(~F.col("has_items"), "no_items")
         .when(F.col("only_items"), "no_payment")
@@ -138,7 +138,6 @@ def unbalanced_orders(silver: Silver) -> DataFrame:
         balances.withColumns({"difference": difference, "finding": finding})
         .where(F.isnotnull("finding"))
         .select("order_id", "billed", "paid", "difference", "finding")
-        .withColumns(money.reported("billed", "paid", "difference"))
     )
 
 

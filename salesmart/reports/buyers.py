@@ -43,7 +43,7 @@ def buyer_totals(star: Star) -> DataFrame:
         buyers.agg(
             F.max("full_date").alias("last_order"),
             F.count("*").alias("orders"),
-            money.total_or_zero("payment_value").cast("double").alias("spent"),
+            money.total_or_zero("payment_value").alias("spent"),
         )
     )
     recency = F.datediff(totals.agg(F.max("last_order")).scalar(), "last_order")

@@ -23,13 +23,13 @@ def cube(star: Star) -> DataFrame:
     """
     items = describe(star.items("review_score", STATE), star, DIM_PRODUCT, CATEGORY, how="left")
     cells = (
-        items.withColumns({MONTH: month_start("full_date"), "price": money.exact("price")})
+        items.withColumn(MONTH, month_start("full_date"))
         .groupingSets([[MONTH, STATE], [MONTH, STATE, CATEGORY]], MONTH, STATE, CATEGORY)
         .agg(
             (F.grouping(CATEGORY) == 0).alias("by_category"),
             F.count("*").alias("items_sold"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum("price").alias("revenue"),
+            money.exact_sum("price").alias("revenue"),
             F.sum("review_score").alias("scores"),
             F.count("review_score").alias("scored"),
         )
@@ -41,7 +41,7 @@ def cube(star: Star) -> DataFrame:
         (F.grouping(STATE) == 0).alias("by_state"),
         F.sum("items_sold").alias("items_sold"),
         F.sum("orders").alias("orders"),
-        money.total_or_zero("revenue").cast("double").alias("revenue"),
+        money.total_or_zero("revenue").alias("revenue"),
         ratio(F.sum("scores"), F.sum("scored")).alias("mean_score"),
     )
     flags = ("by_month", "by_state", "by_category")

@@ -34,13 +34,13 @@ def mix_by_month(silver: Silver) -> DataFrame:
             F.avg(F.expr("if(installments >= 1, installments, NULL)")).alias("mean_installments"),
         )
     )
-    share = ratio("amount", F.sum("amount").over(Window.partitionBy("month_start")))
+    share = ratio("amount", money.exact_sum("amount", over=Window.partitionBy("month_start")))
     return totals.select(
         "month_start",
         "payment_type",
         "payments",
         "orders",
-        F.col("amount").cast("double"),
+        "amount",
         share.alias("amount_share"),
         "mean_installments",
     )

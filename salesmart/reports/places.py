@@ -26,8 +26,7 @@ def sales_by_place(star: Star) -> DataFrame:
     )
     rivals = Window.partitionBy("level", F.when(F.col("level") == "city", F.col(STATE)))
     rank = F.rank().over(rivals.orderBy(F.desc("revenue"))).cast("long")
-    ranked = places.select("level", STATE, CITY, "orders", "revenue", rank.alias("revenue_rank"))
-    return ranked.withColumns(money.reported("revenue"))
+    return places.select("level", STATE, CITY, "orders", "revenue", rank.alias("revenue_rank"))
 
 
 def geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Items are summed per product before the product dimension is joined, so a best s
 in that join. Windows over categories see no more rows than the translation lookup has.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.datasets import CATEGORY
@@ -25,8 +25,7 @@ def best_categories(star: Star, count: int = 10) -> DataFrame:
     totals = categories.agg(
         money.total("revenue").alias("total_revenue"), F.sum("items_sold").alias("items_sold")
     )
-    best = totals.orderBy(F.desc_nulls_last("total_revenue"), CATEGORY).limit(count)
-    return best.withColumns(money.reported("total_revenue"))
+    return totals.orderBy(F.desc_nulls_last("total_revenue"), CATEGORY).limit(count)
 
 
 def ranked_categories(star: Star) -> DataFrame:
@@ -38,11 +37,11 @@ def ranked_categories(star: Star) -> DataFrame:
         money.total_or_zero("price").alias("revenue"),
     )
     standings = {
-        "revenue_share": ratio("revenue", F.sum("revenue").over(Window.partitionBy())),
+        "revenue_share": ratio("revenue", money.exact_sum("revenue", over=Window.partitionBy())),
         "items_rank": F.rank().over(Window.orderBy(F.desc("items_sold"))).cast("long"),
         "revenue_rank": F.rank().over(Window.orderBy(F.desc("revenue"))).cast("long"),
     }
-    return totals.withColumns(standings).withColumns(money.reported("revenue"))
+    return totals.withColumns(standings)
 
 
 def ranked_products(star: Star) -> DataFrame:
@@ -52,21 +51,32 @@ def ranked_products(star: Star) -> DataFrame:
     )
     order = [F.desc("revenue"), "product_id"]
     earners = products.where("revenue > 0")
-    ranked = running_totals(earners, order, {"products": F.lit(1), "revenue": "revenue"})
+    exact, absurd = money.split("revenue")
+    amounts = {"products": F.lit(1), "exact": exact, "absurd": absurd}
+    ranked = running_totals(earners, order, amounts)
     ranked = running_totals(ranked, order, {"peers": F.lit(1)}, groups=[CATEGORY])
-    ahead, whole = (F.col("revenue_so_far") - F.col("revenue")) * 100, F.col("revenue_in_all")
+
+    def starts_within(percent: int) -> Column:
+        """Whether the products ahead earned less than this share. A tie is told exactly."""
+        leads = (
+            ((F.col(f"{name}_so_far") - amounts[name]) * 100 - F.col(f"{name}_in_all") * percent)
+            for name in ("exact", "absurd")
+        )
+        return sum(lead.cast("double") for lead in leads) < 0
+
     abc_class = (
-        F.when(ahead < whole * CLASS_A_PERCENT, "A")
-        .when(ahead < whole * CLASS_B_PERCENT, "B")
+        F.when(starts_within(CLASS_A_PERCENT), "A")
+        .when(starts_within(CLASS_B_PERCENT), "B")
         .otherwise("C")
     )
+    so_far, in_all = (F.expr(f"exact_{scope} + absurd_{scope}") for scope in ("so_far", "in_all"))
     return ranked.select(
         *products.columns,
         F.col("products_so_far").alias("overall_rank"),
         F.col("peers_so_far").alias("category_rank"),
-        ratio("revenue_so_far", whole).alias("cumulative_share"),
+        ratio(so_far, in_all).alias("cumulative_share"),
         abc_class.alias("abc_class"),
-    ).withColumns(money.reported("revenue"))
+    )
 
 
 def _product_sales(star: Star) -> DataFrame:

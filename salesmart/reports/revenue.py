@@ -27,7 +27,7 @@ def by_month(star: Star) -> DataFrame:
     """Orders and revenue per month, with each order's payment counted once per item."""
     months = _paid_orders(star).groupBy(*calendar("full_date", "year", "month"))
     totals = months.agg(F.count("*").alias("orders"), _item_grain_revenue().alias("revenue"))
-    return totals.withColumns(money.reported("revenue")).orderBy("year", "month")
+    return totals.orderBy("year", "month")
 
 
 def by_month_per_order(star: Star) -> DataFrame:
@@ -36,7 +36,7 @@ def by_month_per_order(star: Star) -> DataFrame:
     totals = months.agg(
         F.count("*").alias("orders"),
         F.count("payment_value").alias("paid_orders"),
-        money.total("payment_value").cast("double").alias("revenue"),
+        money.total("payment_value").alias("revenue"),
     )
     return totals.withColumn("mean_order_value", ratio("revenue", "paid_orders"))
 
@@ -49,7 +49,7 @@ def by_quarter(star: Star) -> DataFrame:
         F.sum("item_count").alias("items_sold"),
         _item_grain_revenue().alias("revenue"),
         money.total("payment_value").alias("order_grain_revenue"),
-    ).withColumns(money.reported("revenue", "order_grain_revenue"))
+    )
 
 
 def growth_by_state(star: Star) -> DataFrame:
@@ -61,10 +61,10 @@ def growth_by_state(star: Star) -> DataFrame:
     growth = {
         "month_ratio": ratio("revenue", F.lag("revenue", 1).over(over_time)),
         "year_ratio": ratio("revenue", F.lag("revenue", 12).over(over_time)),
-        "cumulative_revenue": F.sum("revenue").over(over_time),
+        "cumulative_revenue": money.exact_sum("revenue", over=over_time),
     }
     series = fill_gaps(totals, "month_start", "month", ["customer_state"])
-    return series.withColumns(growth).withColumns(money.reported("revenue", "cumulative_revenue"))
+    return series.withColumns(growth)
 
 
 def daily_trend(star: Star) -> DataFrame:
@@ -72,11 +72,11 @@ def daily_trend(star: Star) -> DataFrame:
 
     def moving_mean(days: int) -> Column:
         period = Window.orderBy("full_date").rowsBetween(1 - days, Window.currentRow)
-        mean = F.sum("revenue").over(period).cast("double") / days
+        mean = money.exact_sum("revenue", over=period) / days
         return F.when(F.count("*").over(period) == days, mean)
 
     means = {"mean_7_days": moving_mean(7), "mean_28_days": moving_mean(28)}
-    return _days(star).withColumns(means).withColumns(money.reported("revenue"))
+    return _days(star).withColumns(means)
 
 
 def seasonality(star: Star) -> DataFrame:
@@ -85,11 +85,12 @@ def seasonality(star: Star) -> DataFrame:
     totals = cells.agg(
         F.count("*").alias("days"),
         F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
+        money.exact_sum("revenue").alias("revenue"),
     )
     everything = Window.partitionBy()
     mean = ratio("revenue", "days")
-    overall_mean = ratio(F.sum("revenue").over(everything), F.sum("days").over(everything))
+    all_days = F.sum("days").over(everything)
+    overall_mean = ratio(money.exact_sum("revenue", over=everything), all_days)
     indexes = {"mean_revenue": mean, "seasonal_index": ratio(mean, overall_mean)}
     return totals.withColumns(indexes).drop("revenue")
 
@@ -123,11 +124,10 @@ def restatement(tables: silver.Silver, as_of: date) -> DataFrame:
     )
     differs = F.expr("orders_then != orders_now OR revenue_then != revenue_now")
     changes = {
-        "revenue_change": F.col("revenue_now") - F.col("revenue_then"),
+        "revenue_change": money.add("revenue_now", -F.col("revenue_then")),
         "restated": (F.col("orders_then") > 0) & differs,
     }
-    amounts = money.reported("revenue_then", "revenue_now", "revenue_change")
-    return months.withColumns(changes).withColumns(amounts)
+    return months.withColumns(changes)
 
 
 def _paid_orders(star: Star, *details: str) -> DataFrame:
@@ -135,7 +135,7 @@ def _paid_orders(star: Star, *details: str) -> DataFrame:
 
 
 def _item_grain_revenue() -> Column:
-    return money.total(money.times("payment_value", "item_count"))
+    return money.total("payment_value", times="item_count")
 
 
 def _days(star: Star) -> DataFrame:

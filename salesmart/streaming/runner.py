@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.datasets import Dataset
+from salesmart.functions import money
 from salesmart.operators.dedup import merge_copies
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Table
@@ -117,7 +118,10 @@ def add_once(totals: Table, amounts: DataFrame, key: str, batch_id: int) -> None
         _pass_over(amounts)
     else:
         both = amounts.unionByName(totals.read_or_empty(amounts.schema))
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name != key]
+        sums = [
+            (money.exact_sum if kind == "double" else F.sum)(name).alias(name)
+            for name, kind in both.drop(key).dtypes
+        ]
         totals.replace(both.groupBy(key).agg(*sums), batch_id=batch_id)
 
 

@@ -41,7 +41,7 @@ def track_category_sales(inbox: Inbox, products: DataFrame, totals: Table, check
 def category_sales(totals: Table) -> DataFrame:
     """The tracked totals in cents. They are stored unrounded, so batching cannot shift them."""
     in_cents = {name: or_zero(money.to_cents(name)) for name in ("revenue", "freight")}
-    return totals.read().withColumns(in_cents).withColumns(money.reported(*in_cents))
+    return totals.read().withColumns(in_cents)
 
 
 def track_daily_orders(inbox: Inbox, counts: Table, checkpoint: str) -> None:

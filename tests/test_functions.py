@@ -1,5 +1,4 @@
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,9 +68,11 @@ def test_fingerprints_tell_nulls_and_field_borders_apart(spark):
 @pytest.mark.parametrize(
     ("amounts", "total"),
     [
-        ([1.005], Decimal("1.01")),
-        ([-1.0, -0.005], Decimal("-1.01")),
-        ([1e15, 0.01, -1e15, None], Decimal("0.01")),
+        ([1.005], 1.01),
+        ([-1.0, -0.005], -1.01),
+        ([1e15, 0.01, -1e15, None], 0.01),
+        ([1e30, 0.015, -1e30], 0.02),
+        ([1e30, 5.0], 1e30),
         ([None], None),
     ],
 )
