@@ -1,8 +1,8 @@
 """What bad reviews complain about, and which sellers and categories each complaint follows."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ from salesmart.sources.scratch import materialize
 # A complaint word is in at least this many bad reviews, and this much likelier in them than others.
 MIN_MENTIONS = 3
 MIN_LIFT = 1.5
-VOCABULARY_SIZE = 5000
 WORDS_PER_TOPIC = 6
+# Every complaint word is hashed to a feature. With this many to choose from, few words share one.
+FEATURES_PER_WORD = 64
+MAX_FEATURES = 2**18
 
 COMPLAINT = "order_id string, topic int, topic_words string, weight double"
 
@@ -35,48 +37,53 @@ def comment_words(raw_reviews: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(COMMENT), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)
     reviews = cleaning.REVIEWS.apply(raw_reviews)
     return reviews.where(F.isnotnull(COMMENT) & F.col("review_score").between(1, 5)).select(
+        "review_id",
         "order_id",
         (F.col("review_score") <= BAD_SCORE).alias("bad"),
         F.array_distinct(words).alias("words"),
     )
 
 
-def complaint_vocabulary(comments: DataFrame) -> list[str]:
-    """The commonest words that set bad reviews apart; small talk would only blur the topics."""
+def complaint_vocabulary(comments: DataFrame) -> DataFrame:
+    """Every ``word`` that sets bad reviews apart; small talk would only blur the topics."""
     reviews = dict(comments.groupBy("bad").count().collect())
     rate_in_bad = F.col("in_bad") / reviews.get(True, 1)
     rate_in_others = F.col("in_others") / reviews.get(False, 1)
-    commonest = (
-        comments.withColumn("word", F.explode("words"))
+    return (
+        StopWordsRemover(inputCol="words", outputCol="meaningful", locale="en")
+        .transform(comments)
+        .withColumn("word", F.explode("meaningful"))
         .groupBy("word")
         .agg(F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_others"))
         .where((F.col("in_bad") >= MIN_MENTIONS) & (rate_in_bad >= MIN_LIFT * rate_in_others))
-        .orderBy(F.desc("in_bad"), "word")
-        .limit(VOCABULARY_SIZE)
     )
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return [row.word for row in commonest.collect() if row.word not in stop_words]
 
 
 def complaint_topics(comments: DataFrame, store: ModelStore, topics: int = 6) -> DataFrame:
     """The main ``topic`` of each bad review by latent Dirichlet allocation, with its top words.
 
-    A comment without any complaint word has a null topic.
+    A comment without any complaint word has a null topic. The vocabulary is a table of any size.
     """
-    vocabulary = complaint_vocabulary(comments)
-    telling = F.exists("words", lambda word: word.isin(vocabulary))
-    complaints = comments.where(F.col("bad") & telling)
-    vague = comments.where(F.col("bad") & ~telling).to(StructType.fromDDL(COMPLAINT))
-    if not vocabulary:
+    vocabulary = store.save_table(complaint_vocabulary(comments), "vocabulary")
+    bad = comments.where("bad").withColumn("review", F.struct("review_id"))
+    mentions = bad.select("review", "order_id", F.explode("words").alias("word"))
+    telling = lookup(mentions, vocabulary, "word", "semi").groupBy("review", "order_id")
+    complaints = materialize(telling.agg(F.collect_list("word").alias("words")))
+    vague = bad.join(complaints, "review", "anti").to(StructType.fromDDL(COMPLAINT))
+    words = vocabulary.count()
+    if not words:
         return vague
+    features = min(FEATURES_PER_WORD * words, MAX_FEATURES)
+    # The prior is spread over all features, so it is thinned to weigh what the words' would.
+    prior = min(words / features, 1) / topics
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        HashingTF(numFeatures=features, inputCol="words", outputCol="features"),
         LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1),
     ]
+    stages[-1].setTopicConcentration(prior)
     model = Pipeline(stages=stages).fit(complaints)
 
-    described = sorted(model.stages[-1].describeTopics(WORDS_PER_TOPIC).collect())
-    labels = [", ".join(vocabulary[at] for at in topic.termIndices) for topic in described]
+    labels = _topic_labels(model, vocabulary)
     mixes = model.transform(complaints).withColumn("mix", vector_to_array("topicDistribution"))
     topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     assigned = mixes.select(
@@ -91,6 +98,22 @@ def complaint_topics(comments: DataFrame, store: ModelStore, topics: int = 6) ->
     return stored
 
 
+def _topic_labels(model: PipelineModel, vocabulary: DataFrame) -> list[str]:
+    """For each topic, the commonest word behind each of its heaviest features."""
+    hashing, allocation = model.stages
+    described = sorted(allocation.describeTopics(WORDS_PER_TOPIC).collect())
+    heaviest = [topic.termIndices for topic in described]
+    named = (
+        hashing.transform(vocabulary.withColumn("words", F.array("word")))
+        .withColumn("feature", F.unwrap_udt("features")["indices"][0])
+        .where(F.col("feature").isin([feature for topic in heaviest for feature in topic]))
+        .groupBy("feature")
+        .agg(F.max_by("word", F.struct("in_bad", "word")))
+    )
+    names = dict(named.collect())
+    return [", ".join(names[at] for at in topic if at in names) for topic in heaviest]
+
+
 def topic_spread(complaints: DataFrame, silver: Silver) -> DataFrame:
     """The orders with each complaint: overall, per seller and per category.
 

@@ -307,6 +307,19 @@ def test_planted_complaints_are_traced_to_their_sellers(spark, tmp_path):
     assert "hello" not in careless.topic_words + slow.topic_words
 
 
+def test_a_rare_complaint_behind_thousands_of_commoner_words_gets_a_topic(spark, tmp_path):
+    # The comments are made up for the test.
+    common = [f"word{number}" for number in range(6_000)]
+    rows = [(f"c{at}", "common", True, common) for at in range(5)]
+    rows += [(f"r{at}", "rare", True, ["battery", "exploded", "the"]) for at in range(4)]
+    rows += [(None, "vague", True, ["the"])]
+    schema = "review_id string, order_id string, bad boolean, words array<string>"
+    store = ModelStore(spark, str(tmp_path), "topics")
+    topics = complaints.complaint_topics(spark.createDataFrame(rows, schema), store)
+    known = topics.selectExpr("order_id", "topic IS NOT NULL").distinct()
+    assert_rows(known, [("common", True), ("rare", True), ("vague", False)])
+
+
 def test_complaint_shares_add_up_in_every_scope(spark, odd_dir, empty_dir):
     spread = complaints.review_comment_topics(spark, odd_dir).toPandas()
     assert set(spread.scope) == {"overall", "seller", "category"}
