@@ -5,9 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from salesmart.operators.joins import union_all
+from salesmart.sources.frames import empty_frame
+
+_FINDINGS = "rule string, column_name string, row_count bigint"
+_COMPARING = ("unique", "foreign_key")
 
 
 @dataclass(frozen=True)
@@ -49,21 +53,41 @@ def violations(
 ) -> DataFrame:
     """One row per broken constraint: ``rule``, ``column_name`` and the offending ``row_count``.
 
-    ``parents`` holds the tables that the fields point to. Values are counted before they are
-    compared, so a key shared by many rows is shuffled once per task.
+    ``parents`` holds the tables that the fields point to. The rows are scanned once: each value
+    that needs comparing, and each that is wrong in itself, becomes an entry of one ledger, and the
+    parents' keys are stacked below. Entries merge before the shuffle, so a key shared by many rows
+    is shuffled once per task.
     """
-    findings = [_missing_or_too_long(rows, fields)]
-    for field in fields:
-        if not (field.unique or field.points_to):
-            continue
-        counts = rows.where(F.isnotnull(field.name)).groupBy(field.name).count()
-        if field.unique:
-            findings.append(counts.where("count > 1").select(_finding("unique", field), "count"))
-        if field.points_to:
-            dangling = counts.join(parents[field.points_to], field.name, "left_anti")
-            findings.append(dangling.select(_finding("foreign_key", field), "count"))
-    by_constraint = union_all(findings).groupBy("finding.rule", "finding.column_name")
-    return by_constraint.agg(F.sum("count").alias("row_count"))
+    checks = [(rule, field) for field in fields for rule in _rules(field)]
+    if not checks:
+        return empty_frame(rows.sparkSession, StructType.fromDDL(_FINDINGS))
+    types = sorted({field.type.simpleString() for rule, field in checks if rule in _COMPARING})
+
+    def entry(number: int) -> str:
+        rule, field = checks[number]
+        own = field.type.simpleString() if rule in _COMPARING else None
+        values = (
+            f"CAST({field.name if kind == own else 'NULL'} AS {kind}) AS value_{at}"
+            for at, kind in enumerate(types)
+        )
+        return f"struct({', '.join([f'{number} AS number', *values])})"
+
+    entries = (f"if({_rules(f)[rule]}, {entry(at)}, NULL)" for at, (rule, f) in enumerate(checks))
+    ledger = [rows.selectExpr(f"explode(array({', '.join(entries)})) AS entry", "1 AS uses")]
+    ledger += [
+        parents[field.points_to].selectExpr(f"{entry(at)} AS entry", "0 AS uses")
+        for at, (rule, field) in enumerate(checks)
+        if rule == "foreign_key"
+    ]
+    counted = union_all(ledger).where("entry IS NOT NULL").select("entry.*", "uses")
+    return (
+        counted.groupBy(counted.columns[:-1])
+        .agg(F.sum("uses").alias("uses"), (F.min("uses") == 0).alias("has_parent"))
+        .withColumn("rule", F.lit([rule for rule, _ in checks])[F.col("number")])
+        .where("NOT has_parent AND uses > if(rule = 'unique', 1, 0)")
+        .groupBy("rule", F.lit([f.name for _, f in checks])[F.col("number")].alias("column_name"))
+        .agg(F.sum("uses").alias("row_count"))
+    )
 
 
 def enforce(
@@ -79,16 +103,13 @@ def enforce(
         raise ConstraintViolation(f"{table_name} breaks {details}")
 
 
-def _finding(rule: str, field: Field) -> Column:
-    return F.expr(f"struct('{rule}' AS rule, '{field.name}' AS column_name)").alias("finding")
-
-
-def _missing_or_too_long(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    tests = [(F.isnull(f.name), _finding("required", f)) for f in fields if f.required]
-    tests += [
-        (F.length(f.name) > f.max_length, _finding("max_length", f)) for f in fields if f.max_length
-    ]
-    found = F.array(*(F.when(broken, finding) for broken, finding in tests))
-    found = found.cast("array<struct<rule: string, column_name: string>>")
-    offending = rows.select(F.explode(found).alias("finding"), F.lit(1).alias("count"))
-    return offending.where(F.isnotnull("finding"))
+def _rules(field: Field) -> dict[str, str]:
+    """The field's rules, each with the SQL condition under which a row has to be looked at."""
+    name = field.name
+    rules = {
+        "required": field.required and f"{name} IS NULL",
+        "max_length": field.max_length and f"length({name}) > {field.max_length}",
+        "unique": field.unique and f"{name} IS NOT NULL",
+        "foreign_key": field.points_to and f"{name} IS NOT NULL",
+    }
+    return {rule: condition for rule, condition in rules.items() if condition}
