@@ -20,6 +20,7 @@ from salesmart.functions.parsing import to_number, to_time
 from salesmart.operators.dedup import distinct_rows, first_version
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import exact_median
+from salesmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -140,8 +141,17 @@ def clean_payments(raw: DataFrame) -> DataFrame:
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
-    """One row per review, with missing scores filled by the median so that means are not biased."""
-    return fill_scores(REVIEWS.apply(raw), exact_median(given_scores(raw), "review_score"))
+    """One row per review, with missing scores filled by the median so that means are not biased.
+
+    The median is measured at once. If ``raw`` has only the columns that this takes, the reviews
+    that were deduplicated for it are the result too.
+    """
+    scores = given_scores(raw)
+    if REVIEWS.identified(raw).columns == scores.columns:
+        reviews = scores = materialize(scores)
+    else:
+        reviews = REVIEWS.apply(raw)
+    return fill_scores(reviews, exact_median(scores, "review_score"))
 
 
 def clean_products(
