@@ -1,6 +1,7 @@
 """Sales rows from a stream of items and a stream of orders, whichever side comes first."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ class SalesStream:
     An item may wait for its order without any time limit. A stream-to-stream join would then keep
     every item in state forever, and all items of a large order in one partition. Here only the
     orders and the items still waiting are kept, in tables, and each batch is an ordinary join that
-    Spark can split.
+    Spark can split. The known orders and the measures are scanned once per batch and cut down to
+    the batch's order ids; while those are few enough to broadcast, neither is shuffled.
     """
 
     def __init__(self, spark: SparkSession, uri: str):
@@ -35,30 +37,36 @@ class SalesStream:
     def run(self, items: Inbox, orders: Inbox, measures: DataFrame) -> None:
         """Process the new files of both inboxes. Order exports must arrive in order and whole.
 
-        ``measures`` gives the ``payment_value`` and ``review_score`` of each ``order_id``.
+        ``measures`` gives the ``payment_value`` and ``review_score`` of each ``order_id``. It is
+        computed once, when the first batch needs it.
         """
         version = F.struct("order_id", "customer_id", "order_status", PURCHASED, EXPORT_DATE)
         versions = orders.stream(self.spark, ORDERS).select(version.alias("version"))
         units = unseen_items(items.stream(self.spark, ORDER_ITEMS))
         units = units.select(F.struct(*ITEM_COLUMNS).alias("item"))
         arrivals = units.unionByName(versions, allowMissingColumns=True)
-        drain_stored_batches(arrivals, partial(self._match, measures), self.checkpoint)
+        stored_measures = cache(partial(materialize, measures))
+        drain_stored_batches(arrivals, partial(self._match, stored_measures), self.checkpoint)
 
-    def _match(self, measures: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+    def _match(self, measures: Callable[[], DataFrame], arrivals: DataFrame, batch_id: int) -> None:
         """The waiting items change last, so a replay finds the inputs of every unfinished step."""
         if holds_batch(self.waiting_items, batch_id):
             return
 
-        orders = dated_orders(clean_orders(arrivals.select("version.*")))
-        headers = orders.join(measures, "order_id", "left")
-        headers = headers.select("order_id", "customer_id", "full_date", *ORDER_MEASURES)
-        seen = self.known_orders.read_or_empty(headers.schema)
-        append_once(self.known_orders, headers.join(seen, "order_id", "left_anti"), batch_id)
-
+        versions = arrivals.select("version.*")
         items = arrivals.where(F.isnotnull("item")).select("item.*")
         items = items.unionByName(self.waiting_items.read_or_empty(items.schema))
-        # The known orders far outnumber a batch, so one stored join with them serves both tables.
-        sought = materialize(lookup(items, self.known_orders.read(), "order_id", "left"))
-        found = F.isnotnull("customer_id")
-        append_once(self.sales, sought.where(found).select(*FACT_COLUMNS), batch_id)
-        self.waiting_items.replace(sought.where(~found).select(*ITEM_COLUMNS), batch_id=batch_id)
+        wanted = materialize(items.select("order_id").union(versions.select("order_id")).distinct())
+
+        orders = dated_orders(clean_orders(versions))
+        headers = orders.join(measures().join(wanted, "order_id", "semi"), "order_id", "left")
+        headers = headers.select("order_id", "customer_id", "full_date", *ORDER_MEASURES)
+        history = self.known_orders.read_or_empty(headers.schema)
+        seen = materialize(history.join(wanted, "order_id", "semi"))
+        if not holds_batch(self.known_orders, batch_id):
+            unseen = self.known_orders.stage(headers.join(seen, "order_id", "left_anti"))
+            self.known_orders.publish(unseen, unseen.base.folders, batch_id=batch_id)
+            seen = seen.unionByName(self.known_orders.preview(unseen))
+
+        append_once(self.sales, lookup(items, seen, "order_id").select(*FACT_COLUMNS), batch_id)
+        self.waiting_items.replace(lookup(items, seen, "order_id", "anti"), batch_id=batch_id)
