@@ -41,6 +41,10 @@ class Commands:
         days = IncrementalLoad(self.lake).run(self.options.through)
         print(json.dumps({"loaded_days": [day.isoformat() for day in days]}, indent=2))
 
+    def compact(self) -> None:
+        """Merge the rows and corrections that increments have added into whole months."""
+        print(json.dumps({"compacted_months": self.lake.warehouse.compact()}, indent=2))
+
     def stream(self) -> None:
         """Let a streaming job take in the export files that have arrived since its last run."""
         streams = Streams(self.lake, self.config.location("inbox"), self.config.location("streams"))
@@ -82,10 +86,15 @@ class Commands:
             raise SystemExit(f"{name} needs --test-from, the first day that it may not learn from")
 
     def export(self) -> None:
-        """Copy the star schema to the database and compare what arrived with what was sent."""
-        database = self.config.database()
-        delivery.export_star(self.lake.warehouse, database)
-        if differing := delivery.differing_tables(self.lake.warehouse, database):
+        """Bring the database up to date with the star schema and check what arrived."""
+        warehouse, database = self.lake.warehouse, self.config.database()
+        if self.options.full:
+            delivery.export_star(warehouse, database)
+            differing = delivery.differing_tables(warehouse, database)
+        else:
+            delivery.export_changes(warehouse, database)
+            differing = delivery.miscounted_tables(warehouse, database)
+        if differing:
             raise SystemExit(f"The database differs from the warehouse in {', '.join(differing)}")
 
     def unused(self) -> None:
@@ -122,6 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=job.STAGES, help="run only these stages")
     increment = command(Commands.increment)
     increment.add_argument("--through", type=date.fromisoformat, default=date.max)
+    command(Commands.compact)
     command(Commands.stream, output).add_argument("name", choices=Streams.JOBS)
     command(Commands.audit)
     report = command(Commands.report, output)
@@ -132,7 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
     train = command(Commands.train, output)
     train.add_argument("name", choices=sorted(TESTED_BY_DATE | ON_ALL_DATA))
     train.add_argument("--test-from", type=date.fromisoformat, help="hold out this day and later")
-    command(Commands.export)
+    export = command(Commands.export)
+    export.add_argument("--full", action="store_true", help="resend and read back every row")
     command(Commands.unused)
     return parser
 

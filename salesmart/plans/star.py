@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import lookup
 from salesmart.plans import facts, silver
 from salesmart.plans.dimensions import members
-from salesmart.plans.star_schema import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIM_SELLER,
-    FACT_SALES,
-    GoldTable,
-)
+from salesmart.plans.star_schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, GoldTable
 from salesmart.plans.warehouse import Warehouse
 
 
@@ -61,7 +54,7 @@ class StoredStar:
 
     def __init__(self, warehouse: Warehouse, months: Collection[str] | None = None):
         self._warehouse = warehouse
-        self._fact = warehouse.table(FACT_SALES).read(months)
+        self._fact = warehouse.fact(months)
 
     def items(self, *details: str) -> DataFrame:
         return self._described(self._fact, details)

@@ -7,6 +7,7 @@ load it took in, which is all that a restart needs to know.
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from functools import partial
 
@@ -24,6 +25,13 @@ from salesmart.operators.constraints import (
 from salesmart.operators.joins import lookup, union_all
 from salesmart.operators.keys import next_keys
 from salesmart.plans.dimensions import candidates
+from salesmart.plans.fact_folders import (
+    CORRECTED_MONTH,
+    PURCHASE_MONTH,
+    REVISION,
+    is_correction,
+    read_folders,
+)
 from salesmart.plans.facts import ITEM_COLUMNS, ORDER_MEASURES, order_headers
 from salesmart.plans.silver import Silver
 from salesmart.plans.star_schema import (
@@ -42,7 +50,6 @@ from salesmart.sources.tables import Draft, Table, partition_of
 
 log = logging.getLogger(__name__)
 
-PURCHASE_MONTH = "purchase_month"
 UNDATED = "undated"
 LOAD_LOG = "load_id string, table_name string, rows_written bigint"
 DESCRIPTION = (
@@ -75,7 +82,12 @@ class Warehouse:
         return Table(self.spark, child(self.uri, "quarantine", gold.name))
 
     def read(self, gold: GoldTable) -> DataFrame:
-        return self.table(gold).read()
+        return self.fact() if gold is FACT_SALES else self.table(gold).read()
+
+    def fact(self, months: Collection[str] | None = None, with_month: bool = False) -> DataFrame:
+        """The sales of all months, or of some such as ``2024-01``, with corrections applied."""
+        table = self.table(FACT_SALES)
+        return read_folders(table, table.folders(months), with_month)
 
     def snapshot(self) -> Snapshot:
         """The five tables as they are now. Later loads do not show in them."""
@@ -210,16 +222,44 @@ class Warehouse:
         self._publish(FACT_SALES, draft, keep, loads_start_after=[*earlier, last_key], **notes)
         return draft.row_count
 
-    def replace_months(self, sales: DataFrame, months: Collection[str]) -> int:
-        """Replace the named partitions of the fact by ``sales`` that already have their keys."""
+    def rebuild_fact(self, sales: DataFrame, increment: int) -> None:
+        """Replace the fact by the ``sales`` of an increment, which already have their keys."""
         draft = self._stage_fact(sales, key=F.col(FACT_SALES.key))
-        others = [folder for folder in draft.base.folders if partition_of(folder) not in months]
-        self._publish(FACT_SALES, draft, others, loads_start_after=[0], keys_given=True)
-        return draft.row_count
+        self._publish(FACT_SALES, draft, increment=increment)
+
+    def amend_fact(self, added: DataFrame, corrected: DataFrame, increment: int) -> None:
+        """Write only an increment's rows: new ones, and ones that may replace a stored version."""
+        revision = F.lit(self.table(FACT_SALES).current().number + 1).alias(REVISION)
+        versions = corrected.hint("rebalance", PURCHASE_MONTH).select(
+            *FACT_SALES.schema.names, revision, F.col(PURCHASE_MONTH).alias(CORRECTED_MONTH)
+        )
+        draft, corrections = together(
+            self.spark,
+            partial(self._stage_fact, added, key=F.col(FACT_SALES.key)),
+            partial(self._stage, FACT_SALES, versions, partition_by=CORRECTED_MONTH),
+        )
+        keep = [*draft.base.folders, *corrections.folders]
+        notes = {"increment": increment, "rows_corrected": corrections.row_count}
+        self._publish(FACT_SALES, draft, keep, corrections.metrics["last_key"], **notes)
 
-    def has_given_keys(self) -> bool:
-        """Whether the fact's keys came with its rows, instead of being numbered by a load."""
-        return "keys_given" in self.table(FACT_SALES).current().notes
+    def compact(self) -> list[str]:
+        """Rewrite each month that increments have amended as one folder, and return those months.
+
+        No row changes. Reports then read fewer files and have no corrections to apply.
+        """
+        stored = self.table(FACT_SALES).current()
+        parts = Counter(map(partition_of, stored.folders))
+        months = {partition_of(folder) for folder in stored.folders if is_correction(folder)}
+        months |= {month for month, count in parts.items() if count > 1}
+        if months:
+            draft = self._stage_fact(self.fact(months, with_month=True), F.col(FACT_SALES.key))
+            others = [folder for folder in stored.folders if partition_of(folder) not in months]
+            self.table(FACT_SALES).publish(draft, others, **stored.notes)
+        return sorted(months)
+
+    def last_increment(self) -> int | None:
+        """The number of the increment that wrote the fact last; None after a snapshot load."""
+        return self.table(FACT_SALES).current().notes.get("increment")
 
     def reject_orders(self, silver: Silver) -> None:
         """Quarantine the orders whose items the fact leaves out because their id is too long."""
@@ -244,7 +284,7 @@ class Warehouse:
 
     def sales(self, months: Collection[str] | None = None) -> DataFrame:
         """The fact, or some of its months such as ``2024-01``, joined to its four dimensions."""
-        sales = self.table(FACT_SALES).read(months)
+        sales = self.fact(months)
         for dimension in DIMENSIONS:
             sales = lookup(sales, self.read(dimension), dimension.key, "left")
         return sales
@@ -256,9 +296,13 @@ class Warehouse:
         return self.read(FACT_SALES).withColumn("load_number", F.size(begun))
 
     def create_views(self) -> None:
-        """Register the five tables under their names, for SQL in this session."""
-        for gold in GOLD_TABLES:
-            self.read(gold).createOrReplaceTempView(gold.name)
+        """Register the five tables under their names, for SQL in this session.
+
+        The fact also has ``purchase_month``. A query that filters on it reads only those months.
+        """
+        self.fact(with_month=True).createOrReplaceTempView(FACT_SALES.name)
+        for dimension in DIMENSIONS:
+            self.read(dimension).createOrReplaceTempView(dimension.name)
 
     def audit(self) -> DataFrame:
         """Check all stored rows against every constraint. A sound warehouse gives no rows."""
@@ -298,13 +342,20 @@ class Warehouse:
             enforce(gold.name, table.preview(draft), gold.fields, self._parents(gold))
         return draft
 
-    def _publish(self, gold: GoldTable, draft: Draft, keep: Collection[str] = (), **notes) -> None:
+    def _publish(
+        self,
+        gold: GoldTable,
+        draft: Draft,
+        keep: Collection[str] = (),
+        last_kept_key: int | None = None,
+        **notes,
+    ) -> None:
         stored_last_key = draft.base.notes.get("last_key", 0) if keep else 0
         self.table(gold).publish(
             draft,
             keep,
             constraints=_constraints(gold),
-            last_key=max(draft.metrics["last_key"] or 0, stored_last_key),
+            last_key=max(draft.metrics["last_key"] or 0, last_kept_key or 0, stored_last_key),
             rows_written=draft.row_count,
             **notes,
         )

@@ -75,15 +75,15 @@ class Table:
     def exists(self) -> bool:
         return self.current().number > 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, or only the named partitions. Later writes do not show."""
-        version = self.current()
-        if not version.number:
-            raise MissingTable(f"There is no table at {self.uri}")
-        folders = version.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
-        return self._scan(version.schema, folders)
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not show."""
+        version = self._existing()
+        return self.scan(version.schema, version.folders)
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that make up the table now, or only those of the named partitions."""
+        folders = self._existing().folders
+        return [each for each in folders if partitions is None or partition_of(each) in partitions]
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         return self.read() if self.exists() else empty_frame(self.spark, schema)
@@ -110,9 +110,11 @@ class Table:
 
         The whole table is rewritten, which suits audits and quarantines.
         """
-        outdated = (rows if replacing is None else replacing).select(*keys)
-        others = self.read_or_empty(rows.schema).join(outdated, keys, "left_anti")
-        self.replace(rows.unionByName(others))
+        if self.exists():
+            outdated = (rows if replacing is None else replacing).select(*keys)
+            others = self.read().join(outdated, keys, "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        self.replace(rows)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None, **metrics: Column) -> Draft:
         """Write rows out of sight, measuring their number and other aggregates on the way."""
@@ -131,7 +133,7 @@ class Table:
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft as they were written, to check them before they are published."""
-        return self._scan(draft.schema, draft.folders)
+        return self.scan(draft.schema, draft.folders)
 
     def publish(self, draft: Draft, keep: Collection[str] = (), **notes) -> None:
         """Make the draft and the folders to ``keep`` the table's content, with new notes.
@@ -154,11 +156,17 @@ class Table:
         data = child(self.uri, "data")
         return [child(data, name) for name in self._storage.folders(data) if name not in used]
 
-    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+    def scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(child(self.uri, f) for f in folders))
 
+    def _existing(self) -> Version:
+        version = self.current()
+        if not version.number:
+            raise MissingTable(f"There is no table at {self.uri}")
+        return version
+
 
 def partition_of(folder: str) -> str:
     """The partition value in a folder name such as ``data/3f9c/purchase_month=2024-01-01``."""

@@ -102,6 +102,7 @@ def test_a_model_is_trained_and_stored(spark, result_of, home, name):
 def test_a_sound_warehouse_passes_the_audit_and_the_export(home, capsys):
     main([str(home / "warehouse.toml"), "audit"])
     assert "fact_sales" in capsys.readouterr().out
+    main([str(home / "warehouse.toml"), "export", "--full"])
     main([str(home / "warehouse.toml"), "export"])
 
 
@@ -109,6 +110,8 @@ def test_increments_can_take_over_from_snapshots(result_of, home, capsys):
     main([str(home / "warehouse.toml"), "increment"])
     assert json.loads(capsys.readouterr().out) == {"loaded_days": ["2024-09-03"]}
     assert_defined(result_of("report", "geo_sales"), home / "expected", "geo_sales")
+    main([str(home / "warehouse.toml"), "compact"])
+    assert json.loads(capsys.readouterr().out) == {"compacted_months": []}
     main([str(home / "warehouse.toml"), "unused"])
     assert "/gold/fact_sales/data/" in capsys.readouterr().out
 
@@ -118,7 +121,8 @@ def test_the_example_configuration_is_complete(monkeypatch):
     monkeypatch.setenv("SALESMART_DB_PASSWORD", "not-a-secret")
     config = Config.read(Path(__file__).parents[1] / "warehouse.example.toml")
     assert len(config.job(EXPORT_DAYS[0]).sources) == 8
-    assert config.database().properties == {"user": "loader", "password": "not-a-secret"}
+    login = {"user": "loader", "password": "not-a-secret"}
+    assert config.database().properties == {**login, "driver": "org.postgresql.Driver"}
     assert "not-a-secret" not in repr(config.database())
 
 

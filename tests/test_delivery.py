@@ -1,26 +1,57 @@
 """Delivery to a database, tested on a Derby database inside the test's own process."""
 
+import shutil
+import subprocess
+import sys
 import uuid
+from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 
 from salesmart.plans import delivery
 from salesmart.plans.star_schema import DIM_SELLER, DIMENSIONS, FACT_SALES, GOLD_TABLES
-from salesmart.sources.database import Database, Shipment
+from salesmart.sources.database import Database, Mode, Shipment
 from salesmart.sources.frames import small_frame
 from tests.support import assert_rows, rows_of
 
 SELLERS = [(1, "a", "SÃO FÉLIX ", "😀😀"), (2**40, "b", None, "")]
 
+STUB_DRIVER = """
+import java.sql.*;
+import java.util.Properties;
+
+public class Stub implements Driver {
+    public Connection connect(String url, Properties given) throws SQLException {
+        if (acceptsURL(url)) throw new SQLException("the stub was reached");
+        return null;
+    }
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:stub:"); }
+    public DriverPropertyInfo[] getPropertyInfo(String url, Properties given) { return null; }
+    public int getMajorVersion() { return 1; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
+CONNECT_TO_STUB = """
+import sys
+from salesmart.session import build_session
+from salesmart.sources.database import Database
+
+spark = build_session({"spark.master": "local[1]", "spark.jars": sys.argv[1]})
+Database("jdbc:stub:sales", {"driver": "Stub"}).execute(spark)
+"""
+
 
 @pytest.fixture
 def database() -> Database:
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
-def write_sellers(spark, database: Database, rows: list[tuple]) -> None:
+def write_sellers(spark, database: Database, rows: list[tuple], mode: Mode = Mode.REPLACE) -> None:
     sellers = small_frame(spark, rows, DIM_SELLER.schema)
-    database.write([Shipment("t", DIM_SELLER.fields, sellers)], replace=True)
+    database.write([Shipment("t", DIM_SELLER.fields, sellers, mode)])
 
 
 def table_names(spark, database: Database) -> set[str]:
@@ -42,18 +73,39 @@ def test_the_star_arrives_unchanged_and_replaces_what_was_there(spark, odd_wareh
     assert table_names(spark, database) == {gold.name for gold in GOLD_TABLES}
 
 
-def test_tables_with_enforced_references_can_be_replaced(spark, odd_warehouse, database):
+def test_created_tables_enforce_their_keys_and_can_be_replaced(spark, odd_warehouse, database):
     delivery.export_star(odd_warehouse, database)
-    for name, key in ((dimension.name, dimension.key) for dimension in DIMENSIONS):
-        database.execute(
-            spark,
-            f'ALTER TABLE {name} ADD UNIQUE ("{key}")',
-            f'ALTER TABLE fact_sales ADD FOREIGN KEY ("{key}") REFERENCES {name} ("{key}")',
-        )
+    refused = {
+        'UPDATE fact_sales SET "order_item_sk" = 1': "duplicate key",
+        'UPDATE dim_seller SET "seller_id" = NULL': "cannot accept a NULL",
+        **{f'UPDATE fact_sales SET "{each.key}" = -1': "foreign key" for each in DIMENSIONS},
+    }
+    for statement, complaint in refused.items():
+        with pytest.raises(Exception, match=complaint):
+            database.execute(spark, statement)
     delivery.export_star(odd_warehouse, database)
     assert delivery.differing_tables(odd_warehouse, database) == []
 
 
+@pytest.mark.parametrize(("mode", "city"), [(Mode.UPSERT, "NEW"), (Mode.INSERT_UNSEEN, None)])
+def test_rows_with_a_stored_key_replace_it_or_are_left_out(spark, database, mode, city):
+    write_sellers(spark, database, SELLERS)
+    write_sellers(spark, database, [(2**40, "b", "NEW", ""), (3, "c", "X", "AA")], mode)
+    expected = [SELLERS[0], (2**40, "b", city, ""), (3, "c", "X", "AA")]
+    assert_rows(database.read(spark, "t", "seller_key"), expected)
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_driver_that_comes_only_with_jars_is_reached(tmp_path):
+    (tmp_path / "Stub.java").write_text(STUB_DRIVER)
+    subprocess.run(["javac", "Stub.java"], cwd=tmp_path, check=True)
+    with ZipFile(tmp_path / "stub.jar", "w") as jar:
+        jar.write(tmp_path / "Stub.class", "Stub.class")
+    command = [sys.executable, "-c", CONNECT_TO_STUB, tmp_path / "stub.jar"]
+    ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=120)
+    assert b"the stub was reached" in ended.stderr
+
+
 def test_the_fact_can_be_sent_in_parts(spark, odd_warehouse, database):
     delivery.export_star(odd_warehouse, database, DIMENSIONS)
     delivery.export_months(odd_warehouse, database, {"2024-01"}, replace=True)

@@ -3,18 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.datasets import SELLERS
+from salesmart.models.recommendations import popularity_rankings, recommend
+from salesmart.operators.constraints import violations
 from salesmart.operators.dedup import first_version
 from salesmart.operators.joins import lookup
 from salesmart.plans import facts, silver, star
+from salesmart.plans.star_schema import DIMENSIONS, FACT_SALES
 from salesmart.reports import revenue
 from salesmart.reports.catalog import ON_SILVER, ON_STAR
+from salesmart.sources.scratch import materialize
 from salesmart.streaming.runner import Inbox, drain_stored_batches, first_sightings
+from salesmart.streaming.sales import SalesStream
+from tests.marketplace import EXPORT_DAYS, odd_marketplace, write_export
 from tests.support import executed_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 # Lets a few hundred kilobytes count as the skew that hundreds of megabytes are on a cluster.
 SMALL_SKEW = {
     "spark.sql.shuffle.partitions": "32",
@@ -49,6 +57,62 @@ def test_a_stream_merges_copies_and_joins_its_batches_adaptively(spark, tmp_path
     assert "AdaptiveSparkPlan" in planned(batch.join(copies, "seller_id"))
 
 
+def test_all_buyers_asking_for_the_same_ranking_are_split(spark):
+    history = spark.range(0, 60_000, 1, 16).selectExpr(
+        "md5(string(id)) AS customer_unique_id",
+        "string(id % 50) AS product_id",
+        "string(id % 50) AS product_category_name",
+    )
+    rankings = materialize(popularity_rankings(history))
+    with settings(spark, NO_BROADCASTS | SMALL_SKEW):
+        plan = executed_plan(recommend(history, rankings, 1).groupBy("product_id").count())
+    assert re.search(r"Join\(skew=true\) \[_route\S+ ranking", plan)
+
+
+def test_a_batch_of_sales_scans_the_history_once_without_shuffling_it(spark, tmp_path, monkeypatch):
+    stream, inboxes = SalesStream(spark, tmp_path), ("raw_order_items", "raw_orders")
+    history = spark.range(100_000).selectExpr("md5(string(id)) AS order_id", "1D AS payment_value")
+    others = "'c' AS customer_id", "current_date AS full_date", "5D AS review_score"
+    history = history.selectExpr("*", *others)
+    stream.known_orders.replace(history)
+    history.write.parquet(str(tmp_path / "measures"))
+    measures = spark.read.parquet(str(tmp_path / "measures")).drop("customer_id", "full_date")
+    for name in inboxes:
+        (tmp_path / name).mkdir()
+        for day in EXPORT_DAYS[:2]:
+            rows = [row for row in odd_marketplace()[name] if row[-1] == day]
+            write_export(tmp_path / name / f"{day}.parquet", name, rows)
+
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(planned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with settings(spark, WHOLE_PATHS | {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        stream.run(*(Inbox(tmp_path / name, files_per_batch=1) for name in inboxes), measures)
+    scans = [plan for plan in plans if "/known_orders/" in plan and "LeftSemi" in plan]
+    first_folder = stream.known_orders.folders()[0]
+    assert len(scans) == sum(first_folder in plan for plan in plans) == 2
+    assert not any("hashpartitioning" in plan for plan in scans)
+    assert sum("/measures" in plan for plan in plans) == 1
+
+
+def test_all_constraints_of_the_fact_are_checked_in_one_scan(spark, odd_warehouse):
+    parents = {dimension.name: odd_warehouse.read(dimension) for dimension in DIMENSIONS}
+    with settings(spark, NO_BROADCASTS | WHOLE_PATHS):
+        plan = planned(violations(odd_warehouse.fact(), FACT_SALES.fields, parents))
+    assert len(re.findall("FileScan.*/fact_sales/", plan)) == 1
+    assert plan.count("Exchange") == 2
+
+
+def test_sql_for_one_month_reads_one_partition(spark, odd_warehouse):
+    odd_warehouse.create_views()
+    month = spark.sql("SELECT * FROM fact_sales WHERE purchase_month = '2024-01'")
+    assert sorted(month.inputFiles()) == sorted(odd_warehouse.fact(["2024-01"]).inputFiles()) != []
+
+
 def test_copies_are_merged_before_they_are_shuffled(spark, odd_dir):
     for cleaned in (silver.orders(spark, odd_dir), silver.order_items(spark, odd_dir)):
         _, before_the_only_shuffle = planned(cleaned).split("Exchange")
@@ -56,7 +120,7 @@ def test_copies_are_merged_before_they_are_shuffled(spark, odd_dir):
 
 
 def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, odd_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, WHOLE_PATHS):
         plan = planned(revenue.monthly_revenue(spark, odd_dir))
     tables = sorted(re.findall(r"/(raw_\w+)\.parquet", plan))
     assert tables == ["raw_order_items", "raw_order_payments", "raw_orders"]
