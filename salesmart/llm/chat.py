@@ -101,7 +101,8 @@ def read_back(segments: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     order = "conv_id", F.asc_nulls_last("first_turn"), "continuation"
-    return segments.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(summarise, schema)
+    in_order = segments.repartition("conv_id").sortWithinPartitions(*order)
+    return in_order.mapInArrow(summarise, schema)
 
 
 def _segment_rows(segments: list[tuple[dict, Transcript]], encoder: Encoder) -> list[dict]:

@@ -68,7 +68,8 @@ def typed_parts(records: Iterable[Mapping | None] | None) -> list[Part]:
     split between them is still found and escaped.
     """
     parts = []
-    for kind, run in groupby(filter(None, records or ()), lambda r: _TYPES.get(r["type"], Document)):
+    present = filter(None, records or ())
+    for kind, run in groupby(present, lambda record: _TYPES.get(record["type"], Document)):
         if kind is Text:
             parts.append(Text("".join(record["text"] or "" for record in run)))
         else:

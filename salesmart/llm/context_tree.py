@@ -67,7 +67,7 @@ def code_lengths(learned: DataFrame, wanted: DataFrame, depth: int) -> DataFrame
 
     chance = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(1 - F.col("p_one"))
     asked = decisions.where("uses > 0").join(mixed, "node")
-    return asked.groupBy("token").agg(F.max("uses").alias("uses"), F.sum(-F.log2(chance)).alias("bits"))
+    return asked.groupBy("token", "uses").agg(F.sum(-F.log2(chance)).alias("bits"))
 
 
 def _decisions(grams: DataFrame, depth: int) -> DataFrame:
@@ -82,7 +82,7 @@ def _decisions(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _weighted_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
-    """From the roots down, each node's weighted chance of a ``one`` and the weight left ``deeper``."""
+    """From the roots down: each node's weighted chance of a ``one``, and the weight ``deeper``."""
     below = decisions.selectExpr("node", "seen * (1 - bit) AS zeros", "seen * bit AS ones")
     levels = []
     for _ in range(depth + 1):

@@ -112,7 +112,8 @@ def find_secrets(text: str, reach: int = 200) -> list[Finding]:
     spans += np.searchsorted(breaks, spans[:, :1]) * (reach + 1)
 
     secret = np.array([each.part == SECRET for each in candidates])
-    linked = np.where(secret, _meets(spans, spans[~secret], reach), _meets(spans, spans[secret], reach))
+    near_secret, near_other = (_meets(spans, spans[side], reach) for side in (secret, ~secret))
+    linked = np.where(secret, near_other, near_secret)
     findings, credential, reached = [], 0, -math.inf
     for candidate, (start, end), is_linked in zip(candidates, spans.tolist(), linked):
         if is_linked:

@@ -43,7 +43,7 @@ def build(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarr
 def robust_prune(
     vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """For each node, take the nearest candidate left and drop those ``alpha`` times nearer to it."""
+    """Keep taking a node's nearest candidate, and drop those ``alpha`` times nearer to that."""
     kept = np.full((len(nodes), degree), -1)
     for first in range(0, len(nodes), _AT_ONCE):
         own, offered = nodes[first : first + _AT_ONCE], candidates[first : first + _AT_ONCE]
@@ -127,7 +127,7 @@ def range_search(
 def _link_back(
     vectors: np.ndarray, graph: np.ndarray, new: np.ndarray, degree: int, alpha: float
 ) -> None:
-    """Offer each node the nearest of the new nodes that chose it, and prune where lists overflow."""
+    """Offer each node the nearest new nodes that chose it, and prune the lists that overflow."""
     row, column = np.nonzero(graph[new] >= 0)
     sources, chosen = new[row], graph[new][row, column]
     order = np.lexsort((-np.einsum("ij,ij->i", vectors[sources], vectors[chosen]), chosen))

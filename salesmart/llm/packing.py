@@ -87,7 +87,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets)
 
 
 def _place(shard: pa.Table, capacity: int, steps: float) -> pa.Table:

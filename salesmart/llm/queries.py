@@ -56,7 +56,9 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_dropped")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     documents = read_as_written(spark, data_dir, "documents")
     encoder = Encoder.load(VOCABULARY, tokenizer_dir)

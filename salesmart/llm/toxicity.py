@@ -63,7 +63,8 @@ class ToxicityModel:
         count = batch.offsets[-1]
         # Parts of one size round alike, so a text's score does not depend on its neighbours.
         parts = np.resize(np.arange(count), (-(-count // _WINDOWS_AT_ONCE), _WINDOWS_AT_ONCE))
-        logits = [gru.forward(self.network, *batch.inputs(batch.windows(part)))[0] for part in parts]
+        inputs = (batch.inputs(batch.windows(part)) for part in parts)
+        logits = [gru.forward(self.network, vectors, real)[0] for vectors, real in inputs]
         return _pool(np.concatenate(logits)[:count], batch.offsets)[0]
 
 
@@ -78,7 +79,7 @@ def fit_toxicity(
 
 
 def train(texts: pa.Array, classes: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise cross-entropy by back-propagation through time. Without texts, all scores are 0.5."""
+    """Minimise cross-entropy by back-propagation through time. Without texts, scores are 0.5."""
     if not 0 < training.stride < training.window:
         raise ValueError("Windows must overlap: choose a stride between 0 and the window size.")
     random = np.random.default_rng(training.seed)

@@ -36,7 +36,7 @@ def assign_shards(nodes: DataFrame, threshold: float, size: int, overlap: int) -
     """
     angle = math.acos(threshold)
     root = F.size("vector").cast("long").alias("shard")
-    placed = nodes.select("node", root, F.lit(math.pi).alias("angle"), F.lit(False).alias("central"))
+    placed = nodes.select("node", root, F.pi().alias("angle"), F.lit(False).alias("central"))
     for level in range(math.ceil(math.log(nodes.count() * overlap / size + 1, _FAN_OUT)) + 1):
         counts = F.count_if(~F.col("central")).alias("loose"), F.count_if("central").alias("tight")
         crowded = materialize(placed.groupBy("shard").agg(*counts).where(F.col("loose") > size))

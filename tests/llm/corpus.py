@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.sources.frames import small_frame
 
 TABLES = {
-    "documents": dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64"),
+    "documents": dict(doc_id="int64", text="utf8", lang="utf8", source="utf8", n_chars="int64"),
     "labels": dict(doc_id="int64", quality="int32", toxic="int32"),
     "benchmark": dict(item_id="int64", text="string"),
     "embeddings": dict(vec_id="int64", embedding=pa.list_(pa.float32())),
@@ -27,7 +27,8 @@ _SYLLABLES = "ba ce di fo gu ka le mi no pu ra se ti vo zu é".split()
 
 def prose(seed: int, words: int = 80) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text: str, changes: int, seed: int) -> str:
@@ -61,8 +62,8 @@ def odd_corpus() -> dict[str, list[tuple]]:
         labels.append((number, int(good), int(toxic)))
     labels += [(1, 1, 0), (2, 0, 1), (3, None, None), (None, 1, 1), (9_999, 1, 0)]
 
-    items = [(2, prose(500, 30)), (10, prose(500, 14)), (3, "Short, item"), (4, "solitary"), (5, None)]
-    items += [(6, "..."), (None, prose(501, 12)), items[0]]
+    items = [(2, prose(500, 30)), (10, prose(500, 14)), (3, "Short, item"), (4, "solitary")]
+    items += [(5, None), (6, "..."), (None, prose(501, 12)), items[0]]
     original = prose(600, 300)
     planted = [
         *ODD_TEXTS,

@@ -15,7 +15,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = "< [ ] > \\ / | s> /s> INST] /INST] [ANSWER] [ROLE] [TEXT] [/ROLE] <|image:1|> 😀".split()
+FRAGMENTS = "< [ ] > \\ / | s> /s> INST] [ANSWER] [ROLE] [TEXT] [/ROLE] <|image:1|> 😀".split()
 FORGERIES = some.lists(some.sampled_from([*FRAGMENTS, "\n"]), max_size=8).map("".join)
 ROLES = some.sampled_from(["user", "assistant", "system"]) | FORGERIES
 
@@ -51,7 +51,8 @@ def test_attachments_become_ordered_placeholders_with_their_tokens(spark, encode
         {"type": "image", "uri": "cat.png", "width": 449, "height": 448},
         {"type": "audio", "uri": "purr.ogg", "seconds": 2.5},
     ]
-    answer = [{"text": "a cat"}, {"type": "document", "uri": "care.pdf", "pages": 3}, {"text": "bye"}]
+    leaflet = {"type": "document", "uri": "care.pdf", "pages": 3}
+    answer = [{"text": "a cat"}, leaflet, {"text": "bye"}]
     unknown = [{"type": "video"}, {"type": "audio", "seconds": float("nan")}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "tool", unknown)]
     schema = f"conv_id int, turn int, role string, parts array<{PART_SCHEMA}>"

@@ -18,7 +18,7 @@ FRAGMENTS = ["toKen", "api_key", "ſecret", "=", ":", " ", '"', "\n", "abc", "0"
 
 
 def found(text: str) -> list[tuple]:
-    return [(each.kind, text[each.start : each.end], each.credential) for each in find_secrets(text)]
+    return [(one.kind, text[one.start : one.end], one.credential) for one in find_secrets(text)]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1_000)

@@ -43,7 +43,8 @@ def brute_force_score(text: str | None, training: list[str | None], depth: int)
     total = 0
     for prefix, *event in decisions(text, depth):
         seen = trees.get(prefix, Counter())
-        total += log_weighted(seen + Counter([tuple(event)]), 0, depth) - log_weighted(seen, 0, depth)
+        with_it = seen + Counter([tuple(event)])
+        total += log_weighted(with_it, 0, depth) - log_weighted(seen, 0, depth)
     return total / math.log(10)
 
 
@@ -69,9 +70,10 @@ def test_word_counts_follow_their_definition_and_held_out_noise_costs_more(spark
     corpus["documents"].append((NOISE_ID, "xq7#zzj wv0k$ yyhq 9fj3@ qqpw", None, None, None))
     data_dir = write_corpus(tmp_path, corpus)
     scores = language_model_scores(spark, data_dir)
-    scores.where("NOT held_out").select("doc_id").toPandas().to_parquet(tmp_path / "training.parquet")
+    scores.where("NOT held_out").toPandas().to_parquet(tmp_path / "training.parquet")
     expected = query(data_dir, "FROM word_count_scores")
     assert_rows(scores.select(expected.column_names), expected)
 
-    unseen = dict(scores.where("held_out AND n_bytes > 25").select("doc_id", "bits_per_byte").collect())
+    sentences = scores.where("held_out AND n_bytes > 25")
+    unseen = dict(sentences.select("doc_id", "bits_per_byte").collect())
     assert unseen.pop(NOISE_ID) > 2 * max(unseen.values())

@@ -18,7 +18,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus_
     for _, stage in corpus_pipeline.STAGES:
         assert results[-1].dtypes == documents.dtypes
         results.append(materialize(stage(spark, results[-1], corpus_dir)))
-    _, good, stripped, distinct, unleaked, packed = ({r.doc_id for r in x.collect()} for x in results)
+    ids = [{row.doc_id for row in result.collect()} for result in results]
+    _, good, stripped, distinct, unleaked, packed = ids
 
     assert {name for name in good if name in range(240)} == {n for n in range(240) if n % 5}
     assert stripped == good >= COPIES | LEAKS

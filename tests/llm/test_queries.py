@@ -5,7 +5,11 @@ import pytest
 from salesmart.llm import queries
 from tests.support import assert_defined
 
-DEFINED = [queries.texts_without_boilerplate, queries.similar_text_groups, queries.benchmark_overlap]
+DEFINED = [
+    queries.texts_without_boilerplate,
+    queries.similar_text_groups,
+    queries.benchmark_overlap,
+]
 OTHERS = [
     queries.quality_scores,
     queries.toxicity_scores,

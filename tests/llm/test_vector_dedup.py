@@ -54,7 +54,8 @@ def test_recall_holds_over_many_shards_and_for_groups_larger_than_one(spark):
     spread = [random.uniform(*limits) for limits in [(0.995, 1, 1_000), (0.93, 0.99, 400)]]
     vectors = np.vstack([with_partners(900, random), turned(centres, np.hstack(spread), random)])
     embeddings = embeddings_of(spark, enumerate(vectors.tolist()))
-    rows = near_duplicate_vectors(embeddings, index=Index(shard_size=200)).orderBy("vec_id").toPandas()
+    result = near_duplicate_vectors(embeddings, index=Index(shard_size=200))
+    rows = result.orderBy("vec_id").toPandas()
 
     linked = vectors @ vectors.T >= 0.95
     due = linked.sum(axis=1) - 1
@@ -68,7 +69,8 @@ def test_recall_holds_over_many_shards_and_for_groups_larger_than_one(spark):
 
 
 def test_an_index_that_misses_too_much_is_widened_or_refused(spark):
-    embeddings = embeddings_of(spark, enumerate(with_partners(300, np.random.default_rng(2)).tolist()))
+    vectors = with_partners(300, np.random.default_rng(2))
+    embeddings = embeddings_of(spark, enumerate(vectors.tolist()))
     with pytest.raises(LowRecall):
         near_duplicate_vectors(embeddings, index=Index(degree=1, beam=1, min_recall=1, attempts=1))
 
