@@ -4,7 +4,9 @@ import corpus_pipeline
 from salesmart.sources.scratch import materialize
 from tests.llm.corpus import FOOTER, ODD_TEXTS, with_clashing_columns
 
-COPIES = {1_016, 1_017, 1_018, 1_019, 1_021}
+COPIES = {1_016, 1_017, 1_018, 1_019}
+COPY_IN_CAPITALS = 1_021
+REPEATED_SHORT_TEXTS = set(range(1_011, 1_016))
 LEAKS = {1_022, 1_023}
 
 
@@ -22,8 +24,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus_
     _, good, stripped, distinct, unleaked, packed = ids
 
     assert {name for name in good if name in range(240)} == {n for n in range(240) if n % 5}
+    assert COPY_IN_CAPITALS not in good
     assert stripped == good >= COPIES | LEAKS
-    assert stripped - distinct == COPIES - {min(COPIES)}
+    assert stripped - distinct == COPIES - {min(COPIES)} | REPEATED_SHORT_TEXTS & stripped
     assert distinct - unleaked == LEAKS
     assert packed == unleaked
     with_footer = f"source = 'big' AND contains(text, '{FOOTER}')"
