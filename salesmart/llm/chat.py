@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -62,12 +62,13 @@ def format_conversations(
 
     def segments(rows: Iterable[dict]) -> Iterator[tuple[dict, Transcript]]:
         for (conv_id, _), block in groupby(rows, itemgetter("conv_id", "block")):
-            for number, row in enumerate(block):
-                head = dict(conv_id=conv_id, first_turn=row["turn"], continuation=number)
+            for number, first in enumerate(block):
                 transcript = Transcript(costs)
-                while row:
+                for row in chain([first], block):
                     transcript.add_turn(row["role"] or "", typed_parts(row["parts"]))
-                    row = transcript.length < segment_chars and next(block, None)
+                    if transcript.length >= segment_chars:
+                        break
+                head = dict(conv_id=conv_id, first_turn=first["turn"], continuation=number)
                 yield head, transcript
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
