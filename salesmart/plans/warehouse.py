@@ -99,9 +99,12 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the tables that are missing, with their constraints. Others are not touched."""
-        for gold in GOLD_TABLES:
+
+        def create_table(gold: GoldTable) -> None:
             self.table(gold).create(constraints=_constraints(gold))
 
+        for_each(self.spark, create_table, GOLD_TABLES)
+
     def adopt(self, dimension: GoldTable, rows: DataFrame) -> None:
         """Take over a dimension that an earlier system loaded, with its rows and keys as they are.
 
