@@ -73,6 +73,14 @@ def test_a_further_dataset_lands_with_all_its_columns_and_flaws(spark, tmp_path)
     assert audit_table(whole.lake(spark).bronze).read().first().malformed_rows == 1
 
 
+@pytest.mark.parametrize("content", ["", "seller_id,seller_city\n"])
+def test_a_file_without_records_is_an_empty_delivery(spark, tmp_path, content):
+    (tmp_path / "sellers.csv").write_text(content)
+    bronze = Bronze(spark, tmp_path / "bronze")
+    entry = ingest([CsvSource(SELLERS, str(tmp_path / "sellers.csv"))], bronze, RUN_DATE).first()
+    assert (entry.rows_read, entry.malformed_rows, bronze.days(SELLERS)) == (0, 0, [RUN_DATE])
+
+
 def test_the_profile_counts_rows_nulls_and_code_points(spark, finished):
     expected = []
     for dataset in DATASETS:
