@@ -15,6 +15,15 @@ from salesmart.sources.tables import Table
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
+# Lets a few hundred kilobytes count as the skew that hundreds of megabytes are on a cluster.
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+}
+
 
 def rows_of(rows: Rows) -> list[tuple]:
     """The rows as tuples, in an order that tiny differences between doubles do not disturb."""
@@ -64,10 +73,14 @@ def assert_keys(rows: DataFrame, key: str, above: int = 0) -> None:
     assert all(value > above for value in keys)
 
 
+def planned(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]
 
 
 def crashing_before(*tables: str) -> AbstractContextManager:

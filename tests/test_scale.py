@@ -19,20 +19,7 @@ from salesmart.sources.scratch import materialize
 from salesmart.streaming.runner import Inbox, drain_stored_batches, first_sightings
 from salesmart.streaming.sales import SalesStream
 from tests.marketplace import EXPORT_DAYS, odd_marketplace, write_export
-from tests.support import executed_plan, settings
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
-# Lets a few hundred kilobytes count as the skew that hundreds of megabytes are on a cluster.
-SMALL_SKEW = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-}
-
-
-def planned(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import NO_BROADCASTS, SMALL_SKEW, WHOLE_PATHS, executed_plan, planned, settings
 
 
 def test_a_hot_key_is_split_even_between_a_deduplication_and_an_aggregation(spark):
