@@ -46,7 +46,7 @@ def pack(sizes: Sequence[int], capacity: int, steps: float) -> list[Bin]:
         if len(closed) > deepest or not stock.sizes:
             deepest = max(deepest, len(closed))
             best = min(best, closed + best_fit(stock.items(), capacity), key=len)
-    return best
+    return min(best, closed + best_fit(stock.items(), capacity), key=len)
 
 
 def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
