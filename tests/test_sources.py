@@ -100,11 +100,12 @@ class TestBronze:
         assert bronze.latest(SELLERS).count() == 0
         assert bronze.read(SELLERS).count() == 2
 
-    def test_a_failed_ingestion_is_not_taken_for_an_empty_delivery(self, spark, bronze):
+    @pytest.mark.parametrize("day", [DAYS[1], date(2025, 1, 1)], ids=["stored day", "new day"])
+    def test_a_failed_ingestion_changes_nothing(self, spark, bronze, day):
         with pytest.raises(Exception, match="unreadable"):
             doomed = spark.range(1).selectExpr("string(raise_error('unreadable')) AS seller_id")
-            bronze.write_day(SELLERS, doomed, date(2025, 1, 1))
-        assert bronze.days(SELLERS) == DAYS
+            bronze.write_day(SELLERS, doomed, day)
+        assert (bronze.days(SELLERS), bronze.read(SELLERS).count()) == (DAYS, 3)
 
     def test_a_file_tells_its_day_without_its_folder(self, spark, bronze):
         assert spark.read.parquet(bronze.day_uri(SELLERS, DAYS[1])).first()[-1] == "2024-02-01"
