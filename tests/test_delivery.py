@@ -69,7 +69,7 @@ def test_the_star_arrives_unchanged_and_replaces_what_was_there(spark, odd_wareh
         cells = [cell for row in rows for cell in row]
         code_points = sum(len(cell) for cell in cells if isinstance(cell, str))
         figures.append((gold.name, len(rows), cells.count(None), code_points))
-    assert_rows(delivery.delivered_figures(spark, database), figures)
+    assert_rows(delivery.delivered_figures(odd_warehouse, database), figures)
     assert table_names(spark, database) == {gold.name for gold in GOLD_TABLES}
 
 
