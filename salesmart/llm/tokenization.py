@@ -9,32 +9,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from salesmart.llm.arrays import Lists, offsets_of
+from salesmart.llm.arrays import Lists, arrow_lists, offsets_of
 from salesmart.llm.batches import slices
-from salesmart.llm.texts import AS_WRITTEN, split_words
+from salesmart.llm.texts import AS_WRITTEN, SPACE, Tokens, bytes_of, split_words
 
 _CACHE_BYTES = 48_000_000
-_PROBE = " It's  2 o'clock,\tsaid\nÉloïse.\r\n\n(Quite\vso!)\f— x "
+_WORDS_PER_CALL = 200
+_PROBE = " It's  2 o'clock,\tsaid\nÉloïse.\r\n\n(Quite\vso!)\f— e.g., x... a,b "
 
 
 class Encoder:
     """A tokenizer that can be broadcast. It adds no special tokens and never truncates.
 
-    If the tokenizer drops white space and treats each word alone, a batch's distinct words are
-    encoded once and remembered, up to a bounded size. That gives the same ids several times faster.
+    If the tokenizer drops white space and treats each word alone, as a probe tells, the distinct
+    words of a batch are encoded once and remembered, up to a bounded size. That gives the same ids
+    several times faster.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer = None
-        tokenizer = Tokenizer.from_str(definition)
-        whole, *words = [
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in [_PROBE, *_PROBE.split()]
-        ]
-        self._by_word = whole == list(chain(*words))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._words = pa.array([], pa.binary())
-        self._ids = Lists(np.zeros(0, np.uint32), offsets_of([]))
+        self._ids = _concatenated([])
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        entries = self._tokenizer.get_vocab().items()
+        self._word_ends = np.array([id_ for token, id_ in entries if token.endswith(suffix)], int)
+
+        special = map(str, self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([_PROBE, *special])])
+        whole, by_word = self._encode_each(probe), self._encode_by_word(probe)
+        self._by_word = np.array_equal(whole.values, by_word.values)
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Encoder":
@@ -43,44 +49,63 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each text, as unsigned 32-bit integers; a null has none."""
-        if not self._by_word:
-            return self._encode_each(texts.fill_null(""))
-        vocabulary, words = split_words(texts, AS_WRITTEN)
-        return self._encode_words(vocabulary).take(words.values).merge(words.offsets)
+        return (self._encode_by_word if self._by_word else self._encode_each)(texts.fill_null(""))
 
-    def _encode_words(self, vocabulary: pa.Array) -> Lists:
+    def _encode_by_word(self, texts: pa.Array) -> Lists:
+        vocabulary, words = _words_and_stops(texts)
         matches = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         reused = np.flatnonzero(matches >= 0)
         places = np.full(len(vocabulary), -1)
         places[matches[reused]] = reused
-        unseen = np.flatnonzero(places < 0)
+
+        spelled = vocabulary.cast(pa.string())
+        letters = pc.utf8_is_alpha(spelled).to_numpy(zero_copy_only=False)
+        plain, mixed = (np.flatnonzero((places < 0) & kind) for kind in (letters, ~letters))
+        unseen = np.concatenate([plain, mixed])
         places[unseen] = len(self._words) + np.arange(len(unseen))
+        new_ids = self._encode_plain(spelled.take(plain)), self._encode_each(spelled.take(mixed))
+        self._words = pa.concat_arrays([self._words, vocabulary.take(unseen)])
+        self._ids = _concatenated([self._ids, *new_ids])
 
-        new_words = vocabulary.take(unseen)
-        new_ids = self._encode_each(new_words.cast(pa.string()))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Lists(
-            np.concatenate([self._ids.values, new_ids.values]),
-            np.concatenate([self._ids.offsets, new_ids.offsets[1:] + self._ids.offsets[-1]]),
-        )
-        ids = self._ids.take(places)
+        ids = self._ids.take(places).take(words.values).merge(words.offsets)
         if self._words.nbytes + self._ids.values.nbytes > _CACHE_BYTES:
             # Frequent words are met first, so the later half is the one worth forgetting.
             half = np.searchsorted(self._ids.offsets, self._ids.offsets[-1] // 2, "right") - 1
             self._words, self._ids = self._words[:half], self._ids.take(np.arange(half))
         return ids
 
+    def _encode_plain(self, words: pa.Array) -> Lists:
+        """Encode many words of letters in one call, if the ids tell where each of them ends."""
+        groups = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        ids = self._encode_each(pc.binary_join(arrow_lists(words, groups), " ")).values
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return Lists(ids, np.append(0, ends))
+
     def _encode_each(self, texts: pa.Array) -> Lists:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        ids, lengths = [np.zeros(0, np.uint32)], []
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        parts = []
         for part in slices(texts, 2**16):
             encoded = self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
             encoded = [encoding.ids for encoding in encoded]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        return Lists(np.concatenate(ids), offsets_of(lengths))
+            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            parts.append(Lists(ids, offsets_of(list(map(len, encoded)))))
+        return _concatenated(parts)
+
+
+def _words_and_stops(texts: pa.Array) -> Tokens:
+    """Cut at white space, and between a letter and a full stop or comma, so more words repeat."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[stops - 1] | 0x20
+    cuts = stops[(before >= ord("a")) & (before <= ord("z"))]
+    spaced = offsets + np.searchsorted(cuts, offsets), np.insert(data, cuts, SPACE)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, spaced)])
+    return split_words(texts, AS_WRITTEN)
+
+
+def _concatenated(parts: list[Lists]) -> Lists:
+    values = np.concatenate([np.zeros(0, np.uint32), *(part.values for part in parts)])
+    return Lists(values, np.concatenate([[0], *(part.lengths for part in parts)]).cumsum())
