@@ -1,4 +1,7 @@
-"""Running numpy code on a text column, a few megabytes at a time."""
+"""Running numpy code on a text column, a few megabytes at a time.
+
+Bytes that are not valid UTF-8, which Spark lets strings hold, arrive as replacement characters.
+"""
 
 import pickle
 from collections.abc import Callable, Iterator
@@ -38,7 +41,7 @@ def per_text(
         pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def per_slice(
@@ -54,7 +57,7 @@ def per_slice(
             yield from map(function, slices(batch.column(0), size))
         pa.default_memory_pool().release_unused()
 
-    return documents.select("text").mapInArrow(apply, schema)
+    return documents.select(F.make_valid_utf8("text").alias("text")).mapInArrow(apply, schema)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -30,3 +30,14 @@ def test_a_query_gives_what_its_definition_says(spark, request, query, data):
 @pytest.mark.parametrize("query", DEFINED + OTHERS)
 def test_empty_tables_give_an_empty_result(spark, no_corpus_dir, query):
     assert query(spark, no_corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.secret_spans])
+def test_invalid_bytes_are_read_as_replacement_characters(spark, tmp_path, query):
+    # The text is corrupted on purpose, and its password is made up.
+    texts = "explode(array(string(x'ff'), '\ufffd')) AS start"
+    documents = spark.range(1).selectExpr("id AS doc_id", texts)
+    documents = documents.selectExpr("doc_id", "start || ' password=abcdefg' AS text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    one, other = query(spark, str(tmp_path)).drop("offset").collect()
+    assert one == other
