@@ -19,7 +19,6 @@ from salesmart.operators.joins import lookup
 
 Tokenize = Callable[[pa.Array], Tokens]
 
-_SLICE_BYTES = 2**22
 _HEAD_TOKEN_BYTES = 32
 
 
@@ -41,7 +40,7 @@ def count_tokens(documents: DataFrame, tokenize: Tokenize, token_type: str) -> D
         vocabulary, codes = tokenize(texts)
         return pa.record_batch([vocabulary, np.bincount(codes.values)], ["token", "uses"])
 
-    counts = per_slice(count, documents, f"token {token_type}, uses long", _SLICE_BYTES)
+    counts = per_slice(count, documents, f"token {token_type}, uses long")
     return counts.groupBy("token").agg(F.sum("uses").alias("uses"))
 
 
@@ -57,11 +56,12 @@ def sum_over_texts(documents: DataFrame, head_size: int, **tables: TokenTable) -
     tokenizers = {name: table.tokenize for name, table in tables.items()}
 
     def read(texts: pa.Array) -> pa.Array:
-        parts = {name: _sum_head(cut(texts), *heads.value[name]) for name, cut in tokenizers.items()}
+        known = heads.value
+        parts = {name: _sum_head(cut(texts), *known[name]) for name, cut in tokenizers.items()}
         return arrow_records(**parts)
 
     fields = ", ".join(f"{name}: {_partial_type(table)}" for name, table in tables.items())
-    partial = per_text(read, "text", f"struct<{fields}>", _SLICE_BYTES).alias("it")
+    partial = per_text(read, "text", f"struct<{fields}>").alias("it")
     stored = numbered(documents.select("doc_id", partial).select("doc_id", "it.*"), "row")
 
     joined, totals = stored, []
