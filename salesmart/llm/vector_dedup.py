@@ -219,7 +219,8 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 def _true_links(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
     """``(node, due)``: by brute force, the links of the sampled nodes that have any."""
-    sample = nodes.orderBy("key").limit(sample_size).select("node", "vector").toArrow()
+    drawn = nodes.where(F.pmod(F.xxhash64("key"), max(nodes.count(), 1)) < sample_size)
+    sample = drawn.orderBy("key").limit(sample_size).select("node", "vector").toArrow()
     queries = {
         size: (rows["node"].to_numpy(), unit_vectors(rows["vector"]))
         for size, rows in _by_dimension(sample)
