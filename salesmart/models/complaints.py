@@ -74,14 +74,12 @@ def complaint_topics(comments: DataFrame, store: ModelStore, topics: int = 6) ->
     if not words:
         return vague
     features = min(FEATURES_PER_WORD * words, MAX_FEATURES)
-    # The prior is spread over all features, so it is thinned to weigh what the words' would.
-    prior = min(words / features, 1) / topics
-    stages = [
-        HashingTF(numFeatures=features, inputCol="words", outputCol="features"),
-        LDA(k=topics, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, seed=1),
-    ]
-    stages[-1].setTopicConcentration(prior)
-    model = Pipeline(stages=stages).fit(complaints)
+    hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="features")
+    allocation = LDA(k=topics, maxIter=12, subsamplingRate=1.0, seed=1)
+    # Features without a word must weigh nothing: the prior is thinned to that of the words, and
+    # the first step replaces the random start entirely.
+    allocation.setTopicConcentration(min(words / features, 1) / topics).setLearningOffset(1e-3)
+    model = Pipeline(stages=[hashing, allocation]).fit(complaints)
 
     labels = _topic_labels(model, vocabulary)
     mixes = model.transform(complaints).withColumn("mix", vector_to_array("topicDistribution"))
