@@ -7,7 +7,8 @@ the pigeonhole principle they then agree on one of the k + 1 rarest segments of
 2. The other texts are joined on their rarest segments. Each bucket elects a pivot, and all buckets
    of one pivot form its neighbourhood. Every similar pair lies within some neighbourhood.
 3. Neighbourhoods are verified in parts of bounded size, each together with the pivot. Members that
-   are linked to the pivot are settled; only the rest are compared across parts.
+   are linked to the pivot are settled, and members with too many shingles of their own are done.
+   Only the rest are compared across parts.
 4. The links found, which span every group without listing its pairs, are joined into components.
 """
 
@@ -135,26 +136,32 @@ def _profile(similarity: Similarity, keys: bool) -> Column:
 def _screen(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """``(digest, weight)`` of the texts that may be similar to a different text."""
     name = F.xxhash64("digest", "band").alias("sketch")
-    private = (
+    segments = (
         texts.select("digest", _profile(similarity, keys=True).alias("it"))
         .select("digest", F.inline("it.sketches"))
         .select(name, "keys")
-        .select("sketch", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.min("sketch").alias("sketch"), F.max("sketch").alias("last"))
-        .where("sketch = last")
-        .groupBy("sketch")
-        .agg(F.count("*").alias("private"))
     )
     weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
     sketches = profiles.select("digest", weight, F.inline("sketches")).distinct().select("*", name)
     # Should two sketches ever get the same 64-bit name, their counts prove nothing.
     sketches = sketches.withColumn("namesakes", F.count("*").over(Window.partitionBy("sketch")))
-    counted = sketches.join(private, "sketch", "left")
+    counted = sketches.join(_private_counts(segments, "sketch"), "sketch", "left")
     undecided = counted.where("coalesce(private, 0) <= allowance OR namesakes > 1")
     return undecided.select("digest", "weight").distinct()
 
 
+def _private_counts(rows: DataFrame, owner: str) -> DataFrame:
+    """How many of each owner's ``keys`` no other owner has. Owners without any have no row."""
+    return (
+        rows.select(owner, F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.min(owner).alias(owner), F.max(owner).alias("last"))
+        .where(F.col(owner) == F.col("last"))
+        .groupBy(owner)
+        .agg(F.count("*").alias("private"))
+    )
+
+
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``(pivot, node, weight)`` for each text that shares a rare segment with another pivot."""
     segments = materialize(
@@ -198,8 +205,30 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, budget
     within = materialize(compared(parts.distinct(), "part"))
 
     # A pivot appears once in each of its parts.
-    split = within.where("node = pivot").groupBy("pivot").count().where("count > 1")
-    scattered = lookup(within.where("node != pivot"), split, "pivot", "semi")
-    tiles = into_tiles(scattered, "pivot", budget).select("pivot", "node", "part", "low", "high")
-    found = within.unionByName(compared(tiles, "low", "high"))
+    is_open = (F.count_if(F.col("node") == F.col("pivot")) > 1) & ~F.bool_and("settled")
+    unfinished = within.groupBy("pivot").agg(is_open.alias("open")).where("open")
+    scattered = materialize(lookup(within.where("node != pivot"), unfinished, "pivot", "semi"))
+    found = within
+    if not scattered.isEmpty():
+        crowd = nodes.join(scattered.select("node").distinct(), "node", "semi")
+        hopeful = materialize(lookup(scattered, _outliers(crowd, similarity), "node", "anti"))
+        tiles = into_tiles(hopeful, "pivot", budget).select("pivot", "node", "part", "low", "high")
+        found = within.unionByName(compared(tiles, "low", "high"))
     return found.select(F.col("root").alias("a"), F.col("node").alias("b"))
+
+
+def _outliers(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share too few shingles with all the others together to link with any one.
+
+    This screens at the sketch's finest cut, its single bits. It spares comparing the many texts
+    that have a long passage in common and otherwise differ.
+    """
+
+    def bits(texts: pa.Array) -> pa.Array:
+        hashes, offsets = parity.shingle_sets(texts, similarity.words)
+        return arrow_lists(hashes.view(np.int64), offsets)
+
+    sets = crowd.select("node", per_text(bits, "text", "array<long>").alias("keys"))
+    counted = crowd.select("node", "weight").join(_private_counts(sets, "node"), "node")
+    size, (shared, whole) = F.col("weight") - _TEXT_WEIGHT, similarity.ratio.as_integer_ratio()
+    return counted.where((size - F.col("private")) * whole < size * shared).select("node")

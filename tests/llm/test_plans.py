@@ -11,8 +11,7 @@ from salesmart.llm.credentials import scan_secrets
 from salesmart.llm.quality import QualityModel
 from salesmart.llm.toxicity import Training, train
 from tests.llm.corpus import documents_of, edited, prose
-from tests.support import executed_plan, settings
-from tests.test_scale import NO_BROADCASTS, SMALL_SKEW, planned
+from tests.support import NO_BROADCASTS, SMALL_SKEW, executed_plan, planned, settings
 
 SCORERS = {
     "quality": QualityModel(np.zeros((8, 2)), np.eye(2), np.zeros(2)).score,
@@ -46,18 +45,24 @@ def test_keys_are_broadcast_only_up_to_their_bound(spark, monkeypatch):
         assert "Broadcast" not in planned(spark.range(99).join(many, "id"))
 
 
-def test_a_mass_of_near_copies_is_settled_without_comparing_across_parts(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("text_of", "group_size"),
+    [
+        (lambda seed: edited(prose(1, 200), 1, seed), 1_000),
+        (lambda seed: f"{prose(1, 190)} {prose(2 + seed, 60)}", 1),
+    ],
+    ids=["near copies", "one long passage in all"],
+)
+def test_a_huge_neighbourhood_is_not_compared_across_parts(spark, monkeypatch, text_of, group_size):
     tiled, into_tiles = [], jaccard.into_tiles
 
-    def count_and_tile(members, *arguments):
-        tiles = into_tiles(members, *arguments)
-        tiled.append((members.count(), tiles.count()))
+    def tile_and_count(*arguments):
+        tiles = into_tiles(*arguments)
+        tiled.append(tiles.count())
         return tiles
 
-    monkeypatch.setattr(jaccard, "into_tiles", count_and_tile)
-    original = prose(1, 200)
-    documents = documents_of(spark, [edited(original, 1, seed) for seed in range(1_000)])
+    monkeypatch.setattr(jaccard, "into_tiles", tile_and_count)
+    documents = documents_of(spark, list(map(text_of, range(1_000))))
     groups = jaccard.near_duplicate_groups(documents, part_shingles=20_000)
-    assert groups.select("component_id", "group_size").distinct().collect() == [(0, 1_000)]
-    [(members, compared_across_parts)] = tiled
-    assert 1_000 - 1 <= members <= 4_000 and compared_across_parts == 0
+    assert groups.groupBy("group_size").count().collect() == [(group_size, 1_000)]
+    assert sum(tiled) == 0
