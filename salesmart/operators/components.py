@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize_narrow
 
 _PASSES_BY_NAME = 3
 
@@ -23,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ever aggregated, never gathered, so a node may have any number of them. The first passes go by
     the smallest name instead, which finishes stars and cliques, the usual shapes, at once.
     """
-    edges = materialize(_simple(edges))
+    edges = materialize_narrow(_simple(edges))
     renamings = []
     for salt in count():
         if renamings and edges.isEmpty():
             break
-        renaming = materialize(_best_neighbours(edges, salt))
+        renaming = materialize_narrow(_best_neighbours(edges, salt))
         renamings.append(renaming)
-        edges = materialize(_simple(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
+        edges = materialize_narrow(_simple(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
 
     # Working back from the last and smallest pass joins each renaming only once.
     names = renamings.pop()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources.storage import child
 
+_PARTITIONS_PER_NARROW_FILE = 32
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location below ``spark.checkpoint.dir`` that nothing else uses."""
@@ -32,6 +34,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a few ids or counts per row, which need far fewer files.
+
+    Shuffle partitions are sized for whole records. One tiny file for each would cost more to write
+    and to open again than the rows do to gather.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_NARROW_FILE
+    return materialize(rows.repartition(max(files, spark.sparkContext.defaultParallelism)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
