@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import ColumnOrName, as_column, or_zero
 from salesmart.llm.rows import digest
 from salesmart.operators.joins import lookup
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize_narrow
 
 
 def drop_boilerplate(
@@ -50,7 +50,7 @@ def _boilerplate_places(keyed: DataFrame, ratio: float, min_pages: int) -> DataF
     """Each ``(host, page)`` that holds boilerplate, with the ``places`` of those lines."""
     counted = keyed.where("host IS NOT NULL AND row.text IS NOT NULL")
     hashes = F.transform(_lines("row.text"), _line_hash).alias("hashes")
-    distinct = materialize(counted.select("host", "page", hashes).distinct())
+    distinct = materialize_narrow(counted.select("host", "page", hashes).distinct())
 
     totals = distinct.groupBy("host").agg(F.count("*").alias("total"))
     repeated = (

@@ -17,7 +17,7 @@ from salesmart.llm.hash_filter import HashFilter
 from salesmart.llm.rows import broadcast_if_few, digest, numbered
 from salesmart.llm.texts import ALPHANUMERIC, ngrams, split_words
 from salesmart.operators.joins import lookup
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize_narrow
 
 _SHINGLE_WORDS = 3
 _PROBES = "array<struct<shingle: long, place: long, lead: long, context: array<string>>>"
@@ -45,12 +45,12 @@ def find_contamination(
     The texts are read twice and never shuffled. The benchmark may have any size: tasks receive
     only a bitmap of ``2**filter_bits`` bits, which selects the shingles that enter the join.
     """
-    windows = materialize(_windows(benchmark, window))
+    windows = materialize_narrow(_windows(benchmark, window))
     widths = windows.select(F.least(F.size("words"), F.lit(_SHINGLE_WORDS))).distinct().collect()
     widths = sorted({_SHINGLE_WORDS, *(width for (width,) in widths)})
-    prefixes = materialize(_prefixes(windows, documents, widths, changed_words, filter_bits))
+    prefixes = materialize_narrow(_prefixes(windows, documents, widths, changed_words, filter_bits))
     scanned = _scan(documents, HashFilter(prefixes, "shingle", filter_bits), widths, window)
-    hits = materialize(_occurrences(scanned, prefixes))
+    hits = materialize_narrow(_occurrences(scanned, prefixes))
 
     sources = lookup(hits.select("row", "words").distinct(), windows, "words")
     items = sources.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

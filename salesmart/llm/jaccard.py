@@ -27,7 +27,7 @@ from salesmart.llm.rows import broadcast_if_few, digest, numbered
 from salesmart.llm.tiles import into_parts, into_tiles
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import lookup
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, materialize_narrow
 
 # A text weighs this much beyond its shingles, which bounds the number of texts in a part.
 _TEXT_WEIGHT = 256
@@ -116,7 +116,7 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, budget: int) ->
     rows = lookup(profiles, components, "digest", "left")
     alone = F.when(F.isnull("component"), F.col("digest")).alias("digest")
     group = F.struct("component", alone).alias("group")
-    return materialize(rows.select("doc_id", "digest", "n_shingles", group))
+    return materialize_narrow(rows.select("doc_id", "digest", "n_shingles", group))
 
 
 def _profile(similarity: Similarity, keys: bool) -> Column:
@@ -170,7 +170,7 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ).select("node", "band", "allowance", F.explode("keys").alias("key"))
     counts = segments.groupBy("key").agg(F.count("*").alias("uses"))
     sketch = Window.partitionBy("node", "band")
-    rarest = materialize(
+    rarest = materialize_narrow(
         lookup(segments, counts, "key")
         .withColumn("rank", F.row_number().over(sketch.orderBy("uses", "key")))
         .withColumn("typical", F.avg("uses").over(sketch))
@@ -180,7 +180,7 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     # The text with the most widely shared segments is the likeliest to link with all the others.
     pivots = rarest.groupBy("key").agg(F.max(F.struct("typical", "node"))["node"].alias("pivot"))
     members = lookup(rarest, pivots, "key").where("pivot != node").select("pivot", "node")
-    return materialize(lookup(members.distinct(), nodes.select("node", "weight"), "node"))
+    return materialize_narrow(lookup(members.distinct(), nodes.select("node", "weight"), "node"))
 
 
 def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, budget: int) -> DataFrame:
@@ -202,16 +202,18 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, budget
 
     parts = into_parts(members.withColumn("settled", F.lit(False)), "pivot", budget)
     parts = parts.select("pivot", "part", F.explode(F.array("node", "pivot")).alias("node"))
-    within = materialize(compared(parts.distinct(), "part"))
+    within = materialize_narrow(compared(parts.distinct(), "part"))
 
     # A pivot appears once in each of its parts.
     is_open = (F.count_if(F.col("node") == F.col("pivot")) > 1) & ~F.bool_and("settled")
     unfinished = within.groupBy("pivot").agg(is_open.alias("open")).where("open")
-    scattered = materialize(lookup(within.where("node != pivot"), unfinished, "pivot", "semi"))
+    scattered = lookup(within.where("node != pivot"), unfinished, "pivot", "semi")
+    scattered = materialize_narrow(scattered)
     found = within
     if not scattered.isEmpty():
         crowd = nodes.join(scattered.select("node").distinct(), "node", "semi")
-        hopeful = materialize(lookup(scattered, _outliers(crowd, similarity), "node", "anti"))
+        outliers = materialize_narrow(_outliers(crowd, similarity))
+        hopeful = lookup(scattered, outliers, "node", "anti")
         tiles = into_tiles(hopeful, "pivot", budget).select("pivot", "node", "part", "low", "high")
         found = within.unionByName(compared(tiles, "low", "high"))
     return found.select(F.col("root").alias("a"), F.col("node").alias("b"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, materialize_narrow
 
 BROADCAST_ROWS = 500_000
 
@@ -21,5 +21,5 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Store and count rows of fixed width; few are broadcast when joined, more are shuffled."""
-    keys = materialize(keys)
+    keys = materialize_narrow(keys)
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.sources.frames import small_frame
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize_narrow
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def labelled_sample(
         .where("label = highest")
     )
     eligible = agreed.join(sizes, "doc_id").where(F.col("size") <= bound.document_bytes)
-    eligible = materialize(eligible.select("doc_id", "label", "size"))
+    eligible = materialize_narrow(eligible.select("doc_id", "label", "size"))
 
     drawn = []
     for label in 0, 1:
