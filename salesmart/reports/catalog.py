@@ -12,6 +12,7 @@ from salesmart.plans.star import Star
 from salesmart.quality import (
     cities,
     identities,
+    lineage,
     order_checks,
     raw_checks,
     silver_checks,
@@ -79,6 +80,7 @@ ON_BRONZE: dict[str, Callable[[RawTables], DataFrame]] = {
     "repeated_key_check": raw_checks.repeated_keys,
     "conversion_failures": raw_checks.unreadable_values,
     "untranslated_categories": translations.missing_translations,
+    "trace_item_lineage": lineage.item_lineage,
     "customer_place_history": lambda read: place_versions(read(CUSTOMERS)),
     "buyer_identity_groups": lambda read: identities.identity_groups(read(CUSTOMERS)),
     "approx_median_review_score": lambda read: estimates.median_score(read(REVIEWS)),

@@ -12,6 +12,7 @@ from salesmart.quality import (
     coverage,
     gate,
     identities,
+    lineage,
     order_checks,
     raw_checks,
     silver_checks,
@@ -60,6 +61,7 @@ JOBS = {
     "city_spelling_variants": cities.city_spelling_variants,
     "misspelled_cities": cities.match_misspelled_cities,
     "buyer_identity_groups": identities.buyer_identity_groups,
+    "item_lineage": lineage.trace_item_lineage,
     "monthly_revenue": revenue.monthly_revenue,
     "monthly_revenue_order_grain": revenue.monthly_revenue_order_grain,
     "quarterly_revenue": revenue.quarterly_revenue,
