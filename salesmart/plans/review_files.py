@@ -7,7 +7,7 @@ from salesmart.concurrency import together
 from salesmart.datasets import EXPORT_DATE, REVIEWS, Dataset
 from salesmart.functions.columns import or_zero
 from salesmart.sources.bronze import INGESTION_DATE, Bronze
-from salesmart.sources.csv_text import header_of, split_records
+from salesmart.sources.csv_text import header_of, split_records, with_line_feeds
 from salesmart.sources.exports import read_export
 from salesmart.sources.scratch import materialize, output_folder
 from salesmart.sources.storage import child
@@ -51,7 +51,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     headers = files.select(
         "file_name",
         F.octet_length("content").cast("long").alias("byte_count"),
-        header_of("content").alias("header"),
+        F.transform(header_of("content"), with_line_feeds).alias("header"),
     )
     return headers.join(counts, "file_name", "left").select(
         "file_name",

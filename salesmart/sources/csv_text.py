@@ -14,52 +14,77 @@ from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.parsing import null_if_marker
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def header_of(content: ColumnOrName) -> Column:
     """The column names of a file; an empty array for an empty file."""
-    line = F.regexp_extract(_normalized(content), _RECORD, 0)
+    line = F.regexp_extract(_without_mark(content), _RECORD, 0)
     return F.when(line != "", F.transform(_fields(line), _unquoted)).otherwise(F.array())
 
 
+def numbered_repeats(header: Column) -> Column:
+    """The names made distinct: one that is taken gets the first free suffix, from ``.1`` on."""
+
+    def add(taken: Column, name: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(taken))
+        choices = F.transform(numbers, lambda n: F.concat_ws(".", name, F.when(n > 0, n)))
+        return F.array_append(taken, F.array_except(choices, taken)[0])
+
+    return F.aggregate(header, F.array().cast("array<string>"), add)
+
+
+def with_line_feeds(text: ColumnOrName) -> Column:
+    """The text with LF for every CRLF."""
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+
 def split_records(files: DataFrame, content: str, columns: Sequence[str]) -> DataFrame:
+    """The :func:`aligned_records` under their columns' names, with LF for a CRLF in a field."""
+    records = aligned_records(files, content, header_of(content), columns)
+    fields = {name: f"_{at}" for at, name in enumerate(columns)}
+    named = {name: with_line_feeds(field) for name, field in fields.items()}
+    return records.withColumns(named).drop(*fields.values())
+
+
+def aligned_records(
+    files: DataFrame, content: str, header: Column, columns: Sequence[str]
+) -> DataFrame:
     """One row per record of each file, with the file's other columns.
 
-    The wanted ``columns`` are found by header name, the first if it is repeated; they are null
-    where the header or a short record lacks them, and for null markers. ``record`` is the record's
-    text and ``overfull`` tells that it has more fields than the header.
+    The wanted ``columns`` come as ``_0``, ``_1`` and so on. They are found by their name in the
+    ``header``, the first if it is repeated; they are null where the header or a short record lacks
+    them, and for null markers. ``record`` is the record's text and ``overfull`` tells that it has
+    more fields than the header.
     """
     kept = [name for name in files.columns if name != content]
-    header = F.col("_header")
-    positions = F.array(*(F.array_position(header, name).cast("int") - 1 for name in columns))
-    lines = F.regexp_extract_all(_normalized(content), F.lit(_RECORD), 0)
+    positions = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in columns))
+    lines = F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0)
     records = (
-        files.withColumn("_header", header_of(content))
-        .select(*kept, content, F.size(header).alias("_width"), positions.alias("_positions"))
+        files.withColumn("_header", header)
+        .select(*kept, content, F.size("_header").alias("_width"), positions.alias("_positions"))
         .select(*kept, "_width", "_positions", F.posexplode(lines).alias("_line", "record"))
         .where(F.col("_line") > 0)
         # A file is one row, so the records of a large one are spread before they are taken apart.
         .hint("rebalance")
         .withColumn("_fields", _fields("record"))
     )
-    written = {name: F.get("_fields", F.get("_positions", at)) for at, name in enumerate(columns)}
+    written = {f"_{at}": F.get("_fields", F.get("_positions", at)) for at in range(len(columns))}
     return (
         records.withColumns(written)
-        .withColumns({name: _unquoted(F.col(name)) for name in columns})
+        .withColumns({name: _unquoted(F.col(name)) for name in written})
         .select(
             *kept,
-            *(null_if_marker(name).alias(name) for name in columns),
+            *(null_if_marker(name).alias(name) for name in written),
             "record",
             (F.size("_fields") > F.col("_width")).alias("overfull"),
         )
     )
 
 
-def _normalized(content: ColumnOrName) -> Column:
-    """The text without a byte order mark and with LF for every CRLF."""
-    return F.regexp_replace(content, r"\A\uFEFF|\r(?=\n)", "")
+def _without_mark(content: ColumnOrName) -> Column:
+    return F.regexp_replace(content, r"\A\uFEFF", "")
 
 
 def _fields(record: ColumnOrName) -> Column:
