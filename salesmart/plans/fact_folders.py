@@ -2,6 +2,7 @@
 
 An increment never rewrites stored rows. It adds a ``purchase_month=`` folder for new sales and a
 ``corrected_month=`` folder for new versions of old ones. Readers take each key's newest version.
+A version marked ``removed`` takes its row out of that month.
 """
 
 from collections.abc import Collection
@@ -19,6 +20,9 @@ from salesmart.sources.tables import Table, partition_of
 PURCHASE_MONTH = "purchase_month"
 CORRECTED_MONTH = "corrected_month"
 REVISION = "revision"
+REMOVED = "removed"
+
+_VERSIONS = FACT_SALES.schema.add(REVISION, "integer").add(REMOVED, "boolean")
 
 
 def is_correction(folder: str) -> bool:
@@ -44,6 +48,14 @@ def read_folders(fact: Table, folders: Collection[str], with_month: bool = False
     if not (corrections := list(filter(is_correction, folders))):
         return rows
     keys = [FACT_SALES.key, PURCHASE_MONTH] if with_month else [FACT_SALES.key]
-    versions = scan(FACT_SALES.schema.add(REVISION, "integer"), corrections)
-    newest = one_per_key(versions, keys, F.negative(REVISION)).drop(REVISION)
+    versions = scan(_VERSIONS, corrections).fillna({REMOVED: False})
+    # A row that changes its month is removed from one and written to another in the same revision.
+    newest = one_per_key(versions, keys, F.negative(REVISION), F.col(REMOVED).cast("int"))
+    newest = newest.where(~F.col(REMOVED)).drop(REVISION, REMOVED)
     return newest.unionByName(rows.join(versions, keys, "anti"))
+
+
+def removals(fact: Table, folders: Collection[str]) -> DataFrame:
+    """The keys that these folders take out of a month. A newer version may bring one back."""
+    versions = fact.scan(_VERSIONS, list(filter(is_correction, folders)))
+    return versions.where(REMOVED).select(FACT_SALES.key)

@@ -8,7 +8,8 @@ load it took in, which is all that a restart needs to know.
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from salesmart.plans.dimensions import candidates
 from salesmart.plans.fact_folders import (
     CORRECTED_MONTH,
     PURCHASE_MONTH,
+    REMOVED,
     REVISION,
     is_correction,
     read_folders,
@@ -66,6 +68,36 @@ def with_purchase_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PURCHASE_MONTH, F.coalesce(month, F.lit(UNDATED)))
 
 
+def keyed_sales(
+    silver: Silver, items: DataFrame, members: Mapping[GoldTable, DataFrame]
+) -> DataFrame:
+    """The fact rows of ``items``, with the keys of ``members``; an unknown id gives a null key.
+
+    Date and customer are resolved once per order instead of once per item, and each id is
+    dropped as soon as its key is known, so the rows get narrower with every shuffle.
+    """
+
+    def with_keys(rows: DataFrame, *dimensions: GoldTable) -> DataFrame:
+        for dimension in dimensions:
+            keys = members[dimension].select(dimension.natural_key, dimension.key)
+            rows = lookup(rows, keys, dimension.natural_key, "left").drop(dimension.natural_key)
+        return rows
+
+    headers = with_purchase_month(order_headers(silver, *ORDER_MEASURES))
+    return lookup(
+        with_keys(items, DIM_PRODUCT, DIM_SELLER),
+        with_keys(headers, DIM_DATE, DIM_CUSTOMER),
+        "order_id",
+    )
+
+
+def reject_too_long(quarantine: Table, gold: GoldTable, incoming: DataFrame) -> None:
+    """Quarantine the rows that are too long for ``gold``, unless an earlier load already did."""
+    if any(field.max_length for field in gold.fields):
+        rejected = over_limits(incoming, gold.fields)
+        quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
+
+
 class Warehouse:
     """The gold tables under ``uri``, with their quarantines and the log of finished loads."""
 
@@ -232,19 +264,36 @@ class Warehouse:
 
     def amend_fact(self, added: DataFrame, corrected: DataFrame, increment: int) -> None:
         """Write only an increment's rows: new ones, and ones that may replace a stored version."""
-        revision = F.lit(self.table(FACT_SALES).current().number + 1).alias(REVISION)
-        versions = corrected.hint("rebalance", PURCHASE_MONTH).select(
-            *FACT_SALES.schema.names, revision, F.col(PURCHASE_MONTH).alias(CORRECTED_MONTH)
-        )
         draft, corrections = together(
             self.spark,
             partial(self._stage_fact, added, key=F.col(FACT_SALES.key)),
-            partial(self._stage, FACT_SALES, versions, partition_by=CORRECTED_MONTH),
+            partial(self._stage_versions, corrected.withColumn(REMOVED, F.lit(False))),
         )
         keep = [*draft.base.folders, *corrections.folders]
         notes = {"increment": increment, "rows_corrected": corrections.row_count}
         self._publish(FACT_SALES, draft, keep, corrections.metrics["last_key"], **notes)
 
+    def repair_fact(self, orders: DataFrame, sales: DataFrame, increment: int) -> None:
+        """Make ``sales`` the only rows of these ``orders``, and write just those that differ.
+
+        A month that loses its last row is dropped.
+        """
+        place, content = [FACT_SALES.key, PURCHASE_MONTH], F.struct(*FACT_SALES.content)
+        stored = lookup(self.fact(with_month=True), orders, "order_id", "semi")
+        draft = self._stage_versions(
+            stored.select(*place, content.alias("held"))
+            .join(sales.select(*place, content.alias("due")), place, "full")
+            .where("held IS DISTINCT FROM due")
+            .select(*place, "due.*", F.isnull("due").alias(REMOVED))
+        )
+        folders = [*draft.base.folders, *draft.folders]
+        amended = set(map(partition_of, draft.folders))
+        own = [folder for folder in folders if partition_of(folder) in amended]
+        left = read_folders(self.table(FACT_SALES), own, with_month=True).select(PURCHASE_MONTH)
+        emptied = amended - {month for (month,) in left.distinct().collect()}
+        keep = [folder for folder in folders if partition_of(folder) not in emptied]
+        self._publish(FACT_SALES, replace(draft, folders=()), keep, increment=increment)
+
     def compact(self) -> list[str]:
         """Rewrite each month that increments have amended as one folder, and return those months.
 
@@ -269,17 +318,8 @@ class Warehouse:
         self._reject(FACT_SALES, silver.table("orders"))
 
     def keyed_sales(self, silver: Silver, items: DataFrame) -> DataFrame:
-        """The fact rows of ``items``, with ids turned into keys; an unknown id gives a null key.
-
-        Date and customer are resolved once per order instead of once per item, and each id is
-        dropped as soon as its key is known, so the rows get narrower with every shuffle.
-        """
-        headers = with_purchase_month(order_headers(silver, *ORDER_MEASURES))
-        return lookup(
-            self._with_keys(items, DIM_PRODUCT, DIM_SELLER),
-            self._with_keys(headers, DIM_DATE, DIM_CUSTOMER),
-            "order_id",
-        )
+        """The :func:`keyed_sales` of ``items`` with the keys of the stored dimensions."""
+        return keyed_sales(silver, items, {each: self.read(each) for each in DIMENSIONS})
 
     def months(self) -> set[str]:
         """The partitions that the fact has rows in."""
@@ -316,19 +356,15 @@ class Warehouse:
             for gold in GOLD_TABLES
         )
 
-    def _with_keys(self, rows: DataFrame, *dimensions: GoldTable) -> DataFrame:
-        for dimension in dimensions:
-            keys = self.read(dimension).select(dimension.natural_key, dimension.key)
-            rows = lookup(rows, keys, dimension.natural_key, "left").drop(dimension.natural_key)
-        return rows
-
     def _reject(self, gold: GoldTable, incoming: DataFrame) -> None:
-        """Quarantine the rows that are too long, unless an earlier load already did."""
-        if not any(field.max_length for field in gold.fields):
-            return
-        quarantine = self.quarantine(gold)
-        rejected = over_limits(incoming, gold.fields)
-        quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
+        reject_too_long(self.quarantine(gold), gold, incoming)
+
+    def _stage_versions(self, sales: DataFrame) -> Draft:
+        revision = F.lit(self.table(FACT_SALES).current().number + 1).alias(REVISION)
+        month = F.col(PURCHASE_MONTH).alias(CORRECTED_MONTH)
+        versions = sales.hint("rebalance", PURCHASE_MONTH)
+        versions = versions.select(*FACT_SALES.schema.names, revision, REMOVED, month)
+        return self._stage(FACT_SALES, versions, partition_by=CORRECTED_MONTH)
 
     def _stage_fact(self, sales: DataFrame, key: Column) -> Draft:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
@@ -342,7 +378,10 @@ class Warehouse:
         table = self.table(gold)
         draft = table.stage(rows, partition_by, last_key=F.max(gold.key))
         if draft.row_count:
-            enforce(gold.name, table.preview(draft), gold.fields, self._parents(gold))
+            written = table.preview(draft)
+            if REMOVED in written.columns:
+                written = written.where(~F.col(REMOVED))
+            enforce(gold.name, written, gold.fields, self._parents(gold))
         return draft
 
     def _publish(

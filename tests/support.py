@@ -67,6 +67,21 @@ def assert_defined(actual: DataFrame | pa.Table, data_dir: str, definition: str)
     assert_rows(rows, expected)
 
 
+def linked_sales(
+    data_dir: str, members_from: Sequence[str], customers: str = "customer_members"
+) -> list[tuple]:
+    """The fact rows of these exports, with null for an id that none of ``members_from`` has."""
+    dimensions = ("date_members", customers, "product_members", "seller_members")
+    known = [
+        {row[0] for folder in members_from for row in rows_of(query(folder, f"FROM {name}"))}
+        for name in dimensions
+    ]
+    return [
+        (row[0], *(own if own in ids else None for own, ids in zip(row[1:5], known)), *row[5:])
+        for row in rows_of(query(data_dir, "FROM fact_rows"))
+    ]
+
+
 def assert_keys(rows: DataFrame, key: str, above: int = 0) -> None:
     keys = [value for (value,) in rows_of(rows.select(key))]
     assert len(set(keys)) == len(keys)
