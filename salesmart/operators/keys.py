@@ -1,8 +1,10 @@
 """Surrogate keys without a central sequence."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.scratch import materialize
+
 
 def next_keys(last_key: int) -> Column:
     """A different key for every row, each positive and greater than ``last_key``.
@@ -13,3 +15,17 @@ def next_keys(last_key: int) -> Column:
     key is null, which the check of required columns refuses to publish.
     """
     return F.try_add(F.monotonically_increasing_id() + 1, F.lit(max(last_key, 0)))
+
+
+def with_dense_keys(rows: DataFrame, key: str, last_key: int) -> DataFrame:
+    """The rows with a ``key`` that counts on from ``last_key`` without gaps, and without a sort.
+
+    The rows are stored with each task's own count, so the keys are the same whenever they are read.
+    The window that closes the gaps between the tasks sees one row for each of them.
+    """
+    counts = {"_task": F.spark_partition_id(), key: F.monotonically_increasing_id()}
+    counted = materialize(rows.withColumns(counts))
+    tasks = counted.groupBy("_task").agg(F.count("*").alias("rows"), F.max(key).alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_task")) - F.col("last") + max(last_key, 0)
+    shifted = counted.join(materialize(tasks.select("_task", shift.alias("_shift"))), "_task")
+    return shifted.select((F.col(key) + F.col("_shift")).alias(key), *rows.columns)
