@@ -9,15 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from salesmart.config import Config, ConfigError
+from salesmart.datasets import DATASETS
 from salesmart.models.catalog import ON_ALL_DATA, TESTED_BY_DATE
 from salesmart.models.store import ModelStore
 from salesmart.plans import delivery, job
 from salesmart.plans.cleaning import RULES
+from salesmart.plans.database_star import DatabaseStar
 from salesmart.plans.incremental import IncrementalLoad
 from salesmart.plans.star_schema import GOLD_TABLES
+from salesmart.plans.undeclared import UndeclaredDataset
 from salesmart.quality.coverage import table_coverage
 from salesmart.reports.catalog import ON_BRONZE, ON_SILVER, ON_STAR
 from salesmart.session import build_session
+from salesmart.sources.storage import child
 from salesmart.streaming.catalog import Streams
 
 
@@ -36,11 +40,24 @@ class Commands:
         written = job.run(self.spark, self.job, self.options.stages or job.STAGES)
         print(json.dumps(written, indent=2))
 
+    def land(self) -> None:
+        """Keep any further CSV dataset in bronze, with every column that its files bring."""
+        name = self.options.name
+        if any(dataset.name == name for dataset in DATASETS):
+            raise SystemExit(f"{name} has a declared schema; ingest it with the run command")
+        dataset = UndeclaredDataset(self.lake.bronze, name)
+        self._emit(dataset.ingest(self.options.uri, self.options.run_date))
+
     def increment(self) -> None:
         """Load only the bronze days that the warehouse has not seen."""
         days = IncrementalLoad(self.lake).run(self.options.through)
         print(json.dumps({"loaded_days": [day.isoformat() for day in days]}, indent=2))
 
+    def repair(self) -> None:
+        """Correct silver and the fact for loaded bronze days that were replaced or withdrawn."""
+        days = IncrementalLoad(self.lake).repair()
+        print(json.dumps({"repaired_days": [day.isoformat() for day in days]}, indent=2))
+
     def compact(self) -> None:
         """Merge the rows and corrections that increments have added into whole months."""
         print(json.dumps({"compacted_months": self.lake.warehouse.compact()}, indent=2))
@@ -97,6 +114,14 @@ class Commands:
         if differing:
             raise SystemExit(f"The database differs from the warehouse in {', '.join(differing)}")
 
+    def sync(self) -> None:
+        """Load silver into a database that has keys of its own, sending only what differs."""
+        database = self.config.database()
+        quarantine = child(self.lake.warehouse.uri, "database_quarantine")
+        DatabaseStar(self.spark, database, quarantine).load(self.lake.silver)
+        counts = {gold.name: database.count(self.spark, gold.name) for gold in GOLD_TABLES}
+        print(json.dumps(counts, indent=2))
+
     def unused(self) -> None:
         """List the folders of replaced table versions and of stopped writes."""
         silver, warehouse = self.lake.silver, self.lake.warehouse
@@ -129,8 +154,13 @@ def build_parser() -> argparse.ArgumentParser:
     run = command(Commands.run)
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--stages", nargs="+", choices=job.STAGES, help="run only these stages")
+    land = command(Commands.land, output)
+    land.add_argument("name", help="the bronze table")
+    land.add_argument("uri", help="a CSV file, a folder of them, or a Parquet table of files")
+    land.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     increment = command(Commands.increment)
     increment.add_argument("--through", type=date.fromisoformat, default=date.max)
+    command(Commands.repair)
     command(Commands.compact)
     command(Commands.stream, output).add_argument("name", choices=Streams.JOBS)
     command(Commands.audit)
@@ -144,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--test-from", type=date.fromisoformat, help="hold out this day and later")
     export = command(Commands.export)
     export.add_argument("--full", action="store_true", help="resend and read back every row")
+    command(Commands.sync)
     command(Commands.unused)
     return parser
 

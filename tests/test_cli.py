@@ -106,10 +106,26 @@ def test_a_sound_warehouse_passes_the_audit_and_the_export(home, capsys):
     main([str(home / "warehouse.toml"), "export"])
 
 
+def test_a_database_is_synchronised_from_silver(home, capsys):
+    main([str(home / "warehouse.toml"), "sync"])
+    sales = len(query(home / "expected", "FROM fact_rows"))
+    assert json.loads(capsys.readouterr().out)["fact_sales"] == sales
+
+
+def test_a_further_dataset_lands_by_name_and_location(result_of, tmp_path):
+    (tmp_path / "returns.csv").write_text("order_id,reason\no1,broken\n")
+    audit = result_of("land", "raw_returns", str(tmp_path / "returns.csv"))
+    assert_rows(audit.select("table_name", "rows_read"), [("raw_returns", 1)])
+    with pytest.raises(SystemExit, match="declared schema"):
+        result_of("land", "raw_orders", str(tmp_path / "returns.csv"))
+
+
 def test_increments_can_take_over_from_snapshots(result_of, home, capsys):
     main([str(home / "warehouse.toml"), "increment"])
     assert json.loads(capsys.readouterr().out) == {"loaded_days": ["2024-09-03"]}
     assert_defined(result_of("report", "geo_sales"), home / "expected", "geo_sales")
+    main([str(home / "warehouse.toml"), "repair"])
+    assert json.loads(capsys.readouterr().out) == {"repaired_days": []}
     main([str(home / "warehouse.toml"), "compact"])
     assert json.loads(capsys.readouterr().out) == {"compacted_months": []}
     main([str(home / "warehouse.toml"), "unused"])
