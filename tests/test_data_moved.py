@@ -111,3 +111,18 @@ def test_an_increment_moves_only_repeats_and_keeps_only_links_that_wait(lake, sh
     assert max(map(most_moved, staged["order_items"])) < FEW
     assert moved(lake.warehouse.fact(), "price") < FEW
     assert_defined(gold.described_sales(lake.warehouse), shop_dir, "described_sales")
+
+
+def test_a_repair_moves_only_the_rows_of_the_orders_concerned(lake, shop_dir, staged, tmp_path):
+    land(lake, shop_dir)
+    IncrementalLoad(lake).run()
+    corrected = {
+        "raw_order_items": [item("o2", THIRD)],
+        "raw_order_payments": [("o1", "1", "card", "1", "12", THIRD)],
+    }
+    land(lake, write_exports(tmp_path / "corrected", corrected), [THIRD])
+    assert IncrementalLoad(lake).repair() == [THIRD]
+    assert most_moved(staged["order_items"][-1]) < FEW
+    assert most_moved(staged["fact_sales"][-1]) < FEW
+    expected = [(f"o{number}", 12.0 if number == 1 else None) for number in range(ORDER_COUNT)]
+    assert_rows(lake.warehouse.fact().select("order_id", "payment_value"), expected)
