@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from salesmart.operators import key_filter
-from salesmart.plans import gold
+from salesmart.plans import gold, silver
+from salesmart.plans.cleaning import RULES
 from salesmart.plans.incremental import IncrementalLoad
 from salesmart.plans.lake import Lake
 from salesmart.sources.tables import Table
@@ -126,3 +127,10 @@ def test_a_repair_moves_only_the_rows_of_the_orders_concerned(lake, shop_dir, st
     assert most_moved(staged["fact_sales"][-1]) < FEW
     expected = [(f"o{number}", 12.0 if number == 1 else None) for number in range(ORDER_COUNT)]
     assert_rows(lake.warehouse.fact().select("order_id", "payment_value"), expected)
+
+
+def test_sifting_cleans_alike_but_moves_only_possible_repeats(spark, shop_dir, odd_dir):
+    assert most_moved(silver.from_exports(spark, shop_dir, sift=True).table("order_items")) < FEW
+    sifted = silver.from_exports(spark, odd_dir, sift=True)
+    for name in RULES:
+        assert_defined(sifted.table(name), odd_dir, f"clean_{name}")
