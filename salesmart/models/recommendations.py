@@ -17,15 +17,21 @@ from salesmart.datasets import BUYER, CATEGORY
 from salesmart.functions.columns import ratio
 from salesmart.models.store import TEST_FROM, ModelStore
 from salesmart.operators.joins import lookup
+from salesmart.operators.key_filter import may_be_among, may_repeat
 from salesmart.operators.ordering import running_totals
 from salesmart.plans.star import Star, describe, from_exports
 from salesmart.plans.star_schema import DIM_PRODUCT
 from salesmart.sources.scratch import materialize
+from salesmart.sources.storage import COMPRESSION
 
 # The market's taste counts as much as this many of the buyer's own products.
 MARKET_WEIGHT = 4.0
 # Rankings are joined page by page, so a buyer asks for a page with one row.
 PAGE_SIZE = 16
+# The offers for a buyer with more products than this are spread over many tasks.
+LONG_HISTORY = 1_000
+# Offers compress so well that Spark, going by their bytes, would give one task too many of them.
+PURCHASES_PER_TASK = 50_000
 OVERALL = "overall"
 OWNED = [BUYER, "product_id"]
 
@@ -56,7 +62,20 @@ def popularity_rankings(history: DataFrame) -> DataFrame:
 
 
 def recommend(history: DataFrame, rankings: DataFrame, count: int = 10) -> DataFrame:
-    """For each buyer in ``history`` the ``count`` best products that they have not bought."""
+    """For each buyer in ``history`` the ``count`` best products that they have not bought.
+
+    An ordinary buyer's offers are shuffled once, side by side, and are merged and ranked there.
+    """
+    is_long = may_repeat(history, [BUYER], more_than=LONG_HISTORY)
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(history.count() // PURCHASES_PER_TASK, cores)
+    gathered = _offers(history.where(~is_long), rankings, count).repartition(tasks, BUYER)
+    spread = _offers(history.where(is_long), rankings, count)
+    return _best(gathered, count).union(_best(spread, count))
+
+
+def _offers(history: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The scored top of each buyer's rankings, and without a score the products that they own."""
     depth = F.col("owned") + count
     requests = (
         _in_both_rankings(history)
@@ -66,13 +85,17 @@ def recommend(history: DataFrame, rankings: DataFrame, count: int = 10) -> DataF
     )
     pages = rankings.withColumn("page", F.ceil(F.col("rank") / PAGE_SIZE))
     own_taste = F.when(F.col("ranking") == OVERALL, 0).otherwise(F.col("owned") * F.col("share"))
-    offers = (
+    return (
         lookup(requests, pages, ["ranking", "page"])
         .where(F.col("rank") <= depth)
-        .groupBy(*OWNED)
-        .agg(F.max(own_taste + MARKET_WEIGHT * F.col("market_share")).alias("score"))
-        .join(history, OWNED, "left_anti")
+        .select(*OWNED, (own_taste + MARKET_WEIGHT * F.col("market_share")).alias("score"))
+        .unionByName(history.select(*OWNED), allowMissingColumns=True)
     )
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    is_new = F.every(F.isnotnull("score")).alias("is_new")
+    offers = offers.groupBy(*OWNED).agg(F.max("score").alias("score"), is_new).where("is_new")
     # Spark keeps only each task's best rows per buyer before it shuffles for this window.
     position = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id"))
     lists = offers.select(BUYER, position.alias("position"), "product_id")
@@ -87,6 +110,8 @@ def hit_counts(
     That second list need not be built. It holds one of a buyer's new products exactly when the most
     popular of them has fewer than ``count`` products ahead of it that the buyer did not own.
     """
+    returning = may_be_among(later, [BUYER])
+    lists, history = lists.where(returning), history.where(returning)
     ranks = rankings.where(F.col("ranking") == OVERALL).select("product_id", "rank")
     news = lookup(later.join(lists, OWNED, "left"), ranks, "product_id", "left").groupBy(BUYER)
     outcomes = news.agg((F.count("position") > 0).alias("hit"), F.min("rank").alias("best_rank"))
@@ -104,7 +129,7 @@ def hit_counts(
 
 def stored_recommendations(star: Star, store: ModelStore, test_from: date) -> DataFrame:
     """Store ten products per buyer, from purchases before ``test_from``; test on those since."""
-    purchases = materialize(first_purchases(star))
+    purchases = materialize(first_purchases(star), compression=COMPRESSION)
     earlier = F.col("first_bought") < test_from
     history = purchases.where(earlier)
     rankings = materialize(popularity_rankings(history))
@@ -124,4 +149,4 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend ten new products to every buyer of an export folder."""
     store = ModelStore(spark, out_dir, "recommender")
-    return stored_recommendations(from_exports(spark, data_dir), store, test_from)
+    return stored_recommendations(from_exports(spark, data_dir, sift=True), store, test_from)

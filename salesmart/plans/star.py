@@ -81,6 +81,6 @@ def describe(
     return lookup(rows, described, dimension.key, how)
 
 
-def from_exports(spark: SparkSession, data_dir: str) -> DerivedStar:
+def from_exports(spark: SparkSession, data_dir: str, sift: bool = False) -> DerivedStar:
     """The star of a folder of Parquet exports, without storing anything."""
-    return DerivedStar(silver.from_exports(spark, data_dir))
+    return DerivedStar(silver.from_exports(spark, data_dir, sift))

@@ -5,6 +5,7 @@ from collections import defaultdict, namedtuple
 import pytest
 from pyspark.sql import DataFrame
 
+from salesmart.models import recommendations
 from salesmart.operators import key_filter
 from salesmart.plans import gold, silver
 from salesmart.plans.cleaning import RULES
@@ -134,3 +135,17 @@ def test_sifting_cleans_alike_but_moves_only_possible_repeats(spark, shop_dir, o
     sifted = silver.from_exports(spark, odd_dir, sift=True)
     for name in RULES:
         assert_defined(sifted.table(name), odd_dir, f"clean_{name}")
+
+
+def test_offers_are_shuffled_once_and_long_histories_get_the_same_lists(spark, monkeypatch):
+    history = spark.range(500).selectExpr(
+        "string(id % 200) AS customer_unique_id",
+        "string(id % 61) AS product_id",
+        "string(id % 61 % 3) AS product_category_name",
+    )
+    rankings = recommendations.popularity_rankings(history)
+    lists = recommendations.recommend(history, rankings)
+    assert sum(each.rows >= 2_000 for each in shuffles(lists)) == 1
+    assert lists.count() == 2_000
+    monkeypatch.setattr(recommendations, "LONG_HISTORY", 2)
+    assert_rows(recommendations.recommend(history, rankings), lists)
