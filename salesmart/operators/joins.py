@@ -15,11 +15,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     just deduplicated or aggregated on the key, or a ``groupBy`` on the key afterwards, silently
     turns that off. Joining on the key's hash as well gives the join shuffles of its own, so it can
     always be split. Spark still broadcasts ``table`` when its measured size allows.
+
+    A hash does not compress. It is only carried along for several keys, whose sort it speeds up;
+    for one key it is reduced to a flag that is all but constant.
     """
     keys = [on] if isinstance(on, str) else on
-    route = F.xxhash64(*keys)
+    route, columns = F.xxhash64(*keys), ["_route", *keys]
+    if len(keys) == 1:
+        route, columns = route != 0, [*keys, "_route"]
     routed = rows.withColumn("_route", route)
-    return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
+    return routed.join(table.withColumn("_route", route), columns, how).drop("_route")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

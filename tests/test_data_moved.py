@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from salesmart.models import recommendations
 from salesmart.operators import key_filter
+from salesmart.operators.joins import lookup
 from salesmart.plans import gold, silver
 from salesmart.plans.cleaning import RULES
 from salesmart.plans.incremental import IncrementalLoad
@@ -149,3 +150,11 @@ def test_offers_are_shuffled_once_and_long_histories_get_the_same_lists(spark, m
     assert lists.count() == 2_000
     monkeypatch.setattr(recommendations, "LONG_HISTORY", 2)
     assert_rows(recommendations.recommend(history, rankings), lists)
+
+
+def test_a_lookup_shuffles_hardly_more_bytes_than_a_plain_join(spark):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("xxhash64(id) AS key")
+    table = spark.range(15_000, 35_000, 1, 2).selectExpr("xxhash64(id) AS key")
+    joins = lookup(rows, table, "key"), rows.join(table, "key")
+    routed, plain = (sum(each.size for each in shuffles(joined)) for joined in joins)
+    assert routed < 1.2 * plain
