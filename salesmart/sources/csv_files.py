@@ -76,9 +76,9 @@ def read_csv(
     return fields.select(*columns, MALFORMED)
 
 
-def write_csv(rows: DataFrame, uri: str) -> None:
+def write_csv(rows: DataFrame, uri: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files that :func:`read_csv` reads back unchanged."""
-    rows.write.csv(uri, header=True, **_DIALECT)
+    rows.write.csv(uri, header=True, compression=compression, **_DIALECT)
 
 
 def _header(storage: Storage, uri: str) -> tuple[list[str], str]:

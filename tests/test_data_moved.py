@@ -5,13 +5,17 @@ from collections import defaultdict, namedtuple
 import pytest
 from pyspark.sql import DataFrame
 
+from salesmart.datasets import DATASETS
 from salesmart.models import recommendations
 from salesmart.operators import key_filter
 from salesmart.operators.joins import lookup
-from salesmart.plans import gold, silver
+from salesmart.plans import gold, job, silver
 from salesmart.plans.cleaning import RULES
 from salesmart.plans.incremental import IncrementalLoad
+from salesmart.plans.ingest import CsvSource
 from salesmart.plans.lake import Lake
+from salesmart.sources.csv_files import write_csv
+from salesmart.sources.exports import read_export
 from salesmart.sources.tables import Table
 from tests.marketplace import EXPORT_DAYS, write_exports
 from tests.support import NO_BROADCASTS, assert_defined, assert_rows, settings
@@ -158,3 +162,13 @@ def test_a_lookup_shuffles_hardly_more_bytes_than_a_plain_join(spark):
     joins = lookup(rows, table, "key"), rows.join(table, "key")
     routed, plain = (sum(each.size for each in shuffles(joined)) for joined in joins)
     assert routed < 1.2 * plain
+
+
+def test_the_job_reads_packed_files_and_moves_only_repeats(spark, shop_dir, staged, tmp_path):
+    sources = [CsvSource(dataset, str(tmp_path / dataset.name)) for dataset in DATASETS]
+    for source in sources:
+        write_csv(read_export(spark, shop_dir, source.dataset), source.uri, "gzip")
+    whole = job.Job(sources, THIRD, *(str(tmp_path / x) for x in ("bronze", "silver", "gold")))
+    job.run(spark, whole, ["bronze", "silver"])
+    assert most_moved(staged["order_items"][-1]) < FEW
+    assert_defined(whole.lake(spark).silver.table("order_items"), shop_dir, "clean_order_items")
