@@ -44,7 +44,7 @@ def inherited_warehouse(
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
     """Store the silver tables of the exports and load the whole star schema from them."""
     silver = StoredSilver(spark, output_folder(spark, out_dir, "silver"))
-    silver.replace(from_exports(spark, data_dir))
+    silver.replace(from_exports(spark, data_dir, sift=True))
     warehouse = open_warehouse(spark, out_dir)
     warehouse.load(silver, silver.content_id())
     return warehouse

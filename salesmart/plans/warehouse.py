@@ -330,9 +330,13 @@ class Warehouse:
     def sales(self, months: Collection[str] | None = None) -> DataFrame:
         """The fact, or some of its months such as ``2024-01``, joined to its four dimensions."""
         sales = self.fact(months)
-        for dimension in DIMENSIONS:
+        # A seller's or product's text repeats on many rows and compresses in the later shuffles.
+        # A customer's does not, so it is added after them.
+        for dimension in (DIM_SELLER, DIM_PRODUCT, DIM_DATE, DIM_CUSTOMER):
             sales = lookup(sales, self.read(dimension), dimension.key, "left")
-        return sales
+        keys = [dimension.key for dimension in reversed(DIMENSIONS)]
+        own = [name for name in FACT_SALES.schema.names if name not in keys]
+        return sales.select(*keys, *own, *(name for each in DIMENSIONS for name in each.content))
 
     def fact_by_load(self) -> DataFrame:
         """The fact with the ``load_number``, from 1, of the appended load that brought each row."""

@@ -172,3 +172,10 @@ def test_the_job_reads_packed_files_and_moves_only_repeats(spark, shop_dir, stag
     job.run(spark, whole, ["bronze", "silver"])
     assert most_moved(staged["order_items"][-1]) < FEW
     assert_defined(whole.lake(spark).silver.table("order_items"), shop_dir, "clean_order_items")
+
+
+def test_a_load_moves_only_repeats_and_its_sales_carry_no_customer_text(spark, shop_dir, staged):
+    sales = gold.silver_to_gold(spark, shop_dir)
+    assert most_moved(staged["order_items"][-1]) < FEW
+    assert moved(sales, "customer_city") == 1
+    assert_defined(sales, shop_dir, "described_sales")
