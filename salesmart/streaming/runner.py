@@ -15,6 +15,7 @@ from salesmart.datasets import Dataset
 from salesmart.functions import money
 from salesmart.operators.dedup import merge_copies
 from salesmart.sources.scratch import materialize
+from salesmart.sources.storage import COMPRESSION
 from salesmart.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -91,7 +92,7 @@ def drain_stored_batches(rows: DataFrame, handle: BatchHandler, checkpoint: str)
     """
 
     def store_and_handle(batch: DataFrame, batch_id: int) -> None:
-        handle(materialize(batch, rows.sparkSession), batch_id)
+        handle(materialize(batch, rows.sparkSession, COMPRESSION), batch_id)
 
     drain_batches(rows, store_and_handle, checkpoint)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import EXPORT_DATE, ORDER_ITEMS, ORDERS, PURCHASED
 from salesmart.operators.joins import lookup
+from salesmart.operators.key_filter import may_be_among
 from salesmart.plans.cleaning import clean_orders
 from salesmart.plans.facts import FACT_COLUMNS, ITEM_COLUMNS, ORDER_MEASURES, dated_orders
 from salesmart.sources.scratch import materialize
-from salesmart.sources.storage import child
+from salesmart.sources.storage import COMPRESSION, child
 from salesmart.sources.tables import Table
 from salesmart.streaming.landing import unseen_items
 from salesmart.streaming.runner import Inbox, append_once, drain_stored_batches, holds_batch
@@ -24,7 +25,7 @@ class SalesStream:
     every item in state forever, and all items of a large order in one partition. Here only the
     orders and the items still waiting are kept, in tables, and each batch is an ordinary join that
     Spark can split. The known orders and the measures are scanned once per batch and cut down to
-    the batch's order ids; while those are few enough to broadcast, neither is shuffled.
+    about the batch's order ids before any of their rows is shuffled.
     """
 
     def __init__(self, spark: SparkSession, uri: str):
@@ -45,7 +46,7 @@ class SalesStream:
         units = unseen_items(items.stream(self.spark, ORDER_ITEMS))
         units = units.select(F.struct(*ITEM_COLUMNS).alias("item"))
         arrivals = units.unionByName(versions, allowMissingColumns=True)
-        stored_measures = cache(partial(materialize, measures))
+        stored_measures = cache(partial(materialize, measures, compression=COMPRESSION))
         drain_stored_batches(arrivals, partial(self._match, stored_measures), self.checkpoint)
 
     def _match(self, measures: Callable[[], DataFrame], arrivals: DataFrame, batch_id: int) -> None:
@@ -56,17 +57,20 @@ class SalesStream:
         versions = arrivals.select("version.*")
         items = arrivals.where(F.isnotnull("item")).select("item.*")
         items = items.unionByName(self.waiting_items.read_or_empty(items.schema))
-        wanted = materialize(items.select("order_id").union(versions.select("order_id")).distinct())
+        wanted = items.select("order_id").union(versions.select("order_id")).distinct()
+        wanted = materialize(wanted, compression=COMPRESSION)
+        is_wanted = may_be_among(wanted, ["order_id"])
 
         orders = dated_orders(clean_orders(versions))
-        headers = orders.join(measures().join(wanted, "order_id", "semi"), "order_id", "left")
+        headers = orders.join(measures().where(is_wanted), "order_id", "left")
         headers = headers.select("order_id", "customer_id", "full_date", *ORDER_MEASURES)
-        history = self.known_orders.read_or_empty(headers.schema)
-        seen = materialize(history.join(wanted, "order_id", "semi"))
+        history = self.known_orders.read_or_empty(headers.schema).where(is_wanted)
+        seen = materialize(history.join(wanted, "order_id", "semi"), compression=COMPRESSION)
         if not holds_batch(self.known_orders, batch_id):
             unseen = self.known_orders.stage(headers.join(seen, "order_id", "left_anti"))
             self.known_orders.publish(unseen, unseen.base.folders, batch_id=batch_id)
             seen = seen.unionByName(self.known_orders.preview(unseen))
 
         append_once(self.sales, lookup(items, seen, "order_id").select(*FACT_COLUMNS), batch_id)
-        self.waiting_items.replace(lookup(items, seen, "order_id", "anti"), batch_id=batch_id)
+        doubtful = items.where(may_be_among(wanted.join(seen, "order_id", "anti"), ["order_id"]))
+        self.waiting_items.replace(lookup(doubtful, seen, "order_id", "anti"), batch_id=batch_id)

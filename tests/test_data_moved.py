@@ -5,11 +5,11 @@ from collections import defaultdict, namedtuple
 import pytest
 from pyspark.sql import DataFrame
 
-from salesmart.datasets import DATASETS
+from salesmart.datasets import DATASETS, ORDER_ITEMS, ORDERS
 from salesmart.models import recommendations
 from salesmart.operators import key_filter
 from salesmart.operators.joins import lookup
-from salesmart.plans import gold, job, silver
+from salesmart.plans import facts, gold, job, silver
 from salesmart.plans.cleaning import RULES
 from salesmart.plans.incremental import IncrementalLoad
 from salesmart.plans.ingest import CsvSource
@@ -17,6 +17,8 @@ from salesmart.plans.lake import Lake
 from salesmart.sources.csv_files import write_csv
 from salesmart.sources.exports import read_export
 from salesmart.sources.tables import Table
+from salesmart.streaming.runner import Inbox
+from salesmart.streaming.sales import SalesStream
 from tests.marketplace import EXPORT_DAYS, write_exports
 from tests.support import NO_BROADCASTS, assert_defined, assert_rows, settings
 from tests.test_incremental import item, land, order
@@ -179,3 +181,14 @@ def test_a_load_moves_only_repeats_and_its_sales_carry_no_customer_text(spark, s
     assert most_moved(staged["order_items"][-1]) < FEW
     assert moved(sales, "customer_city") == 1
     assert_defined(sales, shop_dir, "described_sales")
+
+
+def test_a_stream_does_not_move_all_items_to_find_the_waiting(spark, shop_dir, staged, tmp_path):
+    inboxes = {dataset: Inbox(str(tmp_path / dataset.name)) for dataset in (ORDER_ITEMS, ORDERS)}
+    for dataset, inbox in inboxes.items():
+        read_export(spark, shop_dir, dataset).write.parquet(inbox.uri)
+    stream = SalesStream(spark, tmp_path / "stream")
+    stream.run(*inboxes.values(), facts.order_measures(silver.from_exports(spark, shop_dir)))
+    assert moved(staged["waiting_items"][-1], "price") < FEW
+    assert_rows(stream.waiting_items.read().select("order_id"), [("unknown",)])
+    assert_defined(stream.sales.read(), shop_dir, "fact_rows")
