@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.key_filter import may_repeat
 
 
 def first_version(rows: DataFrame, key: str, day: str) -> DataFrame:
@@ -53,11 +53,9 @@ def merge_copies(rows: DataFrame, columns: Sequence[str], figure: Column) -> Dat
 def possible_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """All rows that share their ``identity`` with another row, and by chance a few that do not.
 
-    Only hashes are counted, which narrows a table down cheaply before its rows are compared.
+    Only hashes are counted, at once, which narrows a table down without shuffling its rows.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*identity))
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
-    return lookup(hashed, repeated, "_hash", "semi").select(*rows.columns)
+    return rows.where(may_repeat(rows, identity))
 
 
 def removed_rows(rows: DataFrame, survivors: DataFrame) -> DataFrame:

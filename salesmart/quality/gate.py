@@ -71,7 +71,7 @@ def gated_refresh(
     all tables either way, and is stored beside them as ``row_count_report``.
     """
     inputs = dict(zip(DATASETS, for_each(silver.spark, lambda d: conformed(read(d), d), DATASETS)))
-    cleaned = DerivedSilver(inputs.__getitem__)
+    cleaned = DerivedSilver(inputs.__getitem__, sift=True)
     copies = {
         reason: or_zero(F.sum(F.when(F.col("reason") == reason, F.col("copies"))))
         for reason in (MISSING_KEY, DUPLICATE)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from salesmart.datasets import DATASETS, ORDER_ITEMS, ORDERS
 from salesmart.models import recommendations
 from salesmart.operators import key_filter
+from salesmart.operators.dedup import possible_repeats
 from salesmart.operators.joins import lookup
 from salesmart.plans import facts, gold, job, silver
 from salesmart.plans.cleaning import RULES
@@ -192,3 +193,9 @@ def test_a_stream_does_not_move_all_items_to_find_the_waiting(spark, shop_dir, s
     assert moved(staged["waiting_items"][-1], "price") < FEW
     assert_rows(stream.waiting_items.read().select("order_id"), [("unknown",)])
     assert_defined(stream.sales.read(), shop_dir, "fact_rows")
+
+
+def test_possible_repeats_are_found_without_moving_whole_rows(spark, shop_dir):
+    repeats = possible_repeats(read_export(spark, shop_dir, ORDER_ITEMS), ORDER_ITEMS.columns)
+    assert moved(repeats, "price") == 0
+    assert repeats.where("order_id = 'o0'").count() == 2 and repeats.count() < FEW
