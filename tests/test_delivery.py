@@ -1,14 +1,18 @@
 """Delivery to a database, tested on a Derby database inside the test's own process."""
 
+import random
 import shutil
 import subprocess
 import sys
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from zipfile import ZipFile
 
 import pytest
+from pyspark.sql.types import LongType
 
+from salesmart.operators.constraints import Field
 from salesmart.plans import delivery
 from salesmart.plans.star_schema import DIM_SELLER, DIMENSIONS, FACT_SALES, GOLD_TABLES
 from salesmart.sources.database import Database, Mode, Shipment
@@ -95,6 +99,36 @@ def test_rows_with_a_stored_key_replace_it_or_are_left_out(spark, database, mode
     assert_rows(database.read(spark, "t", "seller_key"), expected)
 
 
+@pytest.mark.parametrize("mode", [Mode.REPLACE, Mode.UPSERT])
+def test_every_key_that_is_sent_again_can_still_be_referred_to(spark, database, mode):
+    in_order, keys = Database(database.url, connections=1), list(range(10_000))
+    write_sellers(spark, in_order, [(key, str(key), "X" * 60, None) for key in keys])
+    # In this order, Derby loses track of a key if the deleted ones are still in its index.
+    random.Random(6).shuffle(keys)
+    write_sellers(spark, in_order, [(key, str(key), None, None) for key in keys], mode)
+    fields = [Field("seller_key", LongType(), required=True, points_to="t")]
+    references = spark.range(len(keys)).toDF("seller_key")
+    database.write([Shipment("offers", fields, references, Mode.APPEND)])
+    assert_rows(database.read(spark, "offers", "seller_key"), references)
+
+
+def test_readers_see_the_old_or_the_new_rows_during_a_slow_replacement(spark, database):
+    write_sellers(spark, database, SELLERS)
+    database.execute(
+        spark,
+        "CREATE PROCEDURE pause(millis BIGINT) LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL"
+        " EXTERNAL NAME 'java.lang.Thread.sleep'",
+        "CREATE TRIGGER slow AFTER DELETE ON t FOR EACH STATEMENT CALL pause(500)",
+    )
+    counts = {database.count(spark, "t")}
+    with ThreadPoolExecutor() as pool:
+        replacement = pool.submit(write_sellers, spark, database, SELLERS[:1])
+        while not replacement.done():
+            counts.add(database.count(spark, "t"))
+        replacement.result()
+    assert counts | {database.count(spark, "t")} == {2, 1}
+
+
 @pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
 def test_a_driver_that_comes_only_with_jars_is_reached(tmp_path):
     (tmp_path / "Stub.java").write_text(STUB_DRIVER)
