@@ -1,6 +1,7 @@
 """Delivery to a database, tested on a Derby database inside the test's own process."""
 
 import random
+import re
 import shutil
 import subprocess
 import sys
@@ -112,6 +113,23 @@ def test_every_key_that_is_sent_again_can_still_be_referred_to(spark, database,
     assert_rows(database.read(spark, "offers", "seller_key"), references)
 
 
+@pytest.mark.parametrize("mode", [Mode.DELETE, Mode.UPSERT])
+def test_a_large_shipment_is_not_scanned_again_for_each_stored_row(spark, database, mode):
+    stored = [(key, str(key), None, None) for key in range(-100, 100)]
+    # More keys than Derby is willing to hold in a hash table.
+    shipped = [(key, str(key), "NEW", None) for key in range(50_000)]
+    write_sellers(spark, database, stored)
+    log_plans = "SYSCS_SET_DATABASE_PROPERTY('derby.language.logQueryPlan', 'true')"
+    database.execute(spark, f"CALL SYSCS_UTIL.{log_plans}")
+    log = Path(spark.sparkContext._jvm.java.lang.System.getProperty("derby.stream.error.file"))
+    earlier = log.stat().st_size
+    write_sellers(spark, database, shipped, mode)
+    visits = re.findall(rb"Number of rows visited=(\d+)", log.read_bytes()[earlier:])
+    assert 0 < max(map(int, visits)) <= len(stored) + len(shipped)
+    expected = stored[:100] + (shipped if mode is Mode.UPSERT else [])
+    assert_rows(database.read(spark, "t", "seller_key"), expected)
+
+
 def test_readers_see_the_old_or_the_new_rows_during_a_slow_replacement(spark, database):
     write_sellers(spark, database, SELLERS)
     database.execute(
